@@ -24,7 +24,7 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
     The hourly statistics, the daily statistics and the spread are each computed once for all the tables
     that use them, and the headlines are read off the written tables.
     """
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(prices.sparkSession) as scratch:
         shared = {
             "hourly": profiles.hourly_stats(prices),
             "days": daily.daily_stats(prices),

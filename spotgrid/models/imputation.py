@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.times import HOUR_MICROS, MINUTE_MICROS, date_of, floor_to, from_micros, is_weekend, to_micros
+from spotgrid.functions.times import HOUR_MICROS, add_minutes, date_of, floor_to, from_micros, is_weekend, to_micros
 from spotgrid.operators.coverage import with_reach
 from spotgrid.operators.decoupling import MINOR_GAP, zone_spread
 from spotgrid.operators.history import priced
@@ -19,6 +19,8 @@ _SLOT = [*PRICE_KEY, "period_end", "missing_as"]
 # The error, in EUR/MWh, that is assumed of a source before any of its prices are seen. It weighs as
 # much as one observation, so a neighbour has to earn trust with shared intervals.
 _UNTESTED_ERROR = 100.0
+# A zone's curve is judged on the very prices that it was fitted to, so its error is taken to be this much more.
+_CURVE_OPTIMISM = 2.0
 # Sources weigh in with this negative power of their error, so a well coupled neighbour dominates.
 _SHARPNESS = 4
 
@@ -50,9 +52,11 @@ def missing_slots(prices: DataFrame) -> DataFrame:
     nulls = prices.where(F.col(PRICE).isNull()).withColumn("missing_as", F.lit("null_price"))
 
     start, end = to_micros(F.col("reach")), to_micros(F.col("period_start"))
-    length = F.greatest(to_micros(F.col("period_end")) - end, F.lit(MINUTE_MICROS))
+    length = to_micros(F.col("period_end")) - end
+    # Every row occupies at least a minute, so that no slot of a hole gets the key of a stored row.
+    occupied_until = F.greatest("period_end", add_minutes(F.col("period_start"), F.lit(1)))
     holes = (
-        with_reach(prices.where(F.col("period_end") > F.col("period_start")))
+        with_reach(prices.withColumn("period_end", occupied_until))
         .where(F.col("period_start") > F.col("reach"))
         .withColumn("slot", F.explode(F.sequence(start, end - 1, length)))
         .select(
@@ -148,8 +152,9 @@ def _from_usual_curve(slots: DataFrame, prices: DataFrame) -> DataFrame:
         F.max("zone_avg").over(whole).alias("fallback"),
     )
     estimate = F.coalesce("usual", "fallback") + F.col("shift")
+    error = F.col("error") + _CURVE_OPTIMISM
     shifted = with_usual(slots).join(shifts, ["date", ZONE])
-    return shifted.select(*_SLOT, estimate.alias("estimate"), "error", F.lit(False).alias("is_neighbour"))
+    return shifted.select(*_SLOT, estimate.alias("estimate"), error.alias("error"), F.lit(False).alias("is_neighbour"))
 
 
 def _cautious(error: Column, n_observations: Column) -> Column:

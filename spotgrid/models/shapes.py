@@ -51,6 +51,7 @@ def cluster_daily_shapes(prices: DataFrame, k: int = 6, max_misplaced: float = 0
 
     centres = kmeans_centres(shapes, "shape", k, maxIter=30, tol=0.01)
     while True:
+        centres = _without_twins(centres)
         members = (
             shapes.withColumn("distances", _distances_to(centres))
             .withColumn("cluster_id", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
@@ -85,6 +86,12 @@ def _centres(members: DataFrame) -> DataFrame:
     return members.groupBy("cluster_id").agg(F.count("*").alias("n_days"), mean.alias("shape"))
 
 
+def _without_twins(centres: np.ndarray) -> np.ndarray:
+    """Drop each centre that differs from an earlier one only by floating-point error."""
+    is_twin = np.linalg.norm(centres[:, None] - centres, axis=2) <= TIE_TOLERANCE / 2
+    return centres[~np.tril(is_twin, -1).any(axis=1)]
+
+
 def _distances_to(centres: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def distances(shapes: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 Curves are filed under the nearest of a bounded set of centres, which divides space into cells. A day
 first searches the nearest cell that has enough earlier days; its k-th match there bounds the distance
 of the true ones. It then searches each further cell whose border is within that bound. The number of
-cells searched is not capped, and a crowded cell is cut into blocks that are searched in parallel.
+cells searched is not capped, and a crowded cell is cut into tiles that are searched in parallel.
 """
 
 import math
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spotgrid.functions.times import HOURS_PER_DAY
@@ -29,7 +29,7 @@ _MIN_DAYS_PER_CELL = 256
 _MAX_CELLS = 4096
 _TRAINING_DAYS_PER_CELL = 64
 # A task compares about this many days with about this many candidates at a time.
-_BLOCK_ROWS = 2048
+_TILE_SIDE = 2048
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def similar_price_days(prices: DataFrame, k: int = 5, slack: float = 1.0) -> Dat
     members = materialize(candidates.withColumn("cell", _home_cell(centres)))
     cells = _describe_cells(members, centres, k)
 
-    near = materialize(_search(days.withColumn("cell", _first_cell(cells)), members, k))
+    near = materialize(_best(_search(days.withColumn("cell", _first_cell(cells)), members, k), k).drop("rank"))
     bounds = near.groupBy(*_DAY_KEY).agg(F.when(F.count("*") == k, F.max("distance") / slack).alias("bound"))
     probes = days.join(bounds, _DAY_KEY, "left").withColumn("cell", F.explode(_further_cells(cells)))
     return _best(near.unionByName(_search(probes, members, k)), k).select(
@@ -74,7 +74,7 @@ def _choose_centres(days: DataFrame) -> np.ndarray:
     n_cells = min(n_days // _MIN_DAYS_PER_CELL, math.isqrt(n_days), _MAX_CELLS)
     if n_cells < 2:
         return np.zeros((1, HOURS_PER_DAY))
-    training = days.sample(n_cells * _TRAINING_DAYS_PER_CELL / n_days, seed=1)
+    training = days.sample(min(1.0, n_cells * _TRAINING_DAYS_PER_CELL / n_days), seed=1)
     return np.unique(kmeans_centres(training, "profile", n_cells, initMode="random", maxIter=5), axis=0)
 
 
@@ -124,39 +124,45 @@ def _nearest_stocked(cells: _Cells, squared: np.ndarray, day: np.ndarray) -> np.
 
 
 def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each day's best ``k`` matches in the cells that ``probes`` sends it to."""
-
-    def nearest_in_block(days: pa.Table, block: pa.Table) -> pa.Table:
-        wanted, offered = as_matrix(days["profile"]), as_matrix(block["profile"])
-        is_earlier = block["day"].to_numpy() < days["day"].to_numpy()[:, None]
-        squared = np.where(is_earlier, _squared_distances(wanted, offered), np.inf)
-        best = np.argpartition(squared, k, axis=1)[:, :k] if len(block) > k else np.argsort(squared, axis=1)
-        row, place = np.take_along_axis(is_earlier, best, axis=1).nonzero()
-        match = best[row, place]
-        return pa.table(
-            {
-                ZONE: days[ZONE].take(row),
-                "day": days["day"].take(row),
-                "match_zone": block[ZONE].take(match),
-                "match_day": block["day"].take(match),
-                "distance": np.linalg.norm(wanted[row] - offered[match], axis=1),
-            }
+    """Each day's best ``k`` matches in each tile of the cells that ``probes`` sends it to.
+
+    A cell's work is a grid of tiles: its days are dealt into rows and its members into columns.
+    """
+
+    def tiles_along(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).cast("int").alias(f"n_{axis}s"))
+
+    def tiled(rows: DataFrame, dealt: str, copied: str) -> GroupedData:
+        return (
+            rows.join(F.broadcast(grid), "cell")
+            .withColumn(dealt, F.pmod(F.hash(*_DAY_KEY), F.col(f"n_{dealt}s")))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}s") - 1)))
+            .select(*(F.col(name).alias(name) for name in (*rows.columns, "row", "column")))
+            .groupBy("cell", "row", "column")
         )
 
-    sides = [materialize(probes.select(*members.columns)), members]
-    n_blocks = [
-        side.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).cast("int").alias(f"n_blocks_{index}"))
-        for index, side in enumerate(sides)
-    ]
-    grid = F.broadcast(materialize(n_blocks[0].join(n_blocks[1], "cell")))
-    tiles = [
-        side.join(grid, "cell")
-        .withColumn(f"block_{own}", F.pmod(F.hash(*_DAY_KEY), F.col(f"n_blocks_{own}")))
-        .withColumn(f"block_{1 - own}", F.explode(F.sequence(F.lit(0), F.col(f"n_blocks_{1 - own}") - 1)))
-        .groupBy("cell", "block_0", "block_1")
-        for own, side in enumerate(sides)
-    ]
-    return _best(tiles[0].cogroup(tiles[1]).applyInArrow(nearest_in_block, _MATCHES), k).drop("rank")
+    probes = materialize(probes.select(*members.columns))
+    grid = materialize(tiles_along(probes, "row").join(tiles_along(members, "column"), "cell"))
+    tiles = tiled(probes, "row", "column").cogroup(tiled(members, "column", "row"))
+    return tiles.applyInArrow(lambda days, offers: _nearest_earlier(days, offers, k), _MATCHES)
+
+
+def _nearest_earlier(days: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    wanted, offered = as_matrix(days["profile"]), as_matrix(offers["profile"])
+    is_earlier = offers["day"].to_numpy() < days["day"].to_numpy()[:, None]
+    squared = np.where(is_earlier, _squared_distances(wanted, offered), np.inf)
+    best = np.argpartition(squared, k, axis=1)[:, :k] if len(offers) > k else np.argsort(squared, axis=1)
+    row, place = np.take_along_axis(is_earlier, best, axis=1).nonzero()
+    match = best[row, place]
+    return pa.table(
+        {
+            ZONE: days[ZONE].take(row),
+            "day": days["day"].take(row),
+            "match_zone": offers[ZONE].take(match),
+            "match_day": offers["day"].take(match),
+            "distance": np.linalg.norm(wanted[row] - offered[match], axis=1),
+        }
+    )
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

@@ -4,15 +4,15 @@ Hours and days are those of ``period_start`` in UTC unless a function says other
 prices and are not weighted by slot length.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.rounding import deviation_to_cents, mean_to_cents, midpoint_to_cents, percentage
 from spotgrid.functions.statistics import TIE_TOLERANCE, sample_deviation
 from spotgrid.functions.times import HOURS_PER_DAY, date_of, is_weekend
+from spotgrid.operators.clocks import with_local_time
 from spotgrid.operators.history import priced
 from spotgrid.operators.pairs import align_pairs
-from spotgrid.plans.lookup import Lookup
 from spotgrid.plans.quantiles import quantile_brackets
 from spotgrid.schemas import PRICE, ZONE
 
@@ -86,13 +86,9 @@ def weekend_pct_diff(prices: DataFrame) -> DataFrame:
 
 def local_time_hourly_avg(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Weekday and weekend curves on each zone's own clock. Zones without a known clock are left out."""
-    known = _known_time_zones(zones.sparkSession)
-    clocks = Lookup(zones.where(F.array_contains(known, F.col("time_zone"))).select(ZONE, "time_zone"))
-    local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "period_start")
     return (
-        clocks.join(priced(prices), [ZONE])
-        .withColumn("local", local)
-        .groupBy(ZONE, is_weekend("local").alias("is_weekend"), F.hour("local").alias("local_hour"))
+        with_local_time(priced(prices), zones)
+        .groupBy(ZONE, is_weekend("local_time").alias("is_weekend"), F.hour("local_time").alias("local_hour"))
         .agg(F.count("*").alias("n_prices"), F.avg(PRICE).alias("avg_price"))
     )
 
@@ -114,19 +110,19 @@ def complete_day_profiles(prices: DataFrame) -> DataFrame:
 
 def cheapest_daily_window(prices: DataFrame, hours: int = 3) -> DataFrame:
     """The cheapest ``hours`` consecutive priced hours of each zone and day. The earliest wins a tie."""
-    hourly = [F.col("profile")[hour] for hour in range(HOURS_PER_DAY)]
-    window_prices = [sum(hourly[start : start + hours]) / hours for start in range(HOURS_PER_DAY - hours + 1)]
-    is_cheapest = F.transform("windows", lambda price: price - F.col("lowest") <= TIE_TOLERANCE)
+
+    def window_from(start: Column) -> Column:
+        price = sum(F.get("profile", start + offset) for offset in range(hours)) / hours
+        return F.struct(start.alias("start_hour"), price.alias("window_price"))
+
+    cheapest = F.filter("windows", lambda window: window["window_price"] - F.col("lowest") <= TIE_TOLERANCE)
     known = F.array_compact("profile")
     day_price = F.aggregate(known, F.lit(0.0), lambda total, price: total + price) / F.size(known)
     return (
         day_profiles(prices)
-        .withColumn("windows", F.array(*window_prices))
-        .withColumn("lowest", F.array_min("windows"))
-        .where(F.col("lowest").isNotNull())
-        .withColumn("start_hour", (F.array_position(is_cheapest, True) - 1).cast("int"))
-        .withColumns({"window_price": F.get("windows", "start_hour"), "day_price": day_price})
-        .select(ZONE, "date", "start_hour", "window_price", "day_price")
+        .withColumn("windows", F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - hours)), window_from))
+        .withColumn("lowest", F.array_min("windows.window_price"))
+        .select(ZONE, "date", F.inline(F.slice(cheapest, 1, 1)), day_price.alias("day_price"))
     )
 
 
@@ -143,9 +139,3 @@ def weekday_price() -> Column:
 
 def weekend_price() -> Column:
     return F.when(is_weekend(), F.col(PRICE))
-
-
-def _known_time_zones(spark: SparkSession) -> Column:
-    """The IANA names that the JVM can convert to. Any other name would fail the whole query."""
-    java = spark._jvm.java
-    return F.split(F.lit(java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())), ",")

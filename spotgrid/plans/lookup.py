@@ -9,6 +9,9 @@ from spotgrid.settings import BROADCAST_BYTES
 from spotgrid.workspace import materialize
 
 _FIELD_BYTES = 16
+# Salts are hashed to partitions, so it takes several for each partition to load them evenly.
+_SALTS_PER_PARTITION = 32
+_MAX_SALTS = 4096
 
 
 class Lookup:
@@ -36,7 +39,7 @@ class Lookup:
             return rows.join(self.table.hint("merge"), keys, how)
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = F.when(is_hot, partitions).otherwise(1)
+        n_salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
         # A hash of the row, unlike a random number, gives a retried task the same salts.
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -4,7 +4,8 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,9 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFra
 def report_rows(rows: DataFrame, folder: str, name: str) -> int:
     """Keep ``rows`` as the table ``name`` in ``folder``, warn if there are any, and return their number."""
     path = f"{folder}/{name}"
-    n_rows = write_table(rows, path).count()
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+    n_rows = written.get["n_rows"]
     if n_rows:
         log.warning("%s: %d, listed in %s", name.replace("_", " ").capitalize(), n_rows, path)
     return n_rows

@@ -171,4 +171,5 @@ def _exchange(get: Callable, url: str, request: dict, token: str, timeout_second
     except Exception as error:
         # The original message may quote the address, and with it the token.
         raise RuntimeError(f"The request for {request[ZONE]} raised {type(error).__name__}") from None
+    body = body and body.replace(token, "[token]")
     return {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "http_status": status, "xml_text": body}
