@@ -11,11 +11,11 @@ from spotgrid.functions.times import seconds_between
 
 Block = DataFrame | Column
 
-# The published forms of a time (2025-10-26T23:00Z), a resolution (PT15M), a position and a price.
+# The published forms of a time (2025-10-26T23:00Z) and of a resolution (PT15M).
 TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\dZ\z"
 RESOLUTION_FORM = r"\A\s*PT(\d+)M\s*\z"
-POSITION_FORM = r"\A\s*[+-]?\d+\s*\z"
-PRICE_FORM = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+# A cast to double checks the syntax of a number, but also takes NaN, Infinity, 1d and 0x1p3.
+_DECIMAL_CHARACTERS = r"\A[-+.0-9eE\s]++\z"
 
 
 def decode_time(text: Column) -> Column:
@@ -31,8 +31,8 @@ def decode_resolution(text: Column) -> Column:
 def decode_point(point: Column) -> Column:
     position, price = point["position_text"], point["price_text"]
     return F.struct(
-        F.when(position.rlike(POSITION_FORM), position.try_cast("int")).alias("position"),
-        F.when(price.rlike(PRICE_FORM), price.try_cast("double")).alias("price"),
+        position.try_cast("int").alias("position"),
+        F.when(price.rlike(_DECIMAL_CHARACTERS), price.try_cast("double")).alias("price"),
     )
 
 

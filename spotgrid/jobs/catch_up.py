@@ -12,8 +12,7 @@ from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import BLOCK_KEY
 from spotgrid.sinks.history import SequencedHistory
-from spotgrid.sinks.reports import write_table
-from spotgrid.workspace import scratch_folder
+from spotgrid.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +31,7 @@ def catch_up(docs: DataFrame, history: SequencedHistory, ledger_path: str, throu
     if StoragePath(spark, ledger_path).exists():
         pending = Lookup(read_ledger(spark, ledger_path).select("run_id")).join(pending, ["run_id"], "left_anti")
 
-    with scratch_folder(spark) as scratch:
-        checked = write_table(check_documents(pending), f"{scratch}/checked")
+    with scratch_table(check_documents(pending)) as checked:
         slots = document_slots(accepted_documents(checked), "run_id")
         dates = history.apply(collapse_upserts(slots, "run_id", within=BLOCK_KEY))
 

@@ -34,11 +34,9 @@ class DailyStatsTable(DatedTable):
         """
         touched = Lookup.computed(batch.select(ZONE, date_of().alias("date")).distinct())
         dates = self.dates_of(touched.table)
+        nearby = on_dates(history, dates).withColumn("date", date_of())
+        merged = upsert_merge(touched.join(nearby, _DAY_KEY, "left_semi"), batch)
 
-        def replace_touched(stored: DataFrame) -> DataFrame:
-            nearby = on_dates(history, dates).withColumn("date", date_of())
-            merged = upsert_merge(touched.join(nearby, _DAY_KEY, "left_semi"), batch)
-            fresh = daily_stats(merged).withColumn("refreshed", F.lit(True)).select(*stored.columns)
-            return touched.join(stored, _DAY_KEY, "left_anti").unionByName(fresh)
-
-        self.rewrite(dates, replace_touched)
+        kept = touched.join(self.read(dates), _DAY_KEY, "left_anti")
+        fresh = daily_stats(merged).withColumn("refreshed", F.lit(True))
+        self.replace(dates, kept.unionByName(fresh.select(*kept.columns)))

@@ -6,7 +6,7 @@ from spotgrid.operators.documents import check_documents, document_slots, unusab
 from spotgrid.schemas import BLOCK_KEY, PRICE_COLUMNS
 from spotgrid.sinks.reports import report_rows, write_table
 from spotgrid.sources.xml_folder import read_documents
-from spotgrid.workspace import scratch_folder
+from spotgrid.workspace import scratch_table
 
 
 def load_xml_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -14,7 +14,6 @@ def load_xml_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     A malformed document gives no slots at all. Revisions are not resolved.
     """
-    with scratch_folder(spark) as scratch:
-        checked = write_table(check_documents(read_documents(spark, folder)), f"{scratch}/checked")
+    with scratch_table(check_documents(read_documents(spark, folder))) as checked:
         report_rows(unusable_documents(checked), output, "quarantined_documents")
         return write_table(document_slots(checked).select(*BLOCK_KEY, *PRICE_COLUMNS), f"{output}/slots")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.times import HOUR_MICROS, add_minutes, date_of, floor_to, from_micros, is_weekend, to_micros
-from spotgrid.operators.coverage import with_reach
+from spotgrid.functions.times import HOUR_MICROS, date_of, floor_to, is_weekend, to_micros
+from spotgrid.operators.coverage import missing_slots
 from spotgrid.operators.decoupling import MINOR_GAP, zone_spread
 from spotgrid.operators.history import priced
 from spotgrid.operators.pairs import undirected
@@ -19,60 +19,42 @@ _SLOT = [*PRICE_KEY, "period_end", "missing_as"]
 # The error, in EUR/MWh, that is assumed of a source before any of its prices are seen. It weighs as
 # much as one observation, so a neighbour has to earn trust with shared intervals.
 _UNTESTED_ERROR = 100.0
-# A zone's curve is judged on the very prices that it was fitted to, so its error is taken to be this much more.
-_CURVE_OPTIMISM = 2.0
+# A zone's own prices never show the missing moment itself, so this much is added to their error.
+_LEAST_OWN_ERROR = 2.0
 # Sources weigh in with this negative power of their error, so a well coupled neighbour dominates.
 _SHARPNESS = 4
+# How much the prices within so many days of a date count towards that date's level.
+_WEIGHT_WITHIN_DAYS = {0: 100, 1: 10, 7: 1}
 
 
 def impute_missing_prices(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row with an ``estimated_price`` for each of ``missing_slots``. Stored prices are never changed.
 
-    Each neighbour that has a price at the time offers an estimate, and so does the zone's own curve. They
-    are averaged with weights that fall steeply with each source's past error. ``method`` names the most
-    trusted one, ``neighbour`` or ``usual_curve``; it is ``none``, with a null estimate, if there is none.
+    Each ``neighbour`` that has a price at the time offers an estimate, as do the zone's ``usual_curve`` and,
+    for a lone gap, the ``adjacent`` prices. They are averaged with weights that fall steeply with each
+    source's expected error. ``method`` names the most trusted; it is ``none`` if nothing is known.
     """
     slots = materialize(missing_slots(prices))
-    offers = _from_neighbours(slots, prices, pairs).unionByName(_from_usual_curve(slots, prices))
+    offers = (
+        _from_neighbours(slots, prices, pairs)
+        .unionByName(_from_usual_curve(slots, prices))
+        .unionByName(_from_adjacent_prices(slots, prices))
+    )
     weight = F.when(F.col("estimate").isNotNull(), F.pow("error", -_SHARPNESS))
-    best_is_neighbour = F.max_by("is_neighbour", weight)
-    method = F.when(best_is_neighbour, "neighbour").when(~best_is_neighbour, "usual_curve").otherwise("none")
     return offers.groupBy(*_SLOT).agg(
         F.try_divide(F.sum(weight * F.col("estimate")), F.sum(weight)).alias("estimated_price"),
-        method.alias("method"),
-        F.count_if("is_neighbour").alias("n_neighbours"),
+        F.coalesce(F.max_by("source", weight), F.lit("none")).alias("method"),
+        F.count_if(F.col("source") == "neighbour").alias("n_neighbours"),
     )
 
 
-def missing_slots(prices: DataFrame) -> DataFrame:
-    """The rows with a null price, and the slots that would fill the holes between a zone's rows.
+def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per slot and neighbour: the neighbour's price at the slot's start plus the usual premium over it.
 
-    ``missing_as`` is ``null_price`` or ``hole``. A hole is cut into slots as long as the row after it.
+    They meet by clock hour, so the two zones need not have the same resolution.
     """
-    nulls = prices.where(F.col(PRICE).isNull()).withColumn("missing_as", F.lit("null_price"))
-
-    start, end = to_micros(F.col("reach")), to_micros(F.col("period_start"))
-    length = to_micros(F.col("period_end")) - end
-    # Every row occupies at least a minute, so that no slot of a hole gets the key of a stored row.
-    occupied_until = F.greatest("period_end", add_minutes(F.col("period_start"), F.lit(1)))
-    holes = (
-        with_reach(prices.withColumn("period_end", occupied_until))
-        .where(F.col("period_start") > F.col("reach"))
-        .withColumn("slot", F.explode(F.sequence(start, end - 1, length)))
-        .select(
-            ZONE,
-            from_micros(F.col("slot")).alias("period_start"),
-            from_micros(F.least(F.col("slot") + length, end)).alias("period_end"),
-            F.lit("hole").alias("missing_as"),
-        )
-    )
-    return nulls.select(*_SLOT).unionByName(holes)
-
-
-def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per slot and neighbour: the neighbour's price at the slot's start plus the usual premium over it."""
-    wanted = Lookup.computed(_links(prices, pairs)).join(slots, [ZONE]).withColumn("at", to_micros(F.col("period_start")))
-    wanted = wanted.withColumn("bin", floor_to(F.col("at"), HOUR_MICROS))
+    instant = to_micros(F.col("period_start"))
+    wanted = Lookup.computed(_links(prices, pairs)).join(slots, [ZONE])
     spans = priced(prices).select(
         F.col(ZONE).alias("neighbour"),
         to_micros(F.col("period_start")).alias("start"),
@@ -81,12 +63,12 @@ def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> D
         PRICE,
     )
     return (
-        Lookup.computed(wanted)
+        Lookup.computed(wanted.withColumn("bin", floor_to(instant, HOUR_MICROS)))
         .join(split_spans(spans, HOUR_MICROS), ["bin", "neighbour"])
-        .where((F.col("start") <= F.col("at")) & (F.col("at") < F.col("end")))
+        .where(instant.between(F.col("start"), F.col("end") - 1))
         .groupBy(*_SLOT, "neighbour", "error")
         .agg(F.max_by(F.col(PRICE) + F.col("premium"), "since").alias("estimate"))
-        .select(*_SLOT, "estimate", "error", F.lit(True).alias("is_neighbour"))
+        .select(*_SLOT, "estimate", "error", F.lit("neighbour").alias("source"))
     )
 
 
@@ -117,44 +99,56 @@ def _links(prices: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _from_usual_curve(slots: DataFrame, prices: DataFrame) -> DataFrame:
     """Per slot: the zone's mean for that hour and day type, shifted by how far nearby days lay from it."""
-    curves = Lookup.computed(hourly_stats(prices).withColumn("zone_avg", F.avg("avg_price").over(Window.partitionBy(ZONE))))
+    curves = Lookup.computed(hourly_stats(prices))
     of_day_type = F.when(is_weekend(), F.col("weekend_avg")).otherwise(F.col("weekday_avg"))
 
     def with_usual(rows: DataFrame) -> DataFrame:
         timed = rows.withColumns({"date": date_of(), "hour": F.hour("period_start")})
         return curves.join(timed, [ZONE, "hour"], "left").withColumn("usual", F.coalesce(of_day_type, "avg_price"))
 
-    excess = F.col(PRICE) - F.col("usual")
-    # The slots join in so that a day without any row still gets a shift.
-    days = (
-        with_usual(prices.unionByName(slots, allowMissingColumns=True))
-        .groupBy(ZONE, "date")
-        .agg(
-            F.count(excess).alias("n"),
-            F.sum(excess).alias("excess"),
-            (F.stddev_pop(excess) * F.count(excess)).alias("scatter"),
-            F.max("zone_avg").alias("zone_avg"),
-        )
-    )
-    calendar = Window.partitionBy(ZONE).orderBy(F.unix_date("date"))
-    whole = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The slots join in, without prices, so that a day that has no row at all still gets a shift.
+    shifts = _daily_shifts(with_usual(prices.unionByName(slots, allowMissingColumns=True)))
+    estimate = F.coalesce("usual", "zone_mean") + F.col("shift")
+    shifted = with_usual(slots).join(shifts, ["date", ZONE])
+    return shifted.select(*_SLOT, estimate.alias("estimate"), "error", F.lit("usual_curve").alias("source"))
 
-    def nearby(name: str) -> Column:
-        """A total in which the day itself counts most, then its two neighbours, then the fortnight."""
-        value = F.coalesce(name, F.lit(0))
-        return sum(F.sum(value).over(calendar.rangeBetween(-n, n)) * weight for n, weight in ((0, 100), (1, 10), (7, 1)))
 
-    shifts = days.select(
+def _daily_shifts(rows: DataFrame) -> DataFrame:
+    """Per zone and date, the ``shift`` of prices from ``usual``, with the zone's mean and remaining ``error``."""
+    excess = F.col(PRICE) - F.col("usual")
+    days = rows.groupBy(ZONE, "date").agg(
+        F.count(PRICE).alias("n"),
+        F.sum(PRICE).alias("total"),
+        F.coalesce(F.sum(excess), F.lit(0.0)).alias("excess"),
+        (F.stddev_pop(excess) * F.count(PRICE)).alias("scatter"),
+    )
+    zone = Window.partitionBy(ZONE)
+    calendar = zone.orderBy(F.unix_date("date"))
+    near_excess, near_n = (
+        sum(F.sum(name).over(calendar.rangeBetween(-n, n)) * weight for n, weight in _WEIGHT_WITHIN_DAYS.items())
+        for name in ("excess", "n")
+    )
+    n, total, scatter = (F.sum(name).over(zone) for name in ("n", "total", "scatter"))
+    return days.select(
         ZONE,
         "date",
-        F.coalesce(F.try_divide(nearby("excess"), nearby("n")), F.lit(0.0)).alias("shift"),
-        _cautious(F.try_divide(F.sum("scatter").over(whole), F.sum("n").over(whole)), F.sum("n").over(whole)).alias("error"),
-        F.max("zone_avg").over(whole).alias("fallback"),
+        F.coalesce(F.try_divide(near_excess, near_n), F.lit(0.0)).alias("shift"),
+        F.try_divide(total, n).alias("zone_mean"),
+        (_cautious(F.try_divide(scatter, n), n) + _LEAST_OWN_ERROR).alias("error"),
+    )
+
+
+def _from_adjacent_prices(slots: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per slot with a price just before and just after it: their mean, trusted less the more they differ."""
+    start, end = F.col("period_start"), F.col("period_end")
+    wanted = Lookup(slots.withColumn("beside", F.explode(F.array(start - (end - start), end))))
+    error = (F.max(PRICE) - F.min(PRICE)) / 4 + _LEAST_OWN_ERROR
+    return (
+        wanted.join(priced(prices).select(ZONE, start.alias("beside"), PRICE), ["beside", ZONE])
+        .groupBy(*_SLOT)
+        .agg(F.when(F.count("*") == 2, F.avg(PRICE)).alias("estimate"), error.alias("error"))
+        .withColumn("source", F.lit("adjacent"))
     )
-    estimate = F.coalesce("usual", "fallback") + F.col("shift")
-    error = F.col("error") + _CURVE_OPTIMISM
-    shifted = with_usual(slots).join(shifts, ["date", ZONE])
-    return shifted.select(*_SLOT, estimate.alias("estimate"), error.alias("error"), F.lit(False).alias("is_neighbour"))
 
 
 def _cautious(error: Column, n_observations: Column) -> Column:

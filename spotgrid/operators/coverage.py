@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.delivery_window import DeliveryWindow
-from spotgrid.functions.times import DAY_MICROS, MINUTE_MICROS, date_of, from_micros, to_micros
+from spotgrid.functions.times import DAY_MICROS, MINUTE_MICROS, add_minutes, date_of, from_micros, to_micros
 from spotgrid.operators.history import priced
 from spotgrid.operators.resampling import split_spans
 from spotgrid.plans.ordering import KeyOrder
@@ -38,11 +38,37 @@ def history_validation(prices: DataFrame, zones: DataFrame) -> DataFrame:
     return configured.join(findings, ZONE, "full").fillna(0).fillna(False)
 
 
+def missing_slots(prices: DataFrame) -> DataFrame:
+    """The rows with a null price, and the slots that would fill the holes between a zone's rows.
+
+    ``missing_as`` is ``null_price`` or ``hole``. A hole is cut into slots as long as the row after it.
+    """
+    nulls = prices.where(F.col(PRICE).isNull()).withColumn("missing_as", F.lit("null_price"))
+
+    start, end = to_micros(F.col("reach")), to_micros(F.col("period_start"))
+    length = to_micros(F.col("period_end")) - end
+    # Every row occupies at least a minute, so that no slot of a hole gets the key of a stored row.
+    occupied_until = F.greatest("period_end", add_minutes(F.col("period_start"), F.lit(1)))
+    holes = (
+        with_reach(prices.withColumn("period_end", occupied_until))
+        .where(F.col("period_start") > F.col("reach"))
+        .withColumn("slot", F.explode(F.sequence(start, end - 1, length)))
+        .select(
+            ZONE,
+            from_micros(F.col("slot")).alias("period_start"),
+            from_micros(F.least(F.col("slot") + length, end)).alias("period_end"),
+            F.lit("hole").alias("missing_as"),
+        )
+    )
+    return holes.unionByName(nulls.select(*holes.columns))
+
+
 def complete_days(prices: DataFrame, window: DeliveryWindow) -> DataFrame:
     """The zones and dates in ``window`` of which every instant has a price."""
-    start, end = F.greatest("period_start", window.start_time), F.least("period_end", window.end_time)
+    start = to_micros(F.greatest("period_start", window.start_time))
+    end = to_micros(F.least("period_end", window.end_time))
     touches_window = (F.col("period_start") < window.end_time) & (F.col("period_end") > window.start_time)
-    spans = priced(prices).where(touches_window).select(ZONE, to_micros(start).alias("start"), to_micros(end).alias("end"))
+    spans = priced(prices).where(touches_window).select(ZONE, start.alias("start"), end.alias("end"))
 
     earlier = Window.partitionBy("bin", ZONE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     newly_covered = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))

@@ -20,7 +20,7 @@ def align_pairs(rows: DataFrame, pairs: DataFrame, on: str, values: dict[str, st
         renamed = (F.col(name).alias(f"{stem}_{suffix}") for name, stem in values.items())
         return lookup.join(rows.select(F.col(ZONE).alias(f"zone_{suffix}"), on, *renamed), [f"zone_{suffix}"])
 
-    aligned = side("a").join(side("b").hint("merge"), [on, *PAIR_KEY], how)
+    aligned = side("a").join(side("b"), [on, *PAIR_KEY], how)
     return aligned.select(*PAIR_KEY, on, *(f"{stem}_{suffix}" for stem in values.values() for suffix in "ab"))
 
 

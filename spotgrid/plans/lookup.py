@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spotgrid.plans.skew import hot_key_test
-from spotgrid.settings import BROADCAST_BYTES
+from spotgrid.settings import BROADCAST_BYTES, shuffle_partitions
 from spotgrid.workspace import materialize
 
 _FIELD_BYTES = 16
@@ -38,7 +38,7 @@ class Lookup:
         if is_hot is None:
             return rows.join(self.table.hint("merge"), keys, how)
 
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         n_salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
         # A hash of the row, unlike a random number, gives a retried task the same salts.
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotgrid.plans.skew import hot_key_test
+from spotgrid.settings import shuffle_partitions
 from spotgrid.workspace import materialize
 
 CHUNK = "_chunk"
@@ -85,7 +86,7 @@ def in_key_order(
         return result
 
     hot = materialize(rows.where(is_hot).distinct())
-    n_chunks = _CHUNKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_chunks = _CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     cuts = QuantileDiscretizer(
         numBuckets=n_chunks, relativeError=0.25 / n_chunks, inputCol=order, outputCol=CHUNK
     ).fit(hot)

@@ -15,6 +15,10 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.buffer.pageSize": "4m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from spotgrid.files import StoragePath
 from spotgrid.functions.times import date_of
-from spotgrid.sinks.reports import write_table
-from spotgrid.workspace import scratch_folder
+from spotgrid.schemas import PAIR_KEY, ZONE
+from spotgrid.settings import shuffle_partitions
+from spotgrid.workspace import scratch_table
 
 PARTITION = "utc_date"
 
@@ -28,8 +29,8 @@ class DatedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "period_start"):
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema)
+        self._spark = spark
+        self._schema = StructType.fromDDL(schema)
         self._root = StoragePath(spark, path)
         self._time = time
 
@@ -56,66 +57,86 @@ class DatedTable:
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
         """Replace the dates that ``batch`` touches with ``combine(stored rows, batch)``, and return them.
 
-        The batch is staged first, so it is computed once. An empty batch writes nothing.
+        ``batch`` is read twice, so it should be staged. If none of its dates is stored yet it is written
+        as it is, and if it is empty nothing is written.
         """
-        with scratch_folder(self.spark) as scratch:
-            staged = write_table(batch, f"{scratch}/batch")
-            dates = self.dates_of(staged)
-            self.rewrite(dates, lambda stored: combine(stored, staged))
+        self._finish_publishing()
+        dates = self.dates_of(batch)
+        all_new = self._stored_dates().isdisjoint(dates)
+        self.replace(dates, batch if all_new else combine(self.read(dates), batch))
         return dates
 
-    def rewrite(self, dates: list[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``dates`` with ``change(their stored rows)``. A date for which it gives no rows stays."""
+    def replace(self, dates: list[date], rows: DataFrame) -> None:
+        """Make ``rows``, which may be derived from this table, the contents of ``dates``.
+
+        A date for which there are no rows keeps its contents.
+        """
         self._finish_publishing()
         if not dates:
             return
-        rows = change(self.read(dates)).select(*self.schema.names)
         if self._stored_dates().isdisjoint(dates):
-            self._overwrite_partitions(rows)
+            self._overwrite_partitions(rows, len(dates))
             return
         staging = self._root / _STAGING / uuid.uuid4().hex
-        rows.write.parquet(staging.location)
+        rows.select(*self._schema.names).write.parquet(staging.location)
         (staging / _READY).touch()
-        self._finish_publishing()
+        self._publish(staging, len(dates))
         staging.delete()
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append one row for each ``key`` that is not stored yet. Rows with one key must be copies."""
-        with scratch_folder(self.spark) as scratch:
-            staged = write_table(rows.dropDuplicates([key]), f"{scratch}/batch")
+        with scratch_table(rows.dropDuplicates([key])) as staged:
             if dates := self.dates_of(staged):
                 unseen = staged.join(self.read(dates).select(key), key, "left_anti")
                 self._writer(unseen).mode("append").parquet(self._root.location)
 
     def _finish_publishing(self) -> None:
+        """Publish what a stopped writer left ready. Its folder is not this run's to remove, and stays."""
         if staging := self._unpublished():
-            self._overwrite_partitions(self._read_files(staging.location))
-            (staging / _READY).rename(staging / _DONE)
+            self._publish(staging, len(self.dates_of(self._read_files(staging.location))))
+
+    def _publish(self, staging: StoragePath, n_dates: int) -> None:
+        self._overwrite_partitions(self._read_files(staging.location), n_dates)
+        (staging / _READY).rename(staging / _DONE)
 
     def _unpublished(self) -> StoragePath | None:
         parent = self._root / _STAGING
-        return next((parent / name for name in parent.child_names() if (parent / name / _READY).exists()), None)
+        folders = (parent / name for name in parent.child_names())
+        return next((folder for folder in folders if (folder / _READY).exists()), None)
+
+    def _overwrite_partitions(self, rows: DataFrame, n_dates: int) -> None:
+        groups_per_date = max(1, shuffle_partitions(self._spark) // max(1, n_dates))
+        writer = self._writer(rows, groups_per_date).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._root.location)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.location)
+    def _writer(self, rows: DataFrame, groups_per_date: int = 1) -> DataFrameWriter:
+        """Lay out each date as groups of zones, which Spark merges if small and splits if large.
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small date one file and spreads a large one over many tasks.
-        dated = rows.select(*self.schema.names, self._date().alias(PARTITION))
-        return dated.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        A zone's day then lies together in one file, so readers can aggregate it before they shuffle.
+        """
+        zones = [name for name in (ZONE, *PAIR_KEY) if name in self._schema.names]
+        group = F.pmod(F.hash(*zones), F.lit(groups_per_date))
+        return (
+            rows.select(*self._schema.names, self._date().alias(PARTITION), group.alias("_group"))
+            .hint("rebalance", PARTITION, "_group")
+            .drop("_group")
+            .sortWithinPartitions(PARTITION, *zones, self._time)
+            .write.partitionBy(PARTITION)
+        )
 
     def _date(self) -> Column:
         return date_of(self._time)
 
     def _stored_dates(self) -> set[date]:
-        parts = (name.partition("=") for name in self._root.child_names())
-        return {date.fromisoformat(value) for column, _, value in parts if column == PARTITION}
+        names = [name for name in self._root.child_names() if not name.startswith(("_", "."))]
+        if strangers := [name for name in names if not name.startswith(f"{PARTITION}=")]:
+            raise ValueError(f"{self._root.location} is not partitioned by {PARTITION}: it holds {strangers[0]}")
+        return {date.fromisoformat(name.removeprefix(f"{PARTITION}=")) for name in names}
 
     def _read_partitions(self, dates: set[date]) -> DataFrame:
         return self._read_files(*(f"{self._root.location}/{PARTITION}={day}" for day in sorted(dates)))
 
     def _read_files(self, *folders: str) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*folders)

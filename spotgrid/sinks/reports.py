@@ -1,11 +1,11 @@
 """Write result tables, and tables of rows that need a person's attention."""
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
@@ -19,23 +19,28 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``write_table`` for several independent tables at once, so that small ones leave no cores idle."""
-    spark = next(iter(tables.values())).sparkSession
-
-    @inheritable_thread_target(spark)
-    def write(name: str) -> DataFrame:
-        return write_table(tables[name], f"{folder}/{name}")
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        return dict(zip(tables, pool.map(write, tables)))
+    """``write_table`` for several independent tables at once, each under its name in ``folder``."""
+    return _side_by_side(tables, lambda name: write_table(tables[name], f"{folder}/{name}"))
 
 
 def report_rows(rows: DataFrame, folder: str, name: str) -> int:
     """Keep ``rows`` as the table ``name`` in ``folder``, warn if there are any, and return their number."""
     path = f"{folder}/{name}"
-    written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
-    n_rows = written.get["n_rows"]
+    n_rows = write_table(rows, path).count()
     if n_rows:
         log.warning("%s: %d, listed in %s", name.replace("_", " ").capitalize(), n_rows, path)
     return n_rows
+
+
+def report_all(tables: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """``report_rows`` for several independent tables at once."""
+    return _side_by_side(tables, lambda name: report_rows(tables[name], folder, name))
+
+
+def _side_by_side(tables: dict[str, DataFrame], action: Callable[[str], object]) -> dict:
+    """Submit an action per table from a few threads, so that small jobs leave no cores idle."""
+    spark = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        # Each action gets its own copy of the caller's job group and tags.
+        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in tables}
+    return {name: future.result() for name, future in running.items()}

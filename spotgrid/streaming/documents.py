@@ -7,9 +7,8 @@ from spotgrid.operators.documents import check_documents, document_slots, unusab
 from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.sinks.history import SequencedHistory
-from spotgrid.sinks.reports import write_table
 from spotgrid.streaming.runner import process_available
-from spotgrid.workspace import scratch_folder
+from spotgrid.workspace import scratch_table
 
 QUARANTINE = f"{schemas.XML_DOCS}, status STRING, detail STRING"
 
@@ -25,8 +24,7 @@ def ingest_documents(docs: DataFrame, folder: str) -> DataFrame:
     quarantine = DatedTable(spark, f"{folder}/quarantine", QUARANTINE, time="fetched_at")
 
     def apply(batch: DataFrame) -> None:
-        with scratch_folder(spark) as scratch:
-            checked = write_table(check_documents(batch), f"{scratch}/checked")
+        with scratch_table(check_documents(batch)) as checked:
             quarantine.append_new(unusable_documents(checked), "doc_seq")
             history.apply(collapse_upserts(document_slots(checked), "doc_seq", ["series_idx", "period_idx"]))
 

@@ -14,6 +14,7 @@ from spotgrid.operators.extremes import OUTLIER_DEVIATIONS, is_outlier, with_zsc
 from spotgrid.schemas import PRICE, PRICE_KEY, ZONE
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.streaming.runner import process_available
+from spotgrid.workspace import scratch_table
 
 OUTLIER_ALERTS = (
     "row_seq BIGINT, bidding_zone STRING, period_start TIMESTAMP_NTZ, price_eur_mwh DOUBLE, zscore DOUBLE"
@@ -49,7 +50,8 @@ def track_zone_silences(feed: DataFrame, folder: str, max_silence: timedelta = M
     activity = DatedTable(feed.sparkSession, f"{folder}/activity", ZONE_ACTIVITY, time="first_fetch")
 
     def apply(batch: DataFrame) -> None:
-        activity.merge(_per_day(batch), lambda stored, new: _per_day(stored.unionByName(new)))
+        with scratch_table(_per_day(batch)) as staged:
+            activity.merge(staged, lambda stored, new: _per_day(stored.unionByName(new)))
 
     fetches = feed.select(ZONE, F.col("fetched_at").alias("first_fetch"), F.col("fetched_at").alias("last_fetch"))
     process_available(fetches, f"{folder}/checkpoint", apply)

@@ -54,7 +54,7 @@ def track_daily_stats(feed: DataFrame, folder: str) -> DataFrame:
     stats = DatedTable(feed.sparkSession, f"{folder}/daily_stats", DAILY_STATS, time="date")
 
     def refresh(dates: list[date], prices: DataFrame) -> None:
-        stats.rewrite(dates, lambda _: daily_stats(prices))
+        stats.replace(dates, daily_stats(prices))
 
     track_latest_prices(feed, folder, refresh)
     return stats.read()
@@ -69,7 +69,7 @@ def track_decoupling_alerts(feed: DataFrame, pairs: DataFrame, folder: str, thre
 
     def refresh(dates: list[date], prices: DataFrame) -> None:
         gaps = zone_spread(prices, pairs, "inner").where(F.col("price_diff") > threshold)
-        alerts.rewrite(dates, lambda stored: _raise_and_withdraw(stored, gaps))
+        alerts.replace(dates, _raise_and_withdraw(alerts.read(dates), gaps))
 
     track_latest_prices(feed, folder, refresh)
     return alerts.read().where("is_open").drop("is_open")

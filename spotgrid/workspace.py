@@ -47,8 +47,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         StoragePath(spark, folder).delete()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once, as a Parquet table that is removed on exit."""
+    with scratch_folder(rows.sparkSession) as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut its lineage with a reliable checkpoint."""
+    """``rows`` computed once, as a reliable checkpoint that lazy results may go on depending on."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

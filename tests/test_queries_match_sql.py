@@ -10,7 +10,9 @@ from tests.comparison import assert_matches_sql, rows_of
 
 QUERIES = available_queries()
 SQL = {"upsert_sink": UPSERTED_HISTORY_SQL, "jdbc_staged_upsert": UPSERTED_HISTORY_SQL} | {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 SIZE_DEPENDENT = [

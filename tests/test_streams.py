@@ -115,5 +115,5 @@ def test_a_batch_that_stopped_halfway_is_completed_and_then_left_alone(feed, mon
         track_daily_stats(feed.after([listing(2, "PT", 40)]), feed.folder)
     assert_rows(track_daily_stats(feed.after(), feed.folder).select("n_prices", "day_max"), [(1, 40)])
 
-    monkeypatch.setattr(DatedTable, "rewrite", lambda *_: pytest.fail("There is nothing new to apply."))
+    monkeypatch.setattr(DatedTable, "replace", lambda *_: pytest.fail("There is nothing new to apply."))
     assert_rows(track_daily_stats(feed.after(), feed.folder).select("n_prices", "day_max"), [(1, 40)])

@@ -10,7 +10,7 @@ from spotgrid.operators.documents import check_documents, document_slots
 from spotgrid.operators.revisions import dedup_keep_last, union_zones
 from spotgrid.operators.upserts import upsert_merge
 from tests.builders import at, document_xml, frame, period_xml, response, series
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows
 
 FRIDAY, SATURDAY, SUNDAY = date(2024, 1, 5), date(2024, 1, 6), date(2024, 1, 7)
 
@@ -96,7 +96,7 @@ def test_rankings_put_the_earlier_of_equals_first(prices, pairs):
 
 def test_gaps_are_compared_as_doubles(spark, pairs):
     prices = frame(spark, series("PT", "2024-01-05", [16.01]) + series("ES", "2024-01-05", [6.01]))
-    assert rows_of(decoupling.decoupled_intervals(decoupling.zone_spread(prices, pairs)).select("is_major")) == [(True,)]
+    assert_rows(decoupling.decoupled_intervals(decoupling.zone_spread(prices, pairs)).select("is_major"), [(True,)])
 
 
 def test_day_types_and_extreme_hours(prices):
@@ -117,7 +117,8 @@ def test_published_figures_send_exact_halves_to_the_even_cent(spark):
         "huge": ([1e15, 3e15], (2e15, 2e15, 2**0.5 * 1e15)),
     }
     rows = [row for zone, (values, _) in cases.items() for row in series(zone, "2024-01-05", values)]
-    assert_rows(profiles.day_type_stats(frame(spark, rows)), [(zone, False, *stats) for zone, (_, stats) in cases.items()])
+    expected = [(zone, False, *stats) for zone, (_, stats) in cases.items()]
+    assert_rows(profiles.day_type_stats(frame(spark, rows)), expected)
 
 
 def test_the_trend_weighs_observed_days_equally(spark):
