@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spotgrid import schemas
 from spotgrid.operators import daily, decoupling, extremes, profiles
 from spotgrid.schemas import PAIR_KEY, ZONE
-from spotgrid.sinks.reports import write_table, write_tables
+from spotgrid.sinks.reports import write_tables
 from spotgrid.sources.tables import read_parquet
 from spotgrid.workspace import scratch_folder
 
@@ -22,7 +22,7 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
     """Write all tables of findings into the new folder ``output`` and return the ``headlines`` table.
 
     The hourly statistics, the daily statistics and the spread are each computed once for all the tables
-    that use them, and the headlines are read off the written tables.
+    that use them, and the remaining tables are read off the written ones.
     """
     with scratch_folder(prices.sparkSession) as scratch:
         shared = {
@@ -48,7 +48,17 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
             "decoupling_by_day_type": decoupling.decoupling_by_day_type(spread),
             "top_decoupling_events": decoupling.top_decoupling_events(spread),
         }
-        return write_table(_headlines(write_tables(findings, output)), f"{output}/headlines")
+        written = write_tables(findings, output)
+
+    conclusions = {
+        "hourly_curve": profiles.hourly_curve(written["hourly_avg"], pairs),
+        "daily_curve": daily.daily_curve(written["daily_avg"], pairs),
+        "weekend_pct_diff": profiles.weekend_pct_diff(written["day_type_stats"]),
+        "decoupling_day_coverage": decoupling.decoupling_day_coverage(written["decoupling_by_date"], pairs),
+        "top_decoupling_days": decoupling.top_decoupling_days(written["decoupling_by_date"]),
+        "headlines": _headlines(written),
+    }
+    return write_tables(conclusions, output)["headlines"]
 
 
 def _zone_overview(prices: DataFrame) -> DataFrame:

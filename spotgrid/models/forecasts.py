@@ -28,11 +28,10 @@ _LEAST_PROBABILITY = 0.001
 
 @dataclass(frozen=True)
 class Forecast:
-    """The predictions from the cutoff on, and their error beside the baseline's; None without outcomes."""
+    """The ``predictions`` from the cutoff on, and one row of ``errors``: the model's and the baseline's."""
 
     predictions: DataFrame
-    model_error: float | None
-    baseline_error: float | None
+    errors: DataFrame
 
 
 def forecast_prices(prices: DataFrame, cutoff: date) -> Forecast:
@@ -190,4 +189,5 @@ def _fade() -> Column:
 
 def _evaluate(scored: DataFrame, model_loss: Column, baseline_loss: Column) -> Forecast:
     scored = materialize(scored)
-    return Forecast(scored.drop("baseline"), *scored.agg(F.avg(model_loss), F.avg(baseline_loss)).first())
+    errors = scored.agg(F.avg(model_loss).alias("model_error"), F.avg(baseline_loss).alias("baseline_error"))
+    return Forecast(scored.drop("baseline"), errors)

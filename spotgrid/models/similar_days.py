@@ -7,7 +7,9 @@ cells searched is not capped, and a crowded cell is cut into tiles that are sear
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,22 @@ class _Cells:
     first_day: np.ndarray
     kth_day: np.ndarray
 
+    def first_to_search(self, curves: np.ndarray, days: np.ndarray) -> pa.Array:
+        """For each day, the nearest cell with k earlier members; any cell if there is none."""
+        squared = np.where(self.kth_day < days[:, None], _squared_distances(curves, self.centres), np.inf)
+        return pa.array(squared.argmin(axis=1), pa.int32())
+
+    def others_to_search(self, curves: np.ndarray, days: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """For each day, the list of further cells that have earlier members and come within its bound."""
+        squared = _squared_distances(curves, self.centres)
+        # A cell lies beyond the plane halfway between its centre and the day's own nearest centre.
+        centre_gap = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
+        to_border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * centre_gap, 1e-9)
+        wanted = (to_border < bounds[:, None]) & (self.first_day < days[:, None])
+        wanted[np.arange(len(days)), self.first_to_search(curves, days)] = False
+        offsets = np.append(0, wanted.sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype(np.int32))
+
 
 def similar_price_days(prices: DataFrame, k: int = 5, slack: float = 1.0) -> DataFrame:
     """The ``k`` nearest earlier complete days of each complete day, by Euclidean distance of hourly means.
@@ -52,12 +70,15 @@ def similar_price_days(prices: DataFrame, k: int = 5, slack: float = 1.0) -> Dat
     centres = _choose_centres(days)
     # Of days with one and the same curve, only the k earliest can ever be needed as matches.
     candidates = top_per_group(days, ["profile"], [F.asc("day"), F.asc(ZONE)], k).drop("rank")
-    members = materialize(candidates.withColumn("cell", _home_cell(centres)))
+    members = materialize(candidates.withColumn("cell", _per_day(partial(_nearest_centre, centres), "int")))
     cells = _describe_cells(members, centres, k)
 
-    near = materialize(_best(_search(days.withColumn("cell", _first_cell(cells)), members, k), k).drop("rank"))
+    first = _per_day(cells.first_to_search, "int", "day")
+    near = materialize(_best(_search(days.withColumn("cell", first), members, k), k).drop("rank"))
+
     bounds = near.groupBy(*_DAY_KEY).agg(F.when(F.count("*") == k, F.max("distance") / slack).alias("bound"))
-    probes = days.join(bounds, _DAY_KEY, "left").withColumn("cell", F.explode(_further_cells(cells)))
+    others = _per_day(cells.others_to_search, "array<int>", "day", F.coalesce("bound", F.lit(math.inf)))
+    probes = days.join(bounds, _DAY_KEY, "left").withColumn("cell", F.explode(others))
     return _best(near.unionByName(_search(probes, members, k)), k).select(
         ZONE,
         F.date_from_unix_date("day").alias("date"),
@@ -86,41 +107,20 @@ def _describe_cells(members: DataFrame, centres: np.ndarray, k: int) -> _Cells:
     return _Cells(centres, first_day=days[:, 0], kth_day=days[:, -1])
 
 
-def _home_cell(centres: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def home_cell(profiles: pa.Array) -> pa.Array:
-        return pa.array(_squared_distances(as_matrix(profiles), centres).argmin(axis=1), pa.int32())
-
-    return home_cell("profile")
+def _per_day(compute: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+    """``compute(curves, *columns)`` on NumPy arrays, a slice of rows at a time to bound its matrices."""
 
+    @F.arrow_udf(result_type)
+    def in_slices(profiles: pa.Array, *others: pa.Array) -> pa.Array:
+        arrays = [as_matrix(profiles), *(other.to_numpy() for other in others)]
+        starts = range(0, len(profiles), _TILE_SIDE)
+        return pa.concat_arrays([compute(*(values[i : i + _TILE_SIDE] for values in arrays)) for i in starts])
 
-def _first_cell(cells: _Cells) -> Column:
-    @F.arrow_udf("int")
-    def first_cell(profiles: pa.Array, days: pa.Array) -> pa.Array:
-        squared = _squared_distances(as_matrix(profiles), cells.centres)
-        return pa.array(_nearest_stocked(cells, squared, days.to_numpy()), pa.int32())
-
-    return first_cell("profile", "day")
-
-
-def _further_cells(cells: _Cells) -> Column:
-    @F.arrow_udf("array<int>")
-    def further_cells(profiles: pa.Array, days: pa.Array, bounds: pa.Array) -> pa.Array:
-        squared, day = _squared_distances(as_matrix(profiles), cells.centres), days.to_numpy()
-        # A cell lies beyond the plane halfway between its centre and the day's own nearest centre.
-        centre_gap = np.sqrt(_squared_distances(cells.centres[squared.argmin(axis=1)], cells.centres))
-        to_border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * centre_gap, 1e-9)
-        wanted = (to_border < bounds.to_numpy()[:, None]) & (cells.first_day < day[:, None])
-        wanted[np.arange(len(day)), _nearest_stocked(cells, squared, day)] = False
-        offsets = np.append(0, wanted.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype(np.int32))
-
-    return further_cells("profile", "day", F.coalesce("bound", F.lit(math.inf)))
+    return in_slices("profile", *columns)
 
 
-def _nearest_stocked(cells: _Cells, squared: np.ndarray, day: np.ndarray) -> np.ndarray:
-    """For each day, the nearest cell with k earlier members; any cell if there is none."""
-    return np.where(cells.kth_day < day[:, None], squared, np.inf).argmin(axis=1)
+def _nearest_centre(centres: np.ndarray, curves: np.ndarray) -> pa.Array:
+    return pa.array(_squared_distances(curves, centres).argmin(axis=1), pa.int32())
 
 
 def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -137,6 +137,7 @@ def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
             rows.join(F.broadcast(grid), "cell")
             .withColumn(dealt, F.pmod(F.hash(*_DAY_KEY), F.col(f"n_{dealt}s")))
             .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}s") - 1)))
+            # Both sides stem from the same rows, and a cogroup can tell only renamed columns apart.
             .select(*(F.col(name).alias(name) for name in (*rows.columns, "row", "column")))
             .groupBy("cell", "row", "column")
         )

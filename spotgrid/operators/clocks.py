@@ -7,6 +7,9 @@ from spotgrid.functions.times import date_of
 from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import ZONE
 
+# IANA names that Spark accepts although the JVM does not list them.
+_UNLISTED_TIME_ZONES = ["EST", "MST", "HST", "GMT+0", "GMT-0"]
+
 
 def with_local_time(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``local_time``, the start on the zone's own clock. Zones without a known clock are left out.
@@ -34,4 +37,5 @@ def _offset(utc: Column) -> Column:
 def _known_time_zones(spark: SparkSession) -> Column:
     """The IANA names that the JVM can convert to. Any other name would fail the whole query."""
     java = spark._jvm.java
-    return F.split(F.lit(java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())), ",")
+    listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
+    return F.split(F.lit(",".join([listed, *_UNLISTED_TIME_ZONES])), ",")

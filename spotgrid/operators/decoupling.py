@@ -82,9 +82,9 @@ def decoupling_day_coverage(by_date: DataFrame, pairs: DataFrame) -> DataFrame:
     return _zero_where_absent(pairs, counts)
 
 
-def top_decoupling_days(spread: DataFrame, threshold: float = MAJOR_GAP, k: int = 10) -> DataFrame:
-    """Each pair's ``k`` dates with the most decoupled intervals, the earlier date first among equals."""
-    days = decoupling_by_date(spread.where(_gap_above(threshold)), threshold).drop("total_intervals")
+def top_decoupling_days(by_date: DataFrame, k: int = 10) -> DataFrame:
+    """From ``decoupling_by_date``: each pair's ``k`` most decoupled dates, the earlier first among equals."""
+    days = by_date.where(F.col("decoupled_intervals") > 0).drop("total_intervals")
     return top_per_group(days, PAIR_KEY, [F.desc("decoupled_intervals"), F.asc("date")], k)
 
 

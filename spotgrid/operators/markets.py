@@ -86,7 +86,7 @@ def coupled_regions(
         .where("coupled")
         .withColumnsRenamed(_AS_EDGE)
     )
-    regions = connected_components(edges, "coupled", max_edges=links.count())
+    regions = connected_components(edges.withColumn("graph", F.lit("all")), "graph", max_edges=links.count())
     return zones.join(regions.withColumnRenamed("node", ZONE), ZONE, "left").select(
         ZONE,
         F.coalesce("component", ZONE).alias("region_label"),

@@ -58,29 +58,29 @@ def hourly_extremes(hourly: DataFrame) -> DataFrame:
     )
 
 
-def day_type_stats(prices: DataFrame) -> DataFrame:
-    """Mean, exact median and sample deviation of each zone's weekday and weekend prices, to the cent."""
-    keys = [ZONE, "is_weekend"]
-    typed = prices.withColumn("is_weekend", is_weekend())
-    moments = typed.groupBy(*keys).agg(
+def day_type_moments(prices: DataFrame) -> DataFrame:
+    """Mean and sample deviation of each zone's weekday and weekend prices, to the cent."""
+    return prices.groupBy(ZONE, is_weekend().alias("is_weekend")).agg(
         mean_to_cents(F.col(PRICE)).alias("mean_price"),
         deviation_to_cents(sample_deviation(PRICE)).alias("std_price"),
     )
+
+
+def day_type_stats(prices: DataFrame) -> DataFrame:
+    """``day_type_moments`` with the exact median."""
+    keys = [ZONE, "is_weekend"]
+    middles = quantile_brackets(prices.withColumn("is_weekend", is_weekend()), keys, [50])
     median = midpoint_to_cents(F.col("lower"), F.col("upper")).alias("median_price")
-    joined = moments.join(quantile_brackets(typed, keys, [50]), keys, "left")
-    return joined.select(*keys, "mean_price", median, "std_price")
+    return day_type_moments(prices).join(middles, keys, "left").select(*keys, "mean_price", median, "std_price")
 
 
-def weekend_pct_diff(prices: DataFrame) -> DataFrame:
-    """Each zone's weekday and weekend mean to the cent, and the percentage between those rounded means."""
-    weekday, weekend = (F.col(name).try_cast("decimal(30,2)") for name in ("weekday_mean", "weekend_mean"))
-    by_day_type = prices.groupBy(ZONE, is_weekend().alias("is_weekend")).agg(
-        mean_to_cents(F.col(PRICE)).alias("mean_price")
-    )
-    means = by_day_type.groupBy(ZONE).agg(
+def weekend_pct_diff(day_types: DataFrame) -> DataFrame:
+    """From ``day_type_moments``: each zone's two rounded means, and the percentage between them."""
+    means = day_types.groupBy(ZONE).agg(
         F.max(F.when(~F.col("is_weekend"), F.col("mean_price"))).alias("weekday_mean"),
         F.max(F.when(F.col("is_weekend"), F.col("mean_price"))).alias("weekend_mean"),
     )
+    weekday, weekend = (F.col(name).try_cast("decimal(30,2)") for name in ("weekday_mean", "weekend_mean"))
     return means.withColumn("pct_diff", percentage(weekend - weekday, weekday))
 
 

@@ -14,7 +14,7 @@ from spotgrid.sinks.reports import report_rows, write_table
 from spotgrid.sources.service import QUERY_PARAMETERS, REPLAY_TOKEN, ReplayTransport, fetch_documents
 from spotgrid.sources.tables import read_table, read_zones
 from spotgrid.sources.xml_folder import land_documents
-from spotgrid.workspace import materialize, new_folder
+from spotgrid.workspace import new_folder, scratch_table
 
 
 def market_source(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -23,16 +23,17 @@ def market_source(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -
     window = DeliveryWindow.before(run_day, DAILY_LOOKBACK_DAYS)
     answers = fetch_documents(read_zones(spark, data_dir), window, transport, REPLAY_TOKEN)
     columns = ["doc_seq", ZONE, *QUERY_PARAMETERS, "http_status", "failed", "xml_text"]
-    fetched = materialize(answers.select(*columns).dropDuplicates(["doc_seq"]))
-    report_rows(fetched.where("failed").drop("xml_text"), new_folder(spark, "fetch"), "failed_requests")
+    folder = new_folder(spark, "fetch")
+    fetched = write_table(answers.select(*columns).dropDuplicates(["doc_seq"]), f"{folder}/responses")
+    report_rows(fetched.where("failed").drop("xml_text"), folder, "failed_requests")
     return fetched
 
 
 def xml_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block of every document, as text. Documents that are not well-formed are reported."""
-    parsed = materialize(documents.parse_documents(read_table(spark, data_dir, "xml_docs")))
-    broken = parsed.where(F.col("xml_error").isNotNull()).drop("blocks")
-    report_rows(broken, new_folder(spark, "documents"), "broken_documents")
+    folder = new_folder(spark, "documents")
+    parsed = write_table(documents.parse_documents(read_table(spark, data_dir, "xml_docs")), f"{folder}/parsed")
+    report_rows(parsed.where(F.col("xml_error").isNotNull()).drop("blocks"), folder, "broken_documents")
     return documents.xml_periods(parsed)
 
 
@@ -72,11 +73,12 @@ def xml_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table with each run's outcome and the rows that it parsed, removed and saved."""
-    checked = materialize(documents.check_documents(read_table(spark, data_dir, "xml_docs")))
-    return write_table(runs.run_log(checked), new_folder(spark, "run-log"))
+    with scratch_table(documents.check_documents(read_table(spark, data_dir, "xml_docs"))) as checked:
+        return write_table(runs.run_log(checked), new_folder(spark, "run-log"))
 
 
 def _checked_and_reported(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
-    checked = materialize(documents.check_documents(read_table(spark, data_dir, "xml_docs")))
-    report_rows(documents.unusable_documents(checked), new_folder(spark, "documents"), report)
+    folder = new_folder(spark, "documents")
+    checked = write_table(documents.check_documents(read_table(spark, data_dir, "xml_docs")), f"{folder}/checked")
+    report_rows(documents.unusable_documents(checked), folder, report)
     return checked

@@ -99,5 +99,7 @@ def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(forecast: forecasts.Forecast, measure: str) -> DataFrame:
-    log.info("Forecast %s: model %s, baseline %s", measure, forecast.model_error, forecast.baseline_error)
+    path = new_folder(forecast.errors.sparkSession, "forecast-errors")
+    model_error, baseline_error = write_table(forecast.errors, path).first()
+    log.info("Forecast %s: model %s, baseline %s, stored in %s", measure, model_error, baseline_error, path)
     return forecast.predictions

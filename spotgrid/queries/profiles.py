@@ -95,7 +95,7 @@ FROM day_types
 
 def weekend_pct_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what percentage each zone's weekend prices differ from its weekday prices."""
-    return profiles.weekend_pct_diff(read_history(spark, data_dir))
+    return profiles.weekend_pct_diff(profiles.day_type_moments(read_history(spark, data_dir)))
 
 
 WEEKEND_PCT_DIFF_SQL = f"""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid.operators import revisions
 from spotgrid.queries.common import LATEST_LISTINGS_SQL
+from spotgrid.sinks.reports import write_table
 from spotgrid.sources.tables import read_table, read_zones
-from spotgrid.workspace import materialize
+from spotgrid.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ changes AS (
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-listed row of each zone and interval. The number of rows removed is logged."""
     feed = read_table(spark, data_dir, "price_feed")
-    kept = materialize(revisions.dedup_keep_last(feed))
+    kept = write_table(revisions.dedup_keep_last(feed), new_folder(spark, "latest-prices"))
     if n_removed := feed.count() - kept.count():
         log.warning("Resolving revisions removed %d rows", n_removed)
     return kept

@@ -11,10 +11,11 @@ from datetime import UTC, datetime
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.delivery_window import DeliveryWindow
+from spotgrid.operators.documents import request_failed
 from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import ZONE
 
@@ -34,7 +35,6 @@ QUERY_PARAMETERS = {
 
 TIMEOUT_SECONDS = 30.0
 DAYS_PER_REQUEST = 31
-FIRST_ERROR_STATUS = 400
 
 # A replay checks no credentials, so any placeholder will do.
 REPLAY_TOKEN = "replay"
@@ -92,10 +92,6 @@ def plan_requests(zones: DataFrame, windows: list[DeliveryWindow]) -> DataFrame:
     )
 
 
-def request_failed() -> Column:
-    return F.col("http_status").isNull() | (F.col("http_status") >= FIRST_ERROR_STATUS)
-
-
 @dataclass(frozen=True)
 class ReplayTransport:
     """Answers a request with every ``recorded`` document of its zone whose window overlaps its own."""

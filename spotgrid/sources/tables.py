@@ -3,11 +3,10 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spotgrid import schemas
 from spotgrid.files import StoragePath
-from spotgrid.schemas import PRICE
+from spotgrid.operators.history import without_nan
 
 DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
 
@@ -51,10 +50,3 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     # By default Spark passes over files that are a week older than the newest it has seen.
     return without_nan(reader.option("maxFileAge", "36500d").parquet(location))
-
-
-def without_nan(rows: DataFrame) -> DataFrame:
-    """Make null the only mark of a missing price. Spark orders NaN above every number."""
-    if PRICE not in rows.columns:
-        return rows
-    return rows.withColumn(PRICE, F.nanvl(PRICE, F.lit(None).cast("double")))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.files import StoragePath
+from spotgrid.operators.documents import request_failed
 from spotgrid.schemas import ZONE
-from spotgrid.sources.service import request_failed
 
 _FILE_NAME = r"\A(-?\d+)_(.*)\.xml\z"
 _STATUS_OK = 200
@@ -44,7 +44,7 @@ def land_documents(docs: DataFrame, folder: str, subfolders: int = 16) -> int:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file_name, content in zip(batch["name"].to_pylist(), batch["body"]):
-                _write_whole(file_system, f"{root}/{file_name}", content.as_buffer())
+                _write_once(file_system, f"{root}/{file_name}", content.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     return files.mapInArrow(write_files, "n_files BIGINT").agg(F.sum("n_files")).first()[0] or 0
@@ -63,7 +63,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_whole(file_system: FileSystem, path: str, content: pa.Buffer) -> None:
+def _write_once(file_system: FileSystem, path: str, content: pa.Buffer) -> None:
+    if file_system.get_file_info(path).is_file:
+        return
     parent = path.rpartition("/")[0]
     hidden = f"{parent}/.{uuid.uuid4().hex}"
     file_system.create_dir(parent)

@@ -30,7 +30,7 @@ BAD_BLOCKS = [
         (text, _END, "PT15M", [("1", "1")])
         for text in ("2025-10-27T00:00:00Z", "2025-02-30T00:00Z", "2025-10-26T24:00Z", "2025-10-7T00:00Z", None)
     ),
-    (_START, "2025-10-27 01:00Z", "PT15M", []),
+    *((_START, text, "PT15M", []) for text in ("2025-10-27 01:00Z", f" {_END}", f"{_END}\n", " ")),
     *(
         (_START, _END, "PT15M", [("1", "1"), ("99", text)])
         for text in ("1,3", "", None, "NaN", "Infinity", "1e999", "1d", "0x1p3", ".", "1 2")
@@ -139,9 +139,9 @@ def _feed(rng: random.Random) -> list[tuple]:
 def _blocks() -> list[tuple]:
     rows = [(i // 4, i % 4 // 2, i % 2, "PT" if i % 3 else "ES", *block) for i, block in enumerate(VALID_BLOCKS)]
     rows += [(100 + i, 0, 0, "ES" if i % 2 else "BAD", *block) for i, block in enumerate(BAD_BLOCKS)]
-    padded_time = (200, 0, 0, "BAD", f"{_START}\n", _END, "PT15M", [None])
+    null_point = (200, 0, 0, "BAD", _START, _END, "PT15M", [None])
     long_block = (201, 0, 0, "LONG", _START, "2025-11-03T01:00Z", "PT1M", [("10", "1"), ("10100", "2")])
-    return [*rows, *rows[:3], padded_time, long_block]
+    return [*rows, *rows[:3], null_point, long_block]
 
 
 def _documents() -> list[tuple]:

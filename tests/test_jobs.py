@@ -139,6 +139,16 @@ def test_landed_files_give_back_labels_and_bodies(spark, awkward_dir, tmp_path):
     assert_rows(quarantine.select("doc_seq", "status", "xml_text"), expected)
 
 
+def test_a_file_that_is_not_utf8_is_quarantined(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "1_PT.xml").write_text(document_xml(hour_at(1)), encoding="utf-8")
+    (landing / "2_PT.xml").write_text(document_xml("<name>Leilão</name>"), encoding="latin-1")
+    assert load_xml_folder(spark, str(landing), str(tmp_path)).count() == 2
+    quarantine = spark.read.parquet(str(tmp_path / "quarantined_documents"))
+    assert_rows(quarantine.select("doc_seq", "status"), [(2, "not_xml")])
+
+
 def test_a_misnamed_file_is_an_error(spark, tmp_path):
     (tmp_path / "prices.xml").write_text(document_xml())
     with pytest.raises(Exception, match="prices.xml is not named"):
@@ -159,7 +169,7 @@ def test_the_analysis_writes_its_tables_and_never_overwrites(spark, small_dir, t
     run_analysis(*arguments)
     written = {path.name for path in tmp_path.iterdir()}
     assert written - set(SQL) == {"headlines", "zone_overview", "decoupling_by_date"}
-    assert len(written) >= 16
+    assert len(written) == 21
     for name in written & set(SQL):
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), SQL[name], small_dir)
     with pytest.raises(AnalysisException, match="already exists"):

@@ -89,7 +89,8 @@ def test_thresholds_are_strict_and_one_sided_intervals_count_in_totals(prices, p
 def test_rankings_put_the_earlier_of_equals_first(prices, pairs):
     spread = decoupling.zone_spread(prices, pairs)
     assert_rows(decoupling.top_decoupling_events(spread).select("rank", "price_diff"), [(1, 21), (2, 12)])
-    assert_rows(decoupling.top_decoupling_days(spread).select("rank", "date"), [(1, FRIDAY), (2, SATURDAY)])
+    days = decoupling.top_decoupling_days(decoupling.decoupling_by_date(spread))
+    assert_rows(days.select("rank", "date"), [(1, FRIDAY), (2, SATURDAY)])
     widest = daily.top_volatile_days(daily.daily_stats(prices.where("bidding_zone = 'PT'")))
     assert_rows(widest.select("rank", "date", "day_range"), [(1, FRIDAY, 30), (2, SATURDAY, 0), (3, SUNDAY, 0)])
 
@@ -102,7 +103,7 @@ def test_gaps_are_compared_as_doubles(spark, pairs):
 def test_day_types_and_extreme_hours(prices):
     portugal = prices.where("bidding_zone = 'PT'")
     assert_rows(profiles.day_type_stats(portugal), [("PT", False, 54.1, 50.5, 11.36), ("PT", True, 14.5, 14.5, 21.92)])
-    assert_rows(profiles.weekend_pct_diff(portugal), [("PT", 54.1, 14.5, -73.2)])
+    assert_rows(profiles.weekend_pct_diff(profiles.day_type_moments(portugal)), [("PT", 54.1, 14.5, -73.2)])
     assert_rows(profiles.hourly_extremes(profiles.hourly_stats(portugal)), [("PT", 10, 38.25, 11, 70)])
 
 
