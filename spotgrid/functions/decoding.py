@@ -7,7 +7,7 @@ struct inside a document's list of blocks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.functions.times import seconds_between
+from spotgrid.functions.times import minutes_between
 
 Block = DataFrame | Column
 
@@ -70,6 +70,5 @@ def block_fault(block: Block) -> Column:
 
 def slot_count(block: Block) -> Column:
     """The number of whole slots in a decoded block; null if its bounds are unreadable."""
-    seconds = seconds_between(block["block_start"], block["block_end"])
-    slots = F.call_function("div", seconds, block["minutes"].cast("long") * 60)
+    slots = F.call_function("div", minutes_between(block["block_start"], block["block_end"]), block["minutes"])
     return F.when(slots < 0, 0).otherwise(slots)

@@ -35,15 +35,14 @@ def add_minutes(time: Column, minutes: Column) -> Column:
     return time + F.expr("INTERVAL 1 MINUTE") * minutes
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return (end - start).cast("long")
+def minutes_between(start: Column, end: Column) -> Column:
+    """Whole minutes from ``start`` to ``end``."""
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MINUTE"))
 
 
 def to_micros(time: Column) -> Column:
     """Microseconds since 1970, on which intervals can be cut and measured as plain integers."""
-    seconds = (time - _epoch()).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", time - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def from_micros(micros: Column) -> Column:

@@ -28,14 +28,15 @@ class ShapeClusters:
 
 def daily_shapes(prices: DataFrame) -> DataFrame:
     """The ``shape`` of each complete day that is not flat: its hourly means without level and scale."""
-    profile = F.col("profile")
+    profile, centred = F.col("profile"), F.col("centred")
+    level, scale = _array_mean(profile), F.sqrt(_array_mean(F.zip_with(centred, centred, lambda a, b: a * b)))
+    # Level and scale are repeated outside the lambdas, where Spark would recompute them for every hour.
+    levels, scales = F.array_repeat(level, HOURS_PER_DAY), F.array_repeat(scale, HOURS_PER_DAY)
     return (
         complete_day_profiles(prices)
         .where(F.array_max(profile) - F.array_min(profile) > _FLAT_RANGE)
-        .withColumn("level", _array_mean(profile))
-        .withColumn("centred", F.transform(profile, lambda price: price - F.col("level")))
-        .withColumn("scale", F.sqrt(_array_mean(F.transform("centred", lambda value: value * value))))
-        .select(ZONE, "date", F.transform("centred", lambda value: value / F.col("scale")).alias("shape"))
+        .withColumn("centred", F.zip_with(profile, levels, lambda a, b: a - b))
+        .select(ZONE, "date", F.zip_with(centred, scales, lambda a, b: a / b).alias("shape"))
     )
 
 
@@ -52,12 +53,7 @@ def cluster_daily_shapes(prices: DataFrame, k: int = 6, max_misplaced: float = 0
     centres = kmeans_centres(shapes, "shape", k, maxIter=30, tol=0.01)
     while True:
         centres = _without_twins(centres)
-        members = (
-            shapes.withColumn("distances", _distances_to(centres))
-            .withColumn("cluster_id", (F.array_position("distances", F.array_min("distances")) - 1).cast("int"))
-            .drop("distances")
-        )
-        members = materialize(members)
+        members = materialize(_assign(shapes, centres))
         means = np.array([row.shape for row in sorted(_centres(members).collect())])
         if len(means) < len(centres):
             centres = means
@@ -77,6 +73,11 @@ def cluster_daily_shapes(prices: DataFrame, k: int = 6, max_misplaced: float = 0
             return _result(scored)
 
 
+def _assign(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    return shapes.withColumn("distances", _distances_to(centres)).select(*shapes.columns, nearest.alias("cluster_id"))
+
+
 def _result(scored: DataFrame) -> ShapeClusters:
     return ShapeClusters(scored.select(ZONE, "date", "cluster_id", "distance"), _centres(scored))
 

@@ -19,15 +19,21 @@ def with_local_time(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """
     has_clock = F.array_contains(_known_time_zones(zones.sparkSession), F.col("time_zone"))
     clocks = Lookup(zones.where(has_clock).select(ZONE, "time_zone"))
-    zoned = clocks.join(prices, [ZONE]).withColumn("utc_date", date_of())
+    # The IANA list bounds the number of clocks, and the calendar that of dates.
+    in_use = [row.time_zone for row in clocks.table.select("time_zone").distinct().collect()]
+    dated = prices.withColumn("utc_date", date_of())
 
     at_start, at_end = (_offset(F.date_add("utc_date", days).cast("timestamp_ntz")) for days in (0, 1))
-    clock_days = zoned.select("time_zone", "utc_date").distinct()
-    offsets = Lookup.computed(clock_days.withColumn("offset", F.when(at_start == at_end, at_start)))
+    offsets = Lookup.computed(
+        dated.select("utc_date")
+        .distinct()
+        .withColumn("time_zone", F.explode(F.lit(in_use).cast("array<string>")))
+        .withColumn("offset", F.when(at_start == at_end, at_start))
+    )
 
     start = F.col("period_start")
-    local_time = start + F.coalesce("offset", _offset(start))
-    return offsets.join(zoned, clock_days.columns).select(*prices.columns, local_time.alias("local_time"))
+    zoned = offsets.join(clocks.join(dated, [ZONE]), ["utc_date", "time_zone"])
+    return zoned.select(*prices.columns, (start + F.coalesce("offset", _offset(start))).alias("local_time"))
 
 
 def _offset(utc: Column) -> Column:

@@ -110,19 +110,18 @@ def complete_day_profiles(prices: DataFrame) -> DataFrame:
 
 def cheapest_daily_window(prices: DataFrame, hours: int = 3) -> DataFrame:
     """The cheapest ``hours`` consecutive priced hours of each zone and day. The earliest wins a tie."""
-
-    def window_from(start: Column) -> Column:
-        price = sum(F.get("profile", start + offset) for offset in range(hours)) / hours
-        return F.struct(start.alias("start_hour"), price.alias("window_price"))
-
-    cheapest = F.filter("windows", lambda window: window["window_price"] - F.col("lowest") <= TIE_TOLERANCE)
+    starts = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - hours))
+    windows = F.transform(starts, lambda start: sum(F.get("profile", start + i) for i in range(hours)) / hours)
     known = F.array_compact("profile")
     day_price = F.aggregate(known, F.lit(0.0), lambda total, price: total + price) / F.size(known)
     return (
         day_profiles(prices)
-        .withColumn("windows", F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - hours)), window_from))
-        .withColumn("lowest", F.array_min("windows.window_price"))
-        .select(ZONE, "date", F.inline(F.slice(cheapest, 1, 1)), day_price.alias("day_price"))
+        .withColumns({"windows": windows, "day_price": day_price})
+        .withColumn("lowest", F.array_min("windows"))
+        .select("*", F.posexplode("windows").alias("start_hour", "window_price"))
+        .where(F.col("window_price") - F.col("lowest") <= TIE_TOLERANCE)
+        .groupBy(ZONE, "date")
+        .agg(*(F.min_by(name, "start_hour").alias(name) for name in ("start_hour", "window_price", "day_price")))
     )
 
 

@@ -40,7 +40,8 @@ class Lookup:
 
         partitions = shuffle_partitions(rows.sparkSession)
         n_salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
-        # A hash of the row, unlike a random number, gives a retried task the same salts.
+        # A hash of the row, unlike a random number, gives a retried task the same salts. Exact copies
+        # share a salt; Spark's adaptive skew join splits those.
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

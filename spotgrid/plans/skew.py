@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.settings import ROWS_PER_GROUP
+from spotgrid.settings import ROWS_PER_GROUP, shuffle_partitions
 
-_BUCKETS = 16_384
+_MIN_BUCKETS = 16_384
 _HOT_FACTOR = 4
 
 
 def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
     """A condition on ``keys`` that is true for every hot key of ``rows``, or None if there is none.
 
-    Rows are counted per hash bucket of the key, so at most 16,384 counts leave a task or are
+    Rows are counted per hash bucket of the key, so a fixed number of counts leaves a task or is
     collected, however many keys there are. A bucket is hot when it exceeds both the per-group limit
-    and a few times the average bucket. Small keys that share it are treated as hot too, which is
-    harmless.
+    and a few times the average bucket, which is at most one shuffle partition. Small keys that share
+    it are treated as hot too, which is harmless.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    n_buckets = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
     sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_rows"))
     large = sizes.where(F.col("n_rows") > ROWS_PER_GROUP.get(rows.sparkSession)).collect()
-    threshold = _HOT_FACTOR * sum(row.n_rows for row in large) / _BUCKETS
+    threshold = _HOT_FACTOR * sum(row.n_rows for row in large) / n_buckets
     hot = [row.bucket for row in large if row.n_rows > threshold]
     return bucket.isin(hot) if hot else None

@@ -7,6 +7,7 @@ from datetime import date
 from urllib.parse import parse_qsl, urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from spotgrid import schemas
 from spotgrid.delivery_window import DeliveryWindow
@@ -48,6 +49,12 @@ def test_each_request_carries_token_zone_window_and_timeout(zones):
     assert len(fetched["run_id"].unique()) == 1
 
 
+def test_requests_run_in_as_many_tasks_as_there_are_connections(zones):
+    transport = HttpTransport(get=lambda *_: (200, "<a/>"), connections=3)
+    fetched = fetch_documents(zones, WEEK, transport, TOKEN, days_per_request=1)
+    assert len(set(rows_of(fetched.select(F.spark_partition_id())))) == 3
+
+
 def test_failures_become_rows_and_never_show_the_token(zones):
     def unreliable(url, _):
         if "EIC-ES" in url:
