@@ -10,7 +10,7 @@ from spotgrid.operators.history import priced
 from spotgrid.operators.pairs import undirected
 from spotgrid.operators.profiles import hourly_stats
 from spotgrid.operators.resampling import split_spans
-from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.lookup import FanOut, Lookup
 from spotgrid.schemas import PAIR_KEY, PRICE, PRICE_KEY, ZONE
 from spotgrid.workspace import materialize
 
@@ -54,7 +54,7 @@ def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> D
     They meet by clock hour, so the two zones need not have the same resolution.
     """
     instant = to_micros(F.col("period_start"))
-    wanted = Lookup.computed(_links(prices, pairs)).join(slots, [ZONE])
+    wanted = FanOut(materialize(_links(prices, pairs)), [ZONE]).join(slots)
     spans = priced(prices).select(
         F.col(ZONE).alias("neighbour"),
         to_micros(F.col("period_start")).alias("start"),
@@ -63,8 +63,8 @@ def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> D
         PRICE,
     )
     return (
-        Lookup.computed(wanted.withColumn("bin", floor_to(instant, HOUR_MICROS)))
-        .join(split_spans(spans, HOUR_MICROS), ["bin", "neighbour"])
+        FanOut(materialize(wanted.withColumn("bin", floor_to(instant, HOUR_MICROS))), ["bin", "neighbour"])
+        .join(split_spans(spans, HOUR_MICROS))
         .where(instant.between(F.col("start"), F.col("end") - 1))
         .groupBy(*_SLOT, "neighbour", "error")
         .agg(F.max_by(F.col(PRICE) + F.col("premium"), "since").alias("estimate"))

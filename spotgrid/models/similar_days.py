@@ -47,14 +47,14 @@ class _Cells:
         squared = np.where(self.kth_day < days[:, None], _squared_distances(curves, self.centres), np.inf)
         return pa.array(squared.argmin(axis=1), pa.int32())
 
-    def others_to_search(self, curves: np.ndarray, days: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    def others_to_search(self, curves: np.ndarray, days: np.ndarray, first: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """For each day, the list of further cells that have earlier members and come within its bound."""
         squared = _squared_distances(curves, self.centres)
         # A cell lies beyond the plane halfway between its centre and the day's own nearest centre.
         centre_gap = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
         to_border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * centre_gap, 1e-9)
         wanted = (to_border < bounds[:, None]) & (self.first_day < days[:, None])
-        wanted[np.arange(len(days)), self.first_to_search(curves, days)] = False
+        wanted[np.arange(len(days)), first] = False
         offsets = np.append(0, wanted.sum(axis=1).cumsum())
         return pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype(np.int32))
 
@@ -73,12 +73,12 @@ def similar_price_days(prices: DataFrame, k: int = 5, slack: float = 1.0) -> Dat
     members = materialize(candidates.withColumn("cell", _per_day(partial(_nearest_centre, centres), "int")))
     cells = _describe_cells(members, centres, k)
 
-    first = _per_day(cells.first_to_search, "int", "day")
-    near = materialize(_best(_search(days.withColumn("cell", first), members, k), k).drop("rank"))
+    days = materialize(days.withColumn("cell", _per_day(cells.first_to_search, "int", "day")))
+    near = materialize(_best(_search(days, members, k), k).drop("rank"))
 
     bounds = near.groupBy(*_DAY_KEY).agg(F.when(F.count("*") == k, F.max("distance") / slack).alias("bound"))
-    others = _per_day(cells.others_to_search, "array<int>", "day", F.coalesce("bound", F.lit(math.inf)))
-    probes = days.join(bounds, _DAY_KEY, "left").withColumn("cell", F.explode(others))
+    others = _per_day(cells.others_to_search, "array<int>", "day", "cell", F.coalesce("bound", F.lit(math.inf)))
+    probes = materialize(days.join(bounds, _DAY_KEY, "left").withColumn("cell", F.explode(others)).drop("bound"))
     return _best(near.unionByName(_search(probes, members, k)), k).select(
         ZONE,
         F.date_from_unix_date("day").alias("date"),
@@ -142,7 +142,6 @@ def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
             .groupBy("cell", "row", "column")
         )
 
-    probes = materialize(probes.select(*members.columns))
     grid = materialize(tiles_along(probes, "row").join(tiles_along(members, "column"), "cell"))
     tiles = tiled(probes, "row", "column").cogroup(tiled(members, "column", "row"))
     return tiles.applyInArrow(lambda days, offers: _nearest_earlier(days, offers, k), _MATCHES)
@@ -171,5 +170,8 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # Measuring from a nearby point keeps the subtraction below from cancelling small distances away.
+    origin = right[0] if len(right) else 0
+    left, right = left - origin, right - origin
     squared = (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
     return np.maximum(squared, 0)

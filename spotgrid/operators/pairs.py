@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.lookup import FanOut
 from spotgrid.schemas import PAIR_KEY, ZONE
 
+SIDES = ("a", "b")
+
+
+def with_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each row once for every pair that names its zone, with that pair and the zone's ``side`` in it."""
+    a, b = (pairs.select(*PAIR_KEY, F.lit(name).alias("side"), F.col(f"zone_{name}").alias(ZONE)) for name in SIDES)
+    return FanOut(a.unionByName(b), [ZONE]).join(rows)
+
 
 def align_pairs(rows: DataFrame, pairs: DataFrame, on: str, values: dict[str, str], how: str) -> DataFrame:
     """One row per pair and value of ``on`` that both zones (``inner``) or either zone (``full``) has.
 
     ``rows`` has one row per zone and ``on``. ``values`` maps its columns to the stems of their new
     names, which end in ``_a`` and ``_b``. The two sides meet on the pair and ``on``, which is unique on
-    both, so neither a large zone nor one with many neighbours unbalances the join.
+    both, so no zone unbalances that join.
     """
-    lookup = Lookup(pairs.select(*PAIR_KEY))
+    of_pairs = with_pairs(rows.select(ZONE, on, *values), pairs)
 
-    def side(suffix: str) -> DataFrame:
-        renamed = (F.col(name).alias(f"{stem}_{suffix}") for name, stem in values.items())
-        return lookup.join(rows.select(F.col(ZONE).alias(f"zone_{suffix}"), on, *renamed), [f"zone_{suffix}"])
+    def side(name: str) -> DataFrame:
+        renamed = (F.col(column).alias(f"{stem}_{name}") for column, stem in values.items())
+        return of_pairs.where(F.col("side") == name).select(*PAIR_KEY, on, *renamed)
 
     aligned = side("a").join(side("b"), [on, *PAIR_KEY], how)
-    return aligned.select(*PAIR_KEY, on, *(f"{stem}_{suffix}" for stem in values.values() for suffix in "ab"))
+    return aligned.select(*PAIR_KEY, on, *(f"{stem}_{name}" for stem in values.values() for name in SIDES))
 
 
 def undirected(pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from spotgrid.functions.times import (
 )
 from spotgrid.operators.decoupling import MAJOR_GAP
 from spotgrid.operators.history import priced
-from spotgrid.plans.lookup import Lookup
+from spotgrid.operators.pairs import SIDES, with_pairs
 from spotgrid.plans.ordering import KeyOrder
 from spotgrid.schemas import PAIR_KEY, PRICE, ZONE
 
@@ -58,14 +58,13 @@ def mixed_resolution_spread(prices: DataFrame, pairs: DataFrame, threshold: floa
     The spans of both zones are swept in time order. Those of one zone never overlap, so a span can
     only begin inside the other zone's latest span, and no range join is needed.
     """
-    sides = Lookup(pairs.select(*PAIR_KEY, F.posexplode(F.array(*PAIR_KEY)).alias("side", ZONE)))
-    spans = sides.join(split_spans(spans_in_force(prices), DAY_MICROS), [ZONE])
+    spans = with_pairs(split_spans(spans_in_force(prices), DAY_MICROS), pairs)
 
     so_far = Window.partitionBy("bin", *PAIR_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     end_a, end_b, price_a, price_b = (
         F.last(F.when(F.col("side") == side, F.col(name)), ignorenulls=True).over(so_far)
         for name in ("end", PRICE)
-        for side in (0, 1)
+        for side in SIDES
     )
     overlaps = spans.withColumns({"length": F.least(end_a, end_b) - F.col("start"), "gap": F.abs(price_a - price_b)})
 

@@ -1,11 +1,11 @@
-"""Join many rows to a table with few rows per key, without sending a hot key to one task."""
+"""Join many rows to a smaller table without sending a hot key of either side to one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spotgrid.plans.skew import hot_key_test
-from spotgrid.settings import BROADCAST_BYTES, shuffle_partitions
+from spotgrid.settings import BROADCAST_BYTES, MATCHES_PER_ROW, shuffle_partitions
 from spotgrid.workspace import materialize
 
 _FIELD_BYTES = 16
@@ -15,15 +15,17 @@ _MAX_SALTS = 4096
 
 
 class Lookup:
-    """A table of scalar columns, measured once and then joined in the way that its size allows.
+    """A table of scalar columns with few rows per key, joined in the way that its measured size allows.
 
     Zone lists and per-zone statistics grow with the data, so they are broadcast only while they are
     under ``BROADCAST_BYTES``. Beyond that both sides are shuffled, and hot keys are salted.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, n_bytes: int | None = None):
+        if n_bytes is None:
+            n_bytes = table.agg(_total_bytes(table)).first()[0]
         self.table = table
-        self._fits = _size_in_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
+        self._fits = n_bytes <= BROADCAST_BYTES.get(table.sparkSession)
 
     @classmethod
     def computed(cls, table: DataFrame) -> "Lookup":
@@ -47,7 +49,42 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+class FanOut:
+    """Like ``Lookup``, for a table in which a key may have very many rows, such as a zone's neighbours.
+
+    The few rows of such a hub would multiply inside the one task that reads them. Its table rows are
+    therefore dealt into shards of about ``MATCHES_PER_ROW``, and its other rows are copied once per
+    shard and spread over all tasks before they meet them.
+    """
+
+    def __init__(self, table: DataFrame, keys: list[str]):
+        n_shards = F.ceil(F.count("*") / MATCHES_PER_ROW.get(table.sparkSession)).alias("_n_shards")
+        per_key = table.groupBy(*keys).agg(n_shards, _total_bytes(table).alias("_bytes"))
+        n_hubs, n_bytes = per_key.agg(F.count_if(F.col("_n_shards") > 1), F.sum("_bytes")).first()
+
+        self._keys = keys
+        self._hubs = Lookup.computed(per_key.where(F.col("_n_shards") > 1).drop("_bytes")) if n_hubs else None
+        if self._hubs is None:
+            self._ordinary = Lookup(table, n_bytes)
+        else:
+            self._ordinary = Lookup(self._hubs.join(table, keys, "left_anti"))
+            self._shards = Lookup(self._of_hubs(table, F.pmod(F.hash(*table.columns), "_n_shards")))
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The inner join of ``rows`` and the table."""
+        if self._hubs is None:
+            return self._ordinary.join(rows, self._keys)
+        ordinary = self._ordinary.join(self._hubs.join(rows, self._keys, "left_anti"), self._keys)
+        copies = self._of_hubs(rows, F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1)))
+        spread = copies.repartition(shuffle_partitions(rows.sparkSession), *copies.columns)
+        return ordinary.unionByName(self._shards.join(spread, [*self._keys, "_shard"]).drop("_shard"))
+
+    def _of_hubs(self, rows: DataFrame, shard: Column) -> DataFrame:
+        return self._hubs.join(rows, self._keys).withColumn("_shard", shard).drop("_n_shards")
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """Aggregate: a generous estimate of the memory that the rows of ``table`` take."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -20,6 +20,9 @@ BROADCAST_BYTES = Limit("spark.spotgrid.broadcastBytes", 32 * 1024 * 1024)
 # The most rows of one key that a single task is given. Larger keys are split.
 ROWS_PER_GROUP = Limit("spark.spotgrid.rowsPerGroup", 250_000)
 
+# The most rows, such as a zone's neighbours, that one row is joined to in place. More are sharded.
+MATCHES_PER_ROW = Limit("spark.spotgrid.matchesPerRow", 64)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, which is how far a hot key is worth splitting."""

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from spotgrid.schemas import TABLES
 from spotgrid.session import local_session
-from spotgrid.settings import BROADCAST_BYTES, ROWS_PER_GROUP
+from spotgrid.settings import BROADCAST_BYTES, MATCHES_PER_ROW, ROWS_PER_GROUP
 from tests.awkward_tables import awkward_tables
 from tests.builders import session_settings, write_tables
 
@@ -46,6 +46,6 @@ def data_dir(request) -> str:
 @pytest.fixture
 def tiny_limits(spark) -> Iterator[None]:
     """Make small data take the plans meant for large data: no broadcasts, and most keys hot."""
-    settings = {BROADCAST_BYTES.key: "0", ROWS_PER_GROUP.key: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    limits = {BROADCAST_BYTES.key: "0", ROWS_PER_GROUP.key: "3", MATCHES_PER_ROW.key: "2"}
+    with session_settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

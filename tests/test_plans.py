@@ -15,7 +15,7 @@ from spotgrid.cli import available_queries
 from spotgrid.functions.rounding import divide_half_even
 from spotgrid.plans.components import connected_components
 from spotgrid.plans.episodes import find_episodes
-from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.lookup import FanOut, Lookup
 from spotgrid.plans.quantiles import quantile_brackets
 from spotgrid.schemas import PRICE, ZONE
 from spotgrid.sources.tables import read_history
@@ -105,6 +105,14 @@ def test_a_salted_join_is_balanced_and_changes_no_result(spark, tiny_limits, how
     assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
+def test_the_matches_of_a_hub_are_made_in_many_tasks(spark):
+    rows, table = spark.range(0, 40, 1, 1).selectExpr("id % 4 AS key", "id AS row"), skewed_rows(spark)
+    joined = FanOut(table, ["key"]).join(rows)
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 0.35 * sum(sizes)
+    assert_rows(joined, rows_of(rows.join(table, "key")))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*LessThan\(period_start", plan_of(QUERIES["lookback_window"](spark, small_dir)))
     assert "ReadSchema: struct<period_start:timestamp_ntz>" in plan_of(QUERIES["history_summary"](spark, small_dir))
