@@ -108,6 +108,11 @@ def forecast_decoupling(prices: DataFrame, pairs: DataFrame, cutoff: date, thres
 
 
 def _price_cells(timed: DataFrame, is_training: Column) -> DataFrame:
+    """Per zone, date and hour: the mean ``price``, and what was known before that date.
+
+    ``level_<n>`` and ``same_hour_<n>`` are means over the last n days, of whole days and of this hour.
+    ``closing`` is yesterday's last price and ``scale`` the usual deviation within a day.
+    """
     totals = [F.sum(PRICE).alias("total"), F.count(PRICE).alias("n"), F.avg(PRICE).alias("price")]
     days = timed.groupBy(ZONE, "date").agg(
         *totals,
@@ -142,6 +147,11 @@ def _price_cells(timed: DataFrame, is_training: Column) -> DataFrame:
 
 
 def _decoupling_cells(cases: DataFrame, is_training: Column) -> DataFrame:
+    """Per pair, date and hour: the decoupled ``share`` of its ``n`` intervals, and what was known before.
+
+    ``share_<n>`` and ``same_hour_<n>`` are shares over the last n days, of whole days and of this hour.
+    ``closing`` is the share in yesterday's last hour.
+    """
     pair_hour = [*PAIR_KEY, "hour"]
     hours = materialize(
         cases.groupBy(*pair_hour, "date").agg(F.count_if("is_decoupled").alias("total"), F.count("*").alias("n"))

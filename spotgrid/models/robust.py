@@ -9,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.statistics import FLOAT_NOISE
@@ -18,7 +18,6 @@ from spotgrid.operators.extremes import OUTLIER_DEVIATIONS
 from spotgrid.operators.history import priced
 from spotgrid.operators.profiles import day_profiles
 from spotgrid.plans.lookup import Lookup
-from spotgrid.plans.quantiles import price_band
 from spotgrid.schemas import PRICE, ZONE
 from spotgrid.workspace import materialize
 
@@ -28,6 +27,8 @@ _CLIPPING = (
 )
 # What a zone carries from one pass over the history to the next, and its values at the start.
 _PROGRESS = {"floor": -math.inf, "ceiling": math.inf, "n_rounds": 0, "n_prices": 0}
+# Prices outside this range share the two outermost bands, so a zone has at most 250,001 bands.
+_LOWEST_BAND, _HIGHEST_BAND = -500.0, 2000.0
 
 
 def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -46,7 +47,7 @@ def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATION
     remaining = prices.withColumns({name: F.lit(start) for name, start in _PROGRESS.items()})
     results = []
     while True:
-        bands = remaining.groupBy(ZONE, *_PROGRESS, price_band(F.col(PRICE)).alias("band")).agg(
+        bands = remaining.groupBy(ZONE, *_PROGRESS, _band()).agg(
             F.count("*").alias("n"),
             F.avg(PRICE).alias("mean"),
             F.var_pop(PRICE).alias("variance"),
@@ -70,6 +71,10 @@ def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATION
     )
 
 
+def _band() -> Column:
+    return F.rint(F.least(F.greatest(PRICE, F.lit(_LOWEST_BAND)), F.lit(_HIGHEST_BAND)) * 100).cast("int").alias("band")
+
+
 def _clip_bands(bands: pa.Table, deviations: float, floor: float, ceiling: float, n_rounds: int, n_prices: int) -> dict:
     """Clip until nothing more goes (``settled``) or a cut falls inside a band."""
     kept = np.array([bands[name].to_numpy() for name in ("n", "mean", "variance", "low", "high")])

@@ -72,9 +72,9 @@ class FanOut:
 
     def join(self, rows: DataFrame) -> DataFrame:
         """The inner join of ``rows`` and the table."""
+        ordinary = self._ordinary.join(rows, self._keys)
         if self._hubs is None:
-            return self._ordinary.join(rows, self._keys)
-        ordinary = self._ordinary.join(self._hubs.join(rows, self._keys, "left_anti"), self._keys)
+            return ordinary
         copies = self._of_hubs(rows, F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1)))
         spread = copies.repartition(shuffle_partitions(rows.sparkSession), *copies.columns)
         return ordinary.unionByName(self._shards.join(spread, [*self._keys, "_shard"]).drop("_shard"))

@@ -11,13 +11,13 @@ from spotgrid.plans.skew import hot_key_test
 from spotgrid.settings import shuffle_partitions
 from spotgrid.workspace import materialize
 
-CHUNK = "_chunk"
+CHUNK, COPIES = "_chunk", "_copies"
 _CHUNKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """The rows of each key, ordered by a column that is unique within the key.
+    """The rows of each key, ordered by a column in which only exact copies tie.
 
     ``chunk`` cuts that order into consecutive ranges, such as the days of a time series. Windows then
     run inside each chunk, and what a chunk needs to know about the others comes from a second window
@@ -44,6 +44,10 @@ class KeyOrder:
         """Add the total ``value`` of all rows before, 0 for the first."""
         return self._add(rows, name, value, F.sum(value), _sum_before, lambda own, other: own + other)
 
+    def total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the total ``value`` of all the key's rows."""
+        return self._add(rows, name, value, F.sum(value), _total, lambda _, of_all_chunks: of_all_chunks)
+
     def _add(
         self,
         rows: DataFrame,
@@ -75,17 +79,17 @@ def in_key_order(
 ) -> DataFrame:
     """Apply ``compute`` to the rows of each key, ordered by the numeric column ``order``.
 
-    Ordinary keys take plain windows and so a single shuffle. Hot keys lose their exact copies and are
-    cut at quantiles of ``order`` into even chunks. ``compute`` must pass on the ``CHUNK`` column for as
-    long as it uses the order.
+    Ordinary keys take plain windows and so a single shuffle. In hot keys, exact copies become one row
+    with their number in ``COPIES``, and the rows are cut at quantiles of ``order`` into even chunks.
+    ``compute`` must pass on the ``CHUNK`` column for as long as it uses the order.
     """
     is_hot = hot_key_test(rows, keys)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    result = compute(ordinary.withColumn(CHUNK, F.lit(0.0)), KeyOrder(keys, order))
+    result = compute(ordinary.withColumns({CHUNK: F.lit(0.0), COPIES: F.lit(1)}), KeyOrder(keys, order))
     if is_hot is None:
         return result
 
-    hot = materialize(rows.where(is_hot).distinct())
+    hot = materialize(rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
     n_chunks = _CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     cuts = QuantileDiscretizer(
         numBuckets=n_chunks, relativeError=0.25 / n_chunks, inputCol=order, outputCol=CHUNK
@@ -117,3 +121,7 @@ def _max_before(value: Column, window: WindowSpec) -> Column:
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _total(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

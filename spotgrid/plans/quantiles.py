@@ -1,26 +1,14 @@
 """Exact price quantiles of groups of any size.
 
 Spark's ``median`` and ``percentile`` gather all distinct values of a group in one task's memory. Here
-prices are counted in bands one cent wide, which is a plain aggregate with a bounded number of rows per
-group, and the counts locate each wanted rank. Only a band that holds a wanted rank among several
-different prices is read again.
+prices are ranked by a sort, which can spill, and a hot group is counted by price and ranked in chunks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.plans.lookup import Lookup
-from spotgrid.plans.ordering import KeyOrder, in_key_order
+from spotgrid.plans.ordering import COPIES, KeyOrder, in_key_order
 from spotgrid.schemas import PRICE
-from spotgrid.workspace import materialize
-
-# Prices outside this range share the two outermost bands, so a group has at most 250,001 bands.
-_LOWEST_BAND, _HIGHEST_BAND = -500.0, 2000.0
-
-
-def price_band(price: Column) -> Column:
-    """The band of a non-null price. A greater price never has a smaller band."""
-    return F.rint(F.least(F.greatest(price, F.lit(_LOWEST_BAND)), F.lit(_HIGHEST_BAND)) * 100).cast("int")
 
 
 def quantile_brackets(prices: DataFrame, keys: list[str], percents: list[int]) -> DataFrame:
@@ -29,56 +17,17 @@ def quantile_brackets(prices: DataFrame, keys: list[str], percents: list[int]) -
     Among a group's ``n`` prices in ascending order, the quantile is at position
     ``(n - 1) * percent / 100``: a ``fraction`` of the way from ``lower`` to ``upper``.
     """
-    banded = prices.where(F.col(PRICE).isNotNull()).select(*keys, PRICE, price_band(F.col(PRICE)).alias("band"))
-    located = materialize(_locate_ranks(banded, keys, percents))
-
-    is_single_price = F.col("low") == F.col("high")
-    picked = located.where(is_single_price).withColumn(PRICE, F.col("low"))
-    unresolved = located.where(~is_single_price)
-    if not unresolved.isEmpty():
-        picked = picked.unionByName(_pick_inside_bands(banded, keys, unresolved))
-
-    return picked.groupBy(*keys, "percent", "fraction").agg(
-        F.min(PRICE).alias("lower"), F.max(PRICE).alias("upper")
-    )
+    # Positions are in hundredths, so that they stay integers.
+    position = (F.col("n") - 1) * F.col("percent")
+    first_rank, last_rank = F.col("below") * 100, (F.col("below") + F.col(COPIES) - 1) * 100
 
+    def bracketing(rows: DataFrame, order: KeyOrder) -> DataFrame:
+        ranked = order.total(order.sum_before(rows, "below", F.col(COPIES)), "n", F.col(COPIES))
+        wanted = ranked.withColumn("percent", F.explode(F.lit(percents)))
+        return wanted.where((position > first_rank - 100) & (position < last_rank + 100))
 
-def _locate_ranks(banded: DataFrame, keys: list[str], percents: list[int]) -> DataFrame:
-    """One row per wanted rank: its band, the band's price range and the rank's ``offset`` in the band."""
-    group = Window.partitionBy(*keys).orderBy("band")
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("n"), F.min(PRICE).alias("low"), F.max(PRICE).alias("high"))
-        .withColumns(
-            {
-                "below": F.sum("n").over(group.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n"),
-                "total": F.sum("n").over(
-                    group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ),
-            }
-        )
-    )
-    hundredths = (F.col("total") - 1) * F.col("percent")
-    # Adding 0 or 99 hundredths before dividing gives the rank at or below, or at or above, the position.
-    offset = F.call_function("div", hundredths + F.col("nudge"), F.lit(100)) - F.col("below")
     return (
-        bands.withColumn("percent", F.explode(F.lit(percents)))
-        .withColumn("nudge", F.explode(F.lit([0, 99])))
-        .withColumns({"offset": offset, "fraction": (hundredths % 100) / 100})
-        .where((F.col("offset") >= 0) & (F.col("offset") < F.col("n")))
-        .select(*keys, "percent", "fraction", "band", "low", "high", "offset")
+        in_key_order(prices.where(F.col(PRICE).isNotNull()).select(*keys, PRICE), keys, PRICE, bracketing)
+        .groupBy(*keys, "percent", (position % 100 / 100).alias("fraction"))
+        .agg(F.min(PRICE).alias("lower"), F.max(PRICE).alias("upper"))
     )
-
-
-def _pick_inside_bands(banded: DataFrame, keys: list[str], ranks: DataFrame) -> DataFrame:
-    """Add to each of ``ranks`` the price at its offset in its band."""
-    band_key = [*keys, "band"]
-    wanted = Lookup(ranks)
-    counts = wanted.join(banded, band_key, "left_semi").groupBy(*band_key, PRICE).agg(F.count("*").alias("n"))
-
-    def count_lower_prices(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        return order.sum_before(rows, "below", F.col("n"))
-
-    counted = in_key_order(materialize(counts), band_key, PRICE, count_lower_prices)
-    holds_rank = F.col("offset").between(F.col("below"), F.col("below") + F.col("n") - 1)
-    return wanted.join(counted, band_key).where(holds_rank).select(*ranks.columns, PRICE)

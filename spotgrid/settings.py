@@ -21,7 +21,7 @@ BROADCAST_BYTES = Limit("spark.spotgrid.broadcastBytes", 32 * 1024 * 1024)
 ROWS_PER_GROUP = Limit("spark.spotgrid.rowsPerGroup", 250_000)
 
 # The most rows, such as a zone's neighbours, that one row is joined to in place. More are sharded.
-MATCHES_PER_ROW = Limit("spark.spotgrid.matchesPerRow", 64)
+MATCHES_PER_ROW = Limit("spark.spotgrid.matchesPerRow", 512)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

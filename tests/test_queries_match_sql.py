@@ -23,8 +23,10 @@ SIZE_DEPENDENT = [
     "mixed_resolution_spread",
     "outlier_decoupling_link",
     "price_areas",
+    "price_duration_curve",
     "price_revision_history",
     "revision_lateness",
+    "sigma_clipped_stats",
     "zone_spread",
     "zone_zscore",
 ]
