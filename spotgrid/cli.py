@@ -89,7 +89,10 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
         pairs = read_parquet(spark, args.pairs, schemas.ZONE_PAIRS)
     else:
         pairs = spark.createDataFrame([tuple(IBERIAN_ZONES)], schemas.ZONE_PAIRS)
-    analyse(_history(spark, args).read(), pairs, args.output).orderBy(schemas.ZONE).show()
+    prices = _history(spark, args).read()
+    if prices.isEmpty():
+        raise SystemExit("The history is empty or does not exist.")
+    analyse(prices, pairs, args.output).orderBy(schemas.ZONE).show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -26,11 +26,7 @@ def catch_up(docs: DataFrame, history: SequencedHistory, ledger_path: str, throu
     that run, to work off a large backlog in stages. The ledger is written last: after a stop, runs may
     be applied a second time, which changes nothing, but none is skipped.
     """
-    spark = docs.sparkSession
-    pending = docs if through_run is None else docs.where(F.col("run_id") <= through_run)
-    if StoragePath(spark, ledger_path).exists():
-        pending = Lookup(read_ledger(spark, ledger_path).select("run_id")).join(pending, ["run_id"], "left_anti")
-
+    pending = _unlisted(docs if through_run is None else docs.where(F.col("run_id") <= through_run), ledger_path)
     with scratch_table(check_documents(pending)) as checked:
         slots = document_slots(accepted_documents(checked), "run_id")
         dates = history.apply(collapse_upserts(slots, "run_id", within=BLOCK_KEY))
@@ -44,3 +40,13 @@ def catch_up(docs: DataFrame, history: SequencedHistory, ledger_path: str, throu
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Each run that was dealt with, and whether it was ``applied`` or ``rejected``."""
     return spark.read.schema(LEDGER).parquet(ledger_path)
+
+
+def _unlisted(docs: DataFrame, ledger_path: str) -> DataFrame:
+    """The documents of runs that are not in the ledger. The scan skips the bodies of older runs."""
+    spark = docs.sparkSession
+    if not StoragePath(spark, ledger_path).exists():
+        return docs
+    unlisted = Lookup(read_ledger(spark, ledger_path).select("run_id")).join(docs, ["run_id"], "left_anti")
+    first_run = unlisted.agg(F.min("run_id")).first()[0]
+    return unlisted.where(F.col("run_id") >= first_run)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.times import date_of
 from spotgrid.operators.daily import daily_stats
 from spotgrid.operators.history import on_dates
-from spotgrid.operators.upserts import upsert_merge
+from spotgrid.operators.upserts import merge_by_key
 from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import ZONE
 from spotgrid.sinks.dated_table import DatedTable
@@ -35,7 +35,7 @@ class DailyStatsTable(DatedTable):
         touched = Lookup.computed(batch.select(ZONE, date_of().alias("date")).distinct())
         dates = self.dates_of(touched.table)
         nearby = on_dates(history, dates).withColumn("date", date_of())
-        merged = upsert_merge(touched.join(nearby, _DAY_KEY, "left_semi"), batch)
+        merged = merge_by_key(touched.join(nearby, _DAY_KEY, "left_semi"), batch)
 
         kept = touched.join(self.read(dates), _DAY_KEY, "left_anti")
         fresh = daily_stats(merged).withColumn("refreshed", F.lit(True))

@@ -41,6 +41,11 @@ def lookback_window(prices: DataFrame, window: DeliveryWindow) -> DataFrame:
     return prices.where((F.col("period_start") >= window.start_time) & (F.col("period_start") < window.end_time))
 
 
+def dates_in(rows: DataFrame, time: str = "period_start") -> list[date]:
+    """The distinct dates of the column ``time``, in order. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(date_of(time)).distinct().collect())
+
+
 def on_dates(prices: DataFrame, dates: list[date]) -> DataFrame:
     """The rows that start on one of ``dates``. The range that they span reaches the scan."""
     if not dates:

@@ -126,7 +126,8 @@ FROM ranked WHERE rank <= 10
 
 def top_decoupling_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days on which each pair decoupled most often."""
-    return decoupling.top_decoupling_days(decoupling.decoupling_by_date(zone_spread(spark, data_dir)))
+    major = decoupled_intervals(spark, data_dir).where("is_major")
+    return decoupling.top_decoupling_days(decoupling.decoupling_by_date(major))
 
 
 TOP_DECOUPLING_DAYS_SQL = f"""

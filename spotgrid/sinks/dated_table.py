@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from spotgrid.files import StoragePath
 from spotgrid.functions.times import date_of
+from spotgrid.operators.history import dates_in
 from spotgrid.schemas import PAIR_KEY, ZONE
 from spotgrid.settings import shuffle_partitions
 from spotgrid.workspace import scratch_table
@@ -47,8 +48,8 @@ class DatedTable:
         return settled.unionByName(staged if dates is None else staged.where(self._date().isin(dates)))
 
     def dates_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that ``rows`` fall into. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self._date()).distinct().collect())
+        """The partitions that ``rows`` fall into."""
+        return dates_in(rows, self._time)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first contents. The table must not exist yet."""

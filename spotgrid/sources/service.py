@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.delivery_window import DeliveryWindow
@@ -99,12 +99,16 @@ class ReplayTransport:
     recorded: DataFrame
 
     def send(self, requests: DataFrame, token: str, timeout_seconds: float) -> DataFrame:
-        start, end = (
-            F.to_timestamp_ntz(bound, F.lit("yyyyMMddHHmm")) for bound in ("window_start", "window_end")
-        )
-        answers = Lookup(requests).join(self.recorded, [ZONE])
-        overlaps = (F.col("request_start") < end) & (F.col("request_end") > start)
-        return answers.where(overlaps).select(*requests.columns, *_RESPONSE_COLUMNS)
+        earliest, latest = requests.agg(F.min("window_start"), F.max("window_end")).first()
+        # With constant bounds the scan skips the bodies that were recorded for other times.
+        nearby = self.recorded.where(_recorded_within(F.lit(earliest), F.lit(latest)))
+        answers = Lookup(requests).join(nearby, [ZONE]).where(_recorded_within("window_start", "window_end"))
+        return answers.select(*requests.columns, *_RESPONSE_COLUMNS)
+
+
+def _recorded_within(start: Column | str, end: Column | str) -> Column:
+    start_time, end_time = (F.to_timestamp_ntz(text, F.lit("yyyyMMddHHmm")) for text in (start, end))
+    return (F.col("request_start") < end_time) & (F.col("request_end") > start_time)
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str | None]:

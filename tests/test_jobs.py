@@ -1,4 +1,4 @@
-"""The batch jobs and their command line."""
+"""The batch jobs and their command line. All documents here, the broken ones too, are made up."""
 
 import logging
 from datetime import date
@@ -193,6 +193,12 @@ def test_the_command_line_loads_and_signals_rejected_runs(spark, history, tmp_pa
     assert_rows(history.read(), hour_rows("PT", 2))
 
 
+def test_the_command_line_does_not_analyse_a_mistyped_history(spark, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        cli.main(["analyse", str(tmp_path / "nowhere"), str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_command_line_runs_a_query_by_name(spark, small_dir, tmp_path):
     assert cli.main(["query", "history_summary", small_dir, "--output", str(tmp_path / "out")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out")))[0][0] == read_history(spark, small_dir).count()

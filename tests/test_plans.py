@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from fractions import Fraction
 
 import numpy as np
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 
 from spotgrid import workspace
 from spotgrid.cli import available_queries
+from spotgrid.delivery_window import DeliveryWindow
 from spotgrid.functions.rounding import divide_half_even
 from spotgrid.plans.components import connected_components
 from spotgrid.plans.episodes import find_episodes
 from spotgrid.plans.lookup import FanOut, Lookup
 from spotgrid.plans.quantiles import quantile_brackets
 from spotgrid.schemas import PRICE, ZONE
-from spotgrid.sources.tables import read_history
+from spotgrid.sources.service import REPLAY_TOKEN, ReplayTransport, fetch_documents
+from spotgrid.sources.tables import read_history, read_table, read_zones
 from tests.builders import at, frame, series, session_settings, write_tables
 from tests.comparison import assert_rows, rows_of
 
@@ -129,6 +132,13 @@ def test_core_plans_stay_in_the_jvm_and_shuffle_little(spark, small_dir, name, n
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
+def test_a_replay_reads_only_the_documents_of_its_window(spark, small_dir):
+    transport = ReplayTransport(read_table(spark, small_dir, "xml_docs"))
+    window = DeliveryWindow.before(date(2025, 11, 3), 7)
+    fetched = fetch_documents(read_zones(spark, small_dir), window, transport, REPLAY_TOKEN)
+    assert re.search(r"PushedFilters: .*GreaterThan\(request_end", plan_of(fetched))
+
+
 def test_nan_is_read_as_a_missing_price(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"price_history": series("PT", "2025-01-01", [float("nan"), 1.0])})
     assert_rows(read_history(spark, data_dir).select(PRICE), [(None,), (1.0,)])
