@@ -1,7 +1,7 @@
 """Statistics that price spikes do not distort.
 
-Both methods iterate. Spark first reduces each zone to a summary whose size does not depend on the
-number of its rows, and the iterations then run on that summary instead of rereading the history.
+Both methods iterate. Spark first reduces each zone to a summary of bounded size, one row per cent or
+per calendar day, and the iterations then run on that summary instead of rereading the history.
 """
 
 import math

@@ -13,6 +13,8 @@ from spotgrid.workspace import materialize
 
 CHUNK, COPIES = "_chunk", "_copies"
 _CHUNKS_PER_PARTITION = 4
+# Bounds the quantile summary that the cuts between chunks are taken from.
+_MAX_CHUNKS = 8192
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def in_key_order(
         return result
 
     hot = materialize(rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
-    n_chunks = _CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CHUNKS)
     cuts = QuantileDiscretizer(
         numBuckets=n_chunks, relativeError=0.25 / n_chunks, inputCol=order, outputCol=CHUNK
     ).fit(hot)
