@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from spotgrid.plans.lookup import Lookup
 from spotgrid.settings import ROWS_PER_GROUP
-from spotgrid.workspace import materialize
+from spotgrid.workspace import materialize, scratch_folder, store, store_measured
 
 
 def connected_components(edges: DataFrame, graph: str, max_edges: int) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, graph: str, max_edges: int) -> DataFr
     are contracted together by joins.
     """
     if max_edges > ROWS_PER_GROUP.get(edges.sparkSession):
-        return _contract_to_stars(edges, graph)
+        return components_by_joins(edges, graph)
 
     def solve(key: tuple[pa.Scalar], graph_edges: pa.Table) -> pa.Table:
         labels = _label_nodes(graph_edges["low"], graph_edges["high"])
@@ -43,42 +43,37 @@ def _label_nodes(low: pa.ChunkedArray, high: pa.ChunkedArray) -> pa.Table:
     return pa.table({"node": nodes, "component": nodes.take(root), "size": np.bincount(root)[root]})
 
 
-def _contract_to_stars(edges: DataFrame, graph: str) -> DataFrame:
-    """Alternate large-star and small-star steps until each component is a star around its least node.
-
-    The number of steps grows with the logarithm of the component size and the number of edges never
-    grows (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-    """
-    edges = materialize(edges.select(graph, "low", "high").distinct())
-    while not _only_stars(edges, graph):
-        edges = materialize(_small_star(materialize(_large_star(edges, graph)), graph))
-
-    leaves = edges.select(graph, F.col("high").alias("node"), F.col("low").alias("component"))
-    stars = Lookup.computed(leaves.groupBy(graph, "component").agg((F.count("*") + 1).alias("size")))
+def components_by_joins(edges: DataFrame, *graph: str) -> DataFrame:
+    """Like ``connected_components``, for graphs of any size. Without ``graph``, all edges form one graph."""
+    leaves = component_leaves(edges, *graph)
+    stars = Lookup.computed(leaves.groupBy(*graph, "component").agg((F.count("*") + 1).alias("size")))
     centres = stars.table.withColumn("node", F.col("component"))
-    return stars.join(leaves, [graph, "component"]).unionByName(centres)
-
-
-def _least_neighbours(edges: DataFrame, graph: str, node: str) -> Lookup:
-    """For each node that has smaller neighbours, under the column name ``node``, the ``least`` of them."""
-    return Lookup.computed(edges.groupBy(graph, F.col("high").alias(node)).agg(F.min(edges.low).alias("least")))
+    return stars.join(leaves, [*graph, "component"]).unionByName(centres)
 
 
-def _large_star(edges: DataFrame, graph: str) -> DataFrame:
-    """Hand each node's greater neighbours over to its least neighbour."""
-    joined = _least_neighbours(edges, graph, "low").join(edges, [graph, "low"], "left")
-    return joined.select(graph, F.coalesce("least", "low").alias("low"), "high")
+def component_leaves(edges: DataFrame, *graph: str) -> DataFrame:
+    """Each ``node`` that is not the smallest of its component, with that smallest node as ``component``.
 
-
-def _small_star(edges: DataFrame, graph: str) -> DataFrame:
-    """Tie each node, and its other smaller neighbours, to its least neighbour."""
-    joined = _least_neighbours(edges, graph, "high").join(edges, [graph, "high"])
-    other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(graph, F.col("least").alias("low"), other.alias("high")).distinct()
-
-
-def _only_stars(edges: DataFrame, graph: str) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
-    ends = edges.select(graph, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy(graph, "node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    In each step a node takes its least neighbour as its parent, the edge to a parent jumps to the
+    grandparent, and any other edge moves to the parents of its ends. Edges never multiply, and the
+    number of steps is polylogarithmic (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+    Connected Components", 2019).
+    """
+    keys = [*graph, "node"]
+    with scratch_folder(edges.sparkSession) as folder:
+        edges, moved = store(edges.select(*graph, "low", "high"), folder), True
+        while moved:
+            least = edges.groupBy(*graph, F.col("high").alias("node")).agg(F.min("low").alias("component"))
+            parents = Lookup.stored(least, folder)
+            ends = parents.join(edges.select(*graph, "low", F.col("high").alias("node")), keys, "left")
+            ends = ends.withColumnsRenamed({"node": "high", "component": "parent"}).withColumn("node", F.col("low"))
+            one = F.coalesce("component", "low")
+            other = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+            steps = parents.join(ends, keys, "left").where(one != other).select(
+                *graph,
+                F.least(one, other).alias("low"),
+                F.greatest(one, other).alias("high"),
+                ((one != F.col("low")) | (other != F.col("high"))).alias("moved"),
+            )
+            edges, moved = store_measured(steps, folder, F.bool_or("moved"))
+        return materialize(parents.table)

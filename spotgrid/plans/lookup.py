@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from spotgrid.plans.skew import hot_key_test
 from spotgrid.settings import BROADCAST_BYTES, MATCHES_PER_ROW, shuffle_partitions
-from spotgrid.workspace import materialize
+from spotgrid.workspace import materialize, store_measured
 
 _FIELD_BYTES = 16
 # Salts are hashed to partitions, so it takes several for each partition to load them evenly.
@@ -15,7 +15,7 @@ _MAX_SALTS = 4096
 
 
 class Lookup:
-    """A table of scalar columns with few rows per key, joined in the way that its measured size allows.
+    """A table with few rows per key, joined in the way that its measured size allows.
 
     Zone lists and per-zone statistics grow with the data, so they are broadcast only while they are
     under ``BROADCAST_BYTES``. Beyond that both sides are shuffled, and hot keys are salted.
@@ -25,6 +25,7 @@ class Lookup:
         if n_bytes is None:
             n_bytes = table.agg(_total_bytes(table)).first()[0]
         self.table = table
+        self.is_empty = not n_bytes
         self._fits = n_bytes <= BROADCAST_BYTES.get(table.sparkSession)
 
     @classmethod
@@ -32,6 +33,11 @@ class Lookup:
         """For a table that is costly to derive: measuring and joining share one computation."""
         return cls(materialize(table))
 
+    @classmethod
+    def stored(cls, table: DataFrame, folder: str) -> "Lookup":
+        """Write ``table`` below ``folder`` and measure it in the same pass."""
+        return cls(*store_measured(table, folder, _total_bytes(table)))
+
     def join(self, rows: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)``, for inner, left, semi and anti joins."""
         if self._fits:
@@ -42,9 +48,10 @@ class Lookup:
 
         partitions = shuffle_partitions(rows.sparkSession)
         n_salts = F.when(is_hot, min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)).otherwise(1)
-        # A hash of the row, unlike a random number, gives a retried task the same salts. Exact copies
-        # share a salt; Spark's adaptive skew join splits those.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+        # A hash of the row, unlike a random number, gives a retried task the same salts. The partition
+        # is part of it, so that exact copies stay as spread out as they arrive.
+        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *scalars), n_salts))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -85,6 +92,14 @@ class FanOut:
 
 def _total_bytes(table: DataFrame) -> Column:
     """Aggregate: a generous estimate of the memory that the rows of ``table`` take."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(table.columns)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return F.coalesce(F.sum(sum(_bytes(table[field.name], field.dataType) for field in table.schema)), F.lit(0))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes(item, kind.elementType))
+    else:
+        content = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("long") + _FIELD_BYTES

@@ -7,8 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spotgrid.files import StoragePath
 
@@ -51,8 +52,21 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` computed once, as a Parquet table that is removed on exit."""
     with scratch_folder(rows.sparkSession) as folder:
-        rows.write.parquet(folder)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        yield store(rows, folder)
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` computed once, as a new Parquet table below ``folder``."""
+    location = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def store_measured(rows: DataFrame, folder: str, measure: Column) -> tuple[DataFrame, Any]:
+    """Like ``store``, with the value of the aggregate ``measure``, which is taken while writing."""
+    observation = Observation()
+    table = store(rows.observe(observation, measure.alias("value")), folder)
+    return table, observation.get["value"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
