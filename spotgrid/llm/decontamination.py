@@ -54,7 +54,7 @@ def contamination(
         "doc_id",
         "n_words",
         _covered_words(F.col("matches")).alias("n_hit"),
-        "item_ids",
+        F.array_compact("item_ids").alias("item_ids"),
         (F.size("matches") > 0).alias("contaminated"),
         "matches",
     )
