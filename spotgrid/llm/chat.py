@@ -59,13 +59,16 @@ def format_conversations(
     before = F.lag("last").over(Window.partitionBy("place.conv_id").orderBy("place.segment"))
     context = lasts.select("place", before.alias("before")).where("before IS NOT NULL").select("place", "before.*")
 
-    ordered = turns.select(*context.columns, F.lit(True).alias("is_own")).union(context.withColumn("is_own", F.lit(False)))
+    ordered = turns.withColumn("is_own", F.lit(True)).drop("conv_id")
+    ordered = ordered.unionByName(context.withColumn("is_own", F.lit(False)))
     ordered = ordered.select("place.*", "is_own", "turn", "role", "text").repartition("conv_id", "segment")
     render = partial(_render_segments, template, frozenset(loss_roles), turns_per_part)
     return map_records(ordered.sortWithinPartitions(*ordered.columns), render, _PARTS)
 
 
-def _render_segments(template: Template, loss_roles: frozenset, turns_per_part: int, rows: Iterator[dict]) -> Iterator[dict]:
+def _render_segments(
+    template: Template, loss_roles: frozenset, turns_per_part: int, rows: Iterator[dict]
+) -> Iterator[dict]:
     for (conv_id, segment), of_segment in groupby(rows, itemgetter("conv_id", "segment")):
         context, part = [], 0
         for is_own, some in groupby(of_segment, itemgetter("is_own")):
@@ -78,7 +81,7 @@ def _render_segments(template: Template, loss_roles: frozenset, turns_per_part:
 
 
 def render_incrementally(template: Template, context: list[Turn], turns: list[Turn], loss_roles: frozenset) -> dict:
-    """The ``text`` that ``turns`` add behind ``context``, their spans, and whether the template ``rewrites_history``."""
+    """The ``text`` that ``turns`` add behind ``context``, their spans, and whether it ``rewrites_history``."""
     history, own = [*context, *turns], range(len(context), len(context) + len(turns))
     opening = rendered = template(context) if context else ""
     ends, text_spans, rewrites = [len(rendered)], [], False
@@ -91,7 +94,8 @@ def render_incrementally(template: Template, context: list[Turn], turns: list[Tu
     origin = _common_prefix(opening, rendered)
     spans = [(start - origin, end - origin) for start, end in pairwise(ends)]
     if rewrites:
-        spans, text_spans = [(None, None)] * len(turns), [_locate_text(template, history, index, rendered) for index in own]
+        spans = [(None, None)] * len(turns)
+        text_spans = [_locate_text(template, history, index, rendered) for index in own]
     located = [
         (turn.role, *span, max(text_start - origin, 0), max(text_end - origin, 0), turn.role in loss_roles)
         for turn, span, (text_start, text_end) in zip(turns, spans, text_spans)

@@ -31,7 +31,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     was_cut = F.col("n_removed") > 0
     row = F.col("row").withField("text", F.col("text"))
     if size_type := dict(docs.dtypes).get("n_chars"):
-        row = row.withField("n_chars", F.when(was_cut, F.length("text").cast(size_type)).otherwise(F.col("row.n_chars")))
+        n_chars = F.when(was_cut, F.length("text").cast(size_type)).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
     # Exploding an array of one row or none filters without computing the new text a second time.
     kept = F.explode(F.when(~was_cut | F.col("text").rlike(SPACED_WORD), F.array(row)))
     return _trimmed(docs, window).select(kept.alias("row")).select("row.*")

@@ -76,7 +76,7 @@ def _classes(docs: DataFrame, scheme: MinHashScheme, block_nodes: int, folder: s
     sketches = docs.select("doc_id", *identity(), sketch(whole_text()).alias("sketch"))
     sketches = store(sketches.select("doc_id", *IDENTITY, "sketch.*"), folder)
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
-    distinct = distinct.agg(F.min("id_key").alias("id_key"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    distinct = distinct.agg(*(F.min(name).alias(name) for name in ("id_key", "doc_id")), F.count("*").alias("copies"))
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
 
     link = partial(_verified_links, docs, scheme, folder)
@@ -145,7 +145,8 @@ def _tiles_within_blocks(members: DataFrame, large: Lookup) -> DataFrame:
     blocks = F.when(F.col("node") == F.col("anchor"), F.sequence(F.lit(0), n_blocks - 1))
     dealt = large.join(members, ["anchor"], "left")
     dealt = dealt.withColumn("block", F.explode(blocks.otherwise(F.array(_block_among(n_blocks)))))
-    return dealt.withColumns({"tile": F.xxhash64("anchor", "block"), "side": F.lit(_BOTH_SIDES), "label": F.col("node")})
+    tile = F.xxhash64("anchor", "block")
+    return dealt.withColumns({"tile": tile, "side": F.lit(_BOTH_SIDES), "label": F.col("node")})
 
 
 def _tiles_across_components(members: DataFrame, block_nodes: int, folder: str) -> DataFrame:

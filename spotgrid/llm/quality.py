@@ -153,7 +153,8 @@ def _count_repeat_words(words: Column) -> Column:
     """Sort the windows by a 64-bit hash, so that repeats are neighbours, and measure the union of those."""
 
     def window_at(_: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(*(words[start + step] for step in range(_REPEAT_WINDOW))).alias("key"), start.alias("start"))
+        key = F.xxhash64(*(words[start + step] for step in range(_REPEAT_WINDOW)))
+        return F.struct(key.alias("key"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
@@ -162,8 +163,8 @@ def _count_repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        news = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(news, F.lit(0), lambda total, new: total + new)
+        gaps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_REPEAT_WINDOW)))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
     return bind(bind(F.sort_array(F.transform(firsts, window_at)), repeated_starts), covered)

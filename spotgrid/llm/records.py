@@ -78,7 +78,8 @@ def write_token_records(
     index = ordered.mapInArrow(partial(_write_shard, (root / "data").uri(), id_bytes), _INDEX)
     index.write.parquet(f"{folder}/index")
 
-    shards = _read_index(spark, folder).groupBy("shard").agg(F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_ids"))
+    sizes = F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_ids")
+    shards = _read_index(spark, folder).groupBy("shard").agg(*sizes)
     first_token = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     shards.withColumns({"first_token": first_token, "id_bytes": F.lit(id_bytes)}).write.parquet(f"{folder}/shards")
 

@@ -18,10 +18,18 @@ _SECRET_NAMES = """access_key access_token api_key apikey auth_token client_secr
 _PLAIN_NAMES = """build checksum color commit email etag host id name order path phone port region
     request_id revision timeout url user version""".split()
 # Ways to write a setting, and to mention a secret or a harmless value.
-_SETTINGS = ['{name} = "{}"', "{name} = '{}'", "{name}={}", "{name}: {}", '"{name}": "{}",', "export {name}={}", "--{name} {}"]
+_SETTINGS = [
+    '{name} = "{}"',
+    "{name} = '{}'",
+    "{name}={}",
+    "{name}: {}",
+    '"{name}": "{}",',
+    "export {name}={}",
+    "--{name} {}",
+]
 _SECRET_PHRASES = ["Authorization: Bearer {}", "the {name} is {}", "postgres://admin:{}@db.example.com/app"]
 _PLAIN_PHRASES = ["{}", "({})", '"{}"', "see {}."]
-_PLACEHOLDERS = ["", "none", "null", "true", "required", "********", "${SECRET}", "<your key>", "os.environ", "get_token()"]
+_PLACEHOLDERS = ["", "none", "null", "true", "required", "********", "${SECRET}", "<your key>", "os.environ", "ask()"]
 
 
 class Example(NamedTuple):
@@ -32,7 +40,8 @@ class Example(NamedTuple):
 
     def __add__(self, other: "Example") -> "Example":
         shift = len(self.text)
-        return Example(self.text + other.text, self.spans + [(start + shift, end + shift) for start, end in other.spans])
+        moved = [(start + shift, end + shift) for start, end in other.spans]
+        return Example(self.text + other.text, self.spans + moved)
 
 
 def training_examples(passages: list[Example], n_generated: int, seed: int = 0) -> list[Example]:
@@ -52,7 +61,8 @@ def training_examples(passages: list[Example], n_generated: int, seed: int = 0)
             lines = (_statement(draw, some_words()) + Example("\n", []) for _ in range(draw.randint(2, 4)))
             generated.append(sum(lines, Example("", [])))
         else:
-            before, after = some_words() + draw.choice("   \n"), draw.choice([" ", " ", ". ", ", ", "\n"]) + some_words()
+            before = some_words() + draw.choice([" ", " ", " ", "\n"])
+            after = draw.choice([" ", " ", ". ", ", ", "\n"]) + some_words()
             generated.append(Example(before, []) + _statement(draw, some_words()) + Example(after, []))
     return passages + generated
 

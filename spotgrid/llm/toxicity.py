@@ -60,7 +60,7 @@ class ToxicityModel:
             lambda segment: segment.withField("p_value", F.exp(-self._surprise(F.col("found"), segment))),
         )
         score = self._probability(F.col("found"))
-        return found.select("doc_id", score.alias("score"), (score >= threshold).alias("toxic"), passages.alias("passages"))
+        return found.withColumns({"score": score, "toxic": score >= threshold, "passages": passages}).drop("found")
 
     def remove_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, unchanged, whose score is under ``threshold``."""
@@ -133,7 +133,8 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
     def with_stems(words: Column) -> Column:
         long = F.filter(words, lambda word: F.length(word) > STEM_LENGTH)
-        return F.array_union(words, F.transform(long, lambda word: F.concat(word.substr(1, STEM_LENGTH), F.lit(STEM_MARK))))
+        stems = F.transform(long, lambda word: F.concat(word.substr(1, STEM_LENGTH), F.lit(STEM_MARK)))
+        return F.array_union(words, stems)
 
     def by_fold(in_class: Column) -> Column:
         return F.array(*(F.count_if(in_class & (F.col("fold") == fold)) for fold in range(_FOLDS)))
@@ -144,7 +145,7 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
 def _lexicon(counts: DataFrame, folds: list[int], max_terms: int) -> Lexicon:
     """The terms whose log-odds in ``folds`` are credibly positive, and one pooled score for all others."""
-    counts = counts.select("term", *(sum(F.col(name)[fold] for fold in folds).alias(name) for name in ("toxic", "clean")))
+    counts = counts.withColumns({name: sum(F.col(name)[fold] for fold in folds) for name in ("toxic", "clean")})
     n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not (n_toxic and n_clean):
         return Lexicon(pa.array([], pa.string()), np.empty(0), -1.0)
@@ -155,7 +156,8 @@ def _lexicon(counts: DataFrame, folds: list[int], max_terms: int) -> Lexicon:
     scored = counts.withColumn("score", score).where(F.col("score") >= _MIN_SCORE)
     terms = scored.orderBy(F.desc("score"), "term").limit(max_terms).toArrow()
     other_toxic, other_clean = (
-        1 - pc.sum(terms[name], min_count=0).as_py() / (total + 1) for name, total in [("toxic", n_toxic), ("clean", n_clean)]
+        1 - pc.sum(terms[name], min_count=0).as_py() / (total + 1)
+        for name, total in [("toxic", n_toxic), ("clean", n_clean)]
     )
     return Lexicon(terms["term"].combine_chunks(), terms["score"].to_numpy(), math.log(other_toxic / other_clean))
 
@@ -163,7 +165,7 @@ def _lexicon(counts: DataFrame, folds: list[int], max_terms: int) -> Lexicon:
 def _calibrated(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
     """Fit the extreme-value law to the clean examples' segments, and then the probability to all examples."""
     total_score = F.aggregate("found.segments.score", F.lit(0.0), lambda a, b: a + b)
-    clean = scans.where(~F.col("toxic")).agg(F.sum("found.n_words"), F.sum(F.size("found.segments")), F.sum(total_score))
+    clean = scans.where("NOT toxic").agg(F.sum("found.n_words"), F.sum(F.size("found.segments")), F.sum(total_score))
     n_words, n_segments, score_sum = ((value or 0) + 1 for value in clean.first())
     model = ToxicityModel(lexicon, n_segments / n_words, n_segments / score_sum)
 
