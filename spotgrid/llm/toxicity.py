@@ -129,17 +129,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, folder: str) ->
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each word and each stem, the number of toxic and of clean examples that hold it, by fold."""
+    """For each word, the toxic and the clean examples that hold it, by fold. A stem adds up its words."""
 
     def with_stems(words: Column) -> Column:
         long = F.filter(words, lambda word: F.length(word) > STEM_LENGTH)
         stems = F.transform(long, lambda word: F.concat(word.substr(1, STEM_LENGTH), F.lit(STEM_MARK)))
-        return F.array_union(words, stems)
+        return F.concat(words, stems)
 
     def by_fold(in_class: Column) -> Column:
         return F.array(*(F.count_if(in_class & (F.col("fold") == fold)) for fold in range(_FOLDS)))
 
-    terms = examples.select("toxic", "fold", F.explode(bind(_words(), with_stems)).alias("term"))
+    terms = examples.select("toxic", "fold", F.explode(bind(F.array_distinct(_words()), with_stems)).alias("term"))
     return terms.groupBy("term").agg(by_fold(F.col("toxic")).alias("toxic"), by_fold(~F.col("toxic")).alias("clean"))
 
 
