@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm.batches import map_records
 from spotgrid.llm.corpus import LAST_ID
+from spotgrid.settings import shuffle_partitions
 
 TURNS_PER_PART = 128
 _PARTS = """conv_id long, segment long, part long, text string, rewrites_history boolean,
@@ -61,7 +62,9 @@ def format_conversations(
 
     ordered = turns.withColumn("is_own", F.lit(True)).drop("conv_id")
     ordered = ordered.unionByName(context.withColumn("is_own", F.lit(False)))
-    ordered = ordered.select("place.*", "is_own", "turn", "role", "text").repartition("conv_id", "segment")
+    ordered = ordered.select("place.*", "is_own", "turn", "role", "text")
+    # Rendering costs far more than its bytes suggest, so Spark must not merge these partitions.
+    ordered = ordered.repartition(shuffle_partitions(rows.sparkSession), "conv_id", "segment")
     render = partial(_render_segments, template, frozenset(loss_roles), turns_per_part)
     return map_records(ordered.sortWithinPartitions(*ordered.columns), render, _PARTS)
 
