@@ -1,4 +1,4 @@
-"""Turn texts into token ids, encoding each distinct word of a task only once."""
+"""Turn texts into token ids, encoding each distinct word only once per Python worker."""
 
 import os
 from collections.abc import Callable
@@ -6,18 +6,20 @@ from functools import cached_property
 from itertools import chain, product
 from pathlib import Path
 from struct import pack
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from spotgrid.llm.batches import list_array, text_function
 from spotgrid.llm.texts import Texts, bounds_of, byte_classes
 
-CACHE_BYTES = 96 * 1024 * 1024
+CACHE_BYTES = 160 * 1024 * 1024
 _ENTRY_BYTES = 150
+_PIECES_PER_CALL = 500
 _LETTER, _MARK, _VISIBLE, _SPACE = 1, 2, 3, 4
 _BYTE_CLASSES = byte_classes("[A-Za-z]", r'[.,;:!?"()#$%&*]', "[!-~]", " ")
 _PROBES = ["Word", "naïve", "it's", "2025", "語", ", ", ".", '!"', " ", "  ", "\n", "\u00a0", "\u0301"]
@@ -32,13 +34,15 @@ class PieceCache:
     """Cuts texts into pieces that no token spans, and remembers the ids of each piece.
 
     A cut falls before a space that touches visible ASCII, and between a letter and a punctuation mark.
-    The cache starts afresh when it outgrows ``max_bytes``.
+    A cache that outgrows ``max_bytes`` keeps its older half, which holds the common words. Made in a
+    Spark session, it lives in a broadcast variable, of which each Python worker keeps its own copy from
+    task to task. Nothing but time is lost with a worker.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], max_bytes: int = CACHE_BYTES):
         self._encode_pieces, self._max_bytes = encode_pieces, max_bytes
-        self._ids: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        empty, spark = SimpleNamespace(ids={}, n_bytes=0), SparkSession.getActiveSession()
+        self._memory = spark.sparkContext.broadcast(empty) if spark else SimpleNamespace(value=empty)
 
     def encode(self, batch: pa.Array) -> pa.ListArray:
         texts = Texts.of(batch)
@@ -49,13 +53,17 @@ class PieceCache:
         return list_array(ids.offsets[np.searchsorted(edges, texts.offsets)] // 4, np.frombuffer(ids.raw, "<i4"))
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._n_bytes > self._max_bytes:
-            self._ids, self._n_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._ids]
-        packed = [pack(f"<{len(ids)}i", *ids) for ids in self._encode_pieces([piece.decode() for piece in new])]
-        self._ids.update(zip(new, packed))
-        self._n_bytes += _ENTRY_BYTES * len(new) + sum(map(len, chain(new, packed)))
-        return list(map(self._ids.get, pieces))
+        memory = self._memory.value
+        known = memory.ids
+        if memory.n_bytes > self._max_bytes:
+            while memory.n_bytes > self._max_bytes // 2:
+                memory.n_bytes -= _ENTRY_BYTES + sum(map(len, known.popitem()))
+        new = [piece for piece in pieces if piece not in known]
+        for some in (new[start : start + _PIECES_PER_CALL] for start in range(0, len(new), _PIECES_PER_CALL)):
+            packed = [pack(f"<{len(ids)}i", *ids) for ids in self._encode_pieces([piece.decode() for piece in some])]
+            known.update(zip(some, packed))
+            memory.n_bytes += _ENTRY_BYTES * len(some) + sum(map(len, chain(some, packed)))
+        return list(map(known.get, pieces))
 
 
 def _piece_edges(texts: Texts) -> np.ndarray:
@@ -80,10 +88,11 @@ class LibraryTokenizer:
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = ["".join(parts) for parts in product(_PROBES, _PROBES + added, _PROBES)]
-        self._by_piece = PieceCache(self._encode_each).encode(pa.array(probes)).to_pylist() == self._encode_each(probes)
+        self._cache = PieceCache(self._encode_each)
+        self._by_piece = self._cache.encode(pa.array(probes)).to_pylist() == self._encode_each(probes)
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_cache")}
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_piece:
@@ -104,9 +113,5 @@ class LibraryTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_each)
-
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

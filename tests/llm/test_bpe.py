@@ -67,7 +67,7 @@ def test_any_text_gets_the_library_s_ids_and_comes_back(codec, library, texts):
     assert codec.decode_batch(ids) == texts
 
 
-def test_a_cache_that_is_full_starts_afresh(codec, library):
+def test_a_cache_that_overflows_changes_no_ids(codec, library):
     cache = PieceCache(codec.encode_pieces, max_bytes=1)
     for text in ("one two", "two three two"):
         assert cache.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
