@@ -31,6 +31,9 @@ _N_BYTES = 256
 _MAX_KNOWN_PAIRS = 500_000
 # Bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPACE = chr(_N_BYTES + ord(" "))
+# Most pieces are one such word, which needs no splitting.
+_ASCII_WORD = re.compile(" ?[A-Za-z]+")
 _UNSUPPORTED_MODEL_OPTIONS = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]
 _UNSUPPORTED_TOKEN_OPTIONS = ["single_word", "lstrip", "rstrip"]
 
@@ -91,15 +94,17 @@ class BpeCodec:
         return F.arrow_udf(decode_lists, "string")(ids)
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        split_words, encode_word = ByteLevel(add_prefix_space=False).pre_tokenize_str, self._encoder.encode
         encoded = []
         for piece in pieces:
             ids = []
             for part in self._added_pattern.split(piece):
                 if part in self._added:
                     ids.append(self._added[part])
+                elif _ASCII_WORD.fullmatch(part):
+                    ids += [self._ids[token] for token in encode_word(part.replace(" ", _SPACE))]
                 else:
-                    ids += [self._ids[token] for word, _ in split_words(part) for token in self._encoder.encode(word)]
+                    ids += [self._ids[token] for word, _ in split_words(part) for token in encode_word(word)]
             encoded.append(ids)
         return encoded
 
