@@ -32,8 +32,7 @@ from spotgrid.llm.corpus import LAST_ID, whole_text
 from spotgrid.llm.texts import Texts, bounds_of
 from spotgrid.llm.tokenization import LibraryTokenizer
 from spotgrid.plans.lookup import Lookup
-
-SHARD_TEXT_BYTES = 64 * 1024 * 1024
+from spotgrid.settings import shuffle_partitions
 
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _FRAME_BYTES = _LENGTH_BYTES + 2 * _CHECKSUM_BYTES
@@ -43,13 +42,14 @@ _INDEX = "doc_id long, shard long, file string, offset long, n_tokens long, toke
 
 
 def write_token_records(
-    docs: DataFrame, folder: str, tokenizer: LibraryTokenizer, end_id: int, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame, folder: str, tokenizer: LibraryTokenizer, end_id: int, n_shards: int | None = None
 ) -> None:
     """Write one record for each row of ``docs`` into the new ``folder``: the text's ids, then ``end_id``.
 
     Records ascend by ``doc_id`` within and across shards. Null ids come last, rows with one id are
     ordered by their bytes, and repeated rows are all written. A null text counts as empty. Ids take
-    two bytes if the vocabulary allows, else four. The folder must be one that PyArrow can reach.
+    two bytes if the vocabulary allows, else four. There are up to ``n_shards`` files, by default one
+    per shuffle partition. The folder must be one that PyArrow can reach.
     """
     spark = docs.sparkSession
     root = StoragePath(spark, folder)
@@ -67,7 +67,7 @@ def write_token_records(
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(LAST_ID)).cast("double"))
-    splits = [-math.inf, *_shard_cuts(docs, shard_text_bytes), math.inf]
+    splits = [-math.inf, *_shard_cuts(docs, n_shards or shuffle_partitions(spark)), math.inf]
     records = Bucketizer(splits=splits, inputCol="place", outputCol="shard").transform(docs)
     records = records.select(
         "doc_id", F.col("shard").cast("int"), text_function(serialize, "binary")(whole_text()).alias("payload")
@@ -94,12 +94,12 @@ def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | Non
     shards = Lookup(spark.read.parquet(f"{folder}/shards").select("shard", "first_token", "id_bytes"))
     index = shards.join(_read_index(spark, folder), ["shard"])
     index = index.withColumn("start", F.col("first_token") + F.col("tokens_before"))
+    n_tasks = (shards.table.agg(F.max("shard")).first()[0] or 0) + 1
     if shuffle_seed is None:
-        index = index.repartitionById(max(1, shards.table.count()), F.col("shard").cast("int"))
-        index = index.sortWithinPartitions("start")
+        index = index.repartitionById(n_tasks, F.col("shard").cast("int")).sortWithinPartitions("start")
     else:
         order = [F.xxhash64(F.lit(shuffle_seed), "start"), F.col("start")]
-        index = index.repartitionByRange(max(1, shards.table.count()), *order).sortWithinPartitions(*order)
+        index = index.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     fetch = partial(_fetch, StoragePath(spark, f"{folder}/data").uri())
     entries = index.select("doc_id", "start", "file", "offset", "n_tokens", "id_bytes")
     return entries.mapInArrow(fetch, "doc_id long, start long, n_tokens long, ids array<int>, ids_crc32 long")
@@ -123,12 +123,10 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF
 
 
-def _shard_cuts(docs: DataFrame, shard_text_bytes: int) -> list[float]:
+def _shard_cuts(docs: DataFrame, n_shards: int) -> list[float]:
     """Quantiles of the id. Taking them here spares a range shuffle's second pass through the tokenizer."""
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(math.ceil(n_bytes / shard_text_bytes), docs.sparkSession.sparkContext.defaultParallelism, 2)
     cuts = docs.approxQuantile("place", [shard / n_shards for shard in range(1, n_shards)], 0.1 / n_shards)
-    return sorted(set(cuts)) or [0.0]
+    return sorted(set(cuts)) or [2.0 * LAST_ID]
 
 
 def _read_index(spark: SparkSession, folder: str) -> DataFrame:
