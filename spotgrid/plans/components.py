@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.work_tables import work_tables
 from spotgrid.settings import ROWS_PER_GROUP
-from spotgrid.workspace import materialize, scratch_folder, store, store_measured
+from spotgrid.workspace import materialize
 
 
 def connected_components(edges: DataFrame, graph: str, max_edges: int) -> DataFrame:
@@ -60,11 +61,11 @@ def component_leaves(edges: DataFrame, *graph: str) -> DataFrame:
     Connected Components", 2019).
     """
     keys = [*graph, "node"]
-    with scratch_folder(edges.sparkSession) as folder:
-        edges, moved = store(edges.select(*graph, "low", "high"), folder), True
+    with work_tables(edges.select(*graph, "low", "high")) as tables:
+        edges, moved = tables.first, True
         while moved:
             least = edges.groupBy(*graph, F.col("high").alias("node")).agg(F.min("low").alias("component"))
-            parents = Lookup.stored(least, folder)
+            parents = tables.lookup(least)
             ends = parents.join(edges.select(*graph, "low", F.col("high").alias("node")), keys, "left")
             ends = ends.withColumnsRenamed({"node": "high", "component": "parent"}).withColumn("node", F.col("low"))
             one = F.coalesce("component", "low")
@@ -75,5 +76,5 @@ def component_leaves(edges: DataFrame, *graph: str) -> DataFrame:
                 F.greatest(one, other).alias("high"),
                 ((one != F.col("low")) | (other != F.col("high"))).alias("moved"),
             )
-            edges, moved = store_measured(steps, folder, F.bool_or("moved"))
+            edges, moved = tables.store_measured(steps, F.bool_or("moved"))
         return materialize(parents.table)
