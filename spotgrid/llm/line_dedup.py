@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm.corpus import IDENTITY, SPACED_WORD, bind, identity
 from spotgrid.plans.lookup import Lookup
-from spotgrid.workspace import new_folder, scratch_folder, store
+from spotgrid.plans.work_tables import work_tables
+from spotgrid.workspace import new_folder
 
 WINDOW_LINES = 3
 
@@ -40,18 +41,16 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
 
 def _trimmed(docs: DataFrame, window: int) -> DataFrame:
     """Each input ``row`` with its remaining text. Only line numbers travel to the documents."""
-    spark = docs.sparkSession
-    with scratch_folder(spark) as folder:
-        windows = store(_windows(docs, window), folder)
-        place = F.struct(*IDENTITY, "first")
+    with work_tables(_windows(docs, window)) as tables:
+        windows, place = tables.first, F.struct(*IDENTITY, "first")
         counted = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-        repeated = Lookup.stored(counted.where(F.col("n") > 1).drop("n"), folder)
+        repeated = tables.lookup(counted.where(F.col("n") > 1).drop("n"))
         later = repeated.join(windows, ["window"]).where(place > F.col("earliest"))
         # Windows have one length, so their first and their last lines sort alike.
         covered = later.groupBy(*IDENTITY).agg(
             F.sort_array(F.collect_set("first")).alias("firsts"), F.sort_array(F.collect_set("last")).alias("lasts")
         )
-        cuts = Lookup.stored(covered, new_folder(spark, "repeated-lines"))
+        cuts = Lookup.stored(tables.compact(covered), new_folder(docs.sparkSession, "repeated-lines"))
 
     rows = cuts.join(docs.select(F.struct("*").alias("row"), *identity()), IDENTITY, "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))

@@ -26,8 +26,9 @@ from spotgrid.llm.minhash import HASH_BYTES, MinHashScheme
 from spotgrid.llm.texts import ranges
 from spotgrid.plans.components import component_leaves
 from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.work_tables import WorkTables, work_tables
 from spotgrid.settings import shuffle_partitions
-from spotgrid.workspace import new_folder, scratch_folder, store, store_measured
+from spotgrid.workspace import new_folder, store
 
 BLOCK_NODES = 256
 # A node weighs as one more for each so many shingles, which bounds the text in a block.
@@ -49,8 +50,8 @@ def near_duplicate_classes(
     same result. A null id is never the smallest, unless its component has no other. ``block_nodes``
     sizes the work of a task and does not change the result.
     """
-    with scratch_folder(docs.sparkSession) as folder:
-        classes = _classes(docs, scheme, block_nodes, folder).drop(*IDENTITY)
+    with work_tables(_sketches(docs, scheme)) as tables:
+        classes = _classes(docs, scheme, block_nodes, tables).drop(*IDENTITY)
         return store(classes, new_folder(docs.sparkSession, "near-duplicates"))
 
 
@@ -59,9 +60,10 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``near_duplicate_classes`` keeps; of repeats in id and text, one."""
     result_folder = new_folder(docs.sparkSession, "near-duplicates")
-    with scratch_folder(docs.sparkSession) as folder:
-        verdicts = _classes(docs, scheme, block_nodes, folder).groupBy(*IDENTITY, "kept").count()
-        surplus = Lookup.stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), result_folder)
+    with work_tables(_sketches(docs, scheme)) as tables:
+        verdicts = _classes(docs, scheme, block_nodes, tables).groupBy(*IDENTITY, "kept").count()
+        verdicts = verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count")
+        surplus = Lookup.stored(tables.compact(verdicts), result_folder)
 
     rows = docs.select(F.struct("*").alias("row"), *identity())
     kept = surplus.join(rows, IDENTITY, "left_anti").select("row.*")
@@ -71,21 +73,25 @@ def remove_near_duplicates(
     return kept.union(repeated.join(rows, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("row.*"))
 
 
-def _classes(docs: DataFrame, scheme: MinHashScheme, block_nodes: int, folder: str) -> DataFrame:
+def _sketches(docs: DataFrame, scheme: MinHashScheme) -> DataFrame:
     sketch = text_function(scheme.sketch, "struct<n_shingles: long, signature: binary>", _SKETCH_SLICE_BYTES)
     sketches = docs.select("doc_id", *identity(), sketch(whole_text()).alias("sketch"))
-    sketches = store(sketches.select("doc_id", *IDENTITY, "sketch.*"), folder)
+    return sketches.select("doc_id", *IDENTITY, "sketch.*")
+
+
+def _classes(docs: DataFrame, scheme: MinHashScheme, block_nodes: int, tables: WorkTables) -> DataFrame:
+    sketches = tables.first
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
     distinct = distinct.agg(*(F.min(name).alias(name) for name in ("id_key", "doc_id")), F.count("*").alias("copies"))
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
+    nodes = tables.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    link = partial(_verified_links, docs, scheme, folder)
-    leaves = _connect(_neighbourhoods(nodes, scheme, folder), link, block_nodes, folder)
+    link = partial(_verified_links, docs, scheme, tables)
+    leaves = _connect(_neighbourhoods(nodes, scheme, tables), link, block_nodes, tables)
 
     labelled = _labelled(nodes.select("node", "digest", "doc_id", "copies"), leaves)
     groups = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size"))
-    groups = Lookup.stored(groups.where(F.col("size") > 1).drop("size"), folder)
-    by_text = Lookup.stored(groups.join(labelled, ["label"]).select("digest", "component_id"), folder)
+    groups = tables.lookup(groups.where(F.col("size") > 1).drop("size"))
+    by_text = tables.lookup(groups.join(labelled, ["label"]).select("digest", "component_id"))
     component = F.coalesce("component_id", "doc_id")
     return by_text.join(sketches.drop("signature"), ["digest"], "left").select(
         "doc_id",
@@ -96,31 +102,33 @@ def _classes(docs: DataFrame, scheme: MinHashScheme, block_nodes: int, folder: s
     )
 
 
-def _neighbourhoods(nodes: DataFrame, scheme: MinHashScheme, folder: str) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, scheme: MinHashScheme, tables: WorkTables) -> DataFrame:
     """Each node once for each ``anchor`` of its shared buckets, with those buckets' ``bands`` as bits."""
     width = scheme.hashes_per_band * HASH_BYTES
     bands = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(scheme.n_bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     bands = bands.select("node", "band", bucket.alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    shared = Lookup.stored(buckets.where(F.col("size") > 1).drop("size"), folder)
+    shared = tables.lookup(buckets.where(F.col("size") > 1).drop("size"))
 
     bits = F.bit_or(F.expr("shiftleft(1L, band % 63)")).alias("bands")
     members = shared.join(bands, ["bucket"]).repartition("node").groupBy("node", "anchor").agg(bits)
-    return store(members.join(nodes.select("node", "n_shingles", "signature", *IDENTITY), "node"), folder)
+    return tables.store(members.join(nodes.select("node", "n_shingles", "signature", *IDENTITY), "node"))
 
 
-def _connect(members: DataFrame, link: Callable[[DataFrame], DataFrame], block_nodes: int, folder: str) -> Lookup:
+def _connect(
+    members: DataFrame, link: Callable[[DataFrame], DataFrame], block_nodes: int, tables: WorkTables
+) -> Lookup:
     """The ``component`` of every ``node`` that is linked to a smaller one."""
     sizes = members.groupBy("anchor").agg(_count_blocks(F.lit(True), block_nodes).alias("n_blocks"))
-    large = Lookup.stored(sizes.where(F.col("n_blocks") > 1), folder)
-    leaves = Lookup(component_leaves(link(_tiles_within_blocks(members, large))))
+    large = tables.lookup(sizes.where(F.col("n_blocks") > 1))
+    leaves = Lookup(component_leaves(tables.compact(link(_tiles_within_blocks(members, large)))))
     if large.is_empty:
         return leaves
 
     crowded = _labelled(large.join(members, ["anchor"], "left_semi"), leaves)
-    bridges = link(_tiles_across_components(crowded, block_nodes, folder))
-    bridges, n_bridges = store_measured(bridges, folder, F.count("*"))
+    bridges = link(_tiles_across_components(crowded, block_nodes, tables))
+    bridges, n_bridges = tables.store_measured(bridges, F.count("*"))
     if not n_bridges:
         return leaves
     return Lookup(component_leaves(bridges.union(leaves.table.select("component", "node"))))
@@ -149,16 +157,16 @@ def _tiles_within_blocks(members: DataFrame, large: Lookup) -> DataFrame:
     return dealt.withColumns({"tile": tile, "side": F.lit(_BOTH_SIDES), "label": F.col("node")})
 
 
-def _tiles_across_components(members: DataFrame, block_nodes: int, folder: str) -> DataFrame:
+def _tiles_across_components(members: DataFrame, block_nodes: int, tables: WorkTables) -> DataFrame:
     """Tiles that pair each block of strays, the nodes outside the main component, with every block."""
     sizes = members.groupBy("anchor", "label").count()
-    mains = Lookup.stored(sizes.groupBy("anchor").agg(F.max(F.struct("count", "label"))["label"].alias("main")), folder)
+    mains = tables.lookup(sizes.groupBy("anchor").agg(F.max(F.struct("count", "label"))["label"].alias("main")))
     members, is_stray = mains.join(members, ["anchor"]), F.col("label") != F.col("main")
     counts = members.groupBy("anchor").agg(
         _count_blocks(is_stray, block_nodes).alias("n_stray"), _count_blocks(~is_stray, block_nodes).alias("n_main")
     )
     n_stray, n_main = F.col("n_stray"), F.col("n_main")
-    dealt = Lookup.stored(counts.where(n_stray > 0), folder).join(members, ["anchor"]).select(
+    dealt = tables.lookup(counts.where(n_stray > 0)).join(members, ["anchor"]).select(
         "*",
         F.when(is_stray, _block_among(n_stray)).otherwise(n_stray + _block_among(n_main)).alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(is_stray, n_stray + n_main).otherwise(n_stray) - 1)).alias("other"),
@@ -168,11 +176,11 @@ def _tiles_across_components(members: DataFrame, block_nodes: int, folder: str)
     return dealt.withColumns({"tile": F.xxhash64("anchor", F.least(own, other), F.greatest(own, other)), "side": side})
 
 
-def _verified_links(docs: DataFrame, scheme: MinHashScheme, folder: str, tiles: DataFrame) -> DataFrame:
+def _verified_links(docs: DataFrame, scheme: MinHashScheme, tables: WorkTables, tiles: DataFrame) -> DataFrame:
     """Links ``low`` < ``high`` between labels that connect all that the tiles' near duplicates connect."""
     tiles = tiles.select(*_TILE_COLUMNS)
-    credible = store(_over_tiles(tiles, partial(_screen, scheme), tiles.schema), folder)
-    wanted = Lookup.stored(credible.select(*IDENTITY).distinct(), folder)
+    credible = tables.store(_over_tiles(tiles, partial(_screen, scheme), tiles.schema))
+    wanted = tables.lookup(credible.select(*IDENTITY).distinct())
     texts = wanted.join(docs.select(*identity(), "text"), IDENTITY, "left_semi")
     texts = texts.select(*IDENTITY, whole_text().alias("text")).dropDuplicates(IDENTITY)
     return _over_tiles(credible.join(texts, IDENTITY), partial(_verify, scheme), "low long, high long")

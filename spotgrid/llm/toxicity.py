@@ -23,7 +23,7 @@ from spotgrid.llm.batches import text_function
 from spotgrid.llm.corpus import PLAIN_WORD, bind, whole_text
 from spotgrid.llm.segments import SEGMENTS, STEM_LENGTH, STEM_MARK, Lexicon
 from spotgrid.plans.lookup import Lookup
-from spotgrid.workspace import scratch_folder, store
+from spotgrid.plans.work_tables import work_tables
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 100_000
@@ -94,16 +94,18 @@ def fit_toxicity(
     labels of one id disagree. Copies and close variants of a text count once. Without examples of both
     classes no term is toxic, and all texts get one score: the share of toxic examples, or almost 0.
     """
-    with scratch_folder(docs.sparkSession) as folder:
-        examples = store(_examples(docs, labels, max_rows, folder), folder)
-        counts = store(_term_counts(examples), folder)
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    with work_tables(chosen) as tables:
+        examples = tables.store(_examples(docs, Lookup(tables.first)))
+        counts = tables.store(_term_counts(examples))
         folds = [[fold for fold in range(_FOLDS) if fold != unseen] for unseen in range(_FOLDS)]
         *partial_lexicons, lexicon = (_lexicon(counts, seen, max_terms) for seen in [*folds, list(range(_FOLDS))])
         scans = [
             examples.where(F.col("fold") == fold).select("toxic", _segments(unseen).alias("found"))
             for fold, unseen in enumerate(partial_lexicons)
         ]
-        return _calibrated(lexicon, store(reduce(DataFrame.union, scans), folder))
+        return _calibrated(lexicon, tables.store(reduce(DataFrame.union, scans)))
 
 
 def _segments(lexicon: Lexicon) -> Column:
@@ -114,11 +116,9 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(PLAIN_WORD), 0)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, folder: str) -> DataFrame:
+def _examples(docs: DataFrame, labels: Lookup) -> DataFrame:
     """One labelled text for each family, the texts with the same least hash of three consecutive words."""
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    texts = Lookup.stored(chosen, folder).join(docs.select("doc_id", "text"), ["doc_id"])
+    texts = labels.join(docs.select("doc_id", "text"), ["doc_id"])
 
     def least_hash(words: Column) -> Column:
         hashes = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
