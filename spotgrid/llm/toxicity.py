@@ -163,11 +163,14 @@ def _lexicon(counts: DataFrame, folds: list[int], max_terms: int) -> Lexicon:
 
 
 def _calibrated(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
-    """Fit the extreme-value law to the clean examples' segments, and then the probability to all examples."""
+    """Fit the extreme-value law to the clean examples' segments, and then the probability to all examples.
+
+    The rate counts one more segment per example, so that a lone weak term never looks remarkable.
+    """
     total_score = F.aggregate("found.segments.score", F.lit(0.0), lambda a, b: a + b)
-    clean = scans.where("NOT toxic").agg(F.sum("found.n_words"), F.sum(F.size("found.segments")), F.sum(total_score))
-    n_words, n_segments, score_sum = ((value or 0) + 1 for value in clean.first())
-    model = ToxicityModel(lexicon, n_segments / n_words, n_segments / score_sum)
+    totals = (F.sum(value) for value in (F.lit(1), "found.n_words", F.size("found.segments"), total_score))
+    n_examples, n_words, n_segments, score_sum = ((n or 0) + 1 for n in scans.where("NOT toxic").agg(*totals).first())
+    model = ToxicityModel(lexicon, (n_segments + n_examples) / n_words, n_segments / score_sum)
 
     level = F.round(model.evidence(F.col("found")) / _EVIDENCE_STEP) * _EVIDENCE_STEP
     histogram = scans.groupBy(level.alias("level")).agg(F.count_if("toxic"), F.count("*")).collect()
