@@ -12,6 +12,8 @@
 import math
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,17 @@ _PRIOR_COUNT = 4.0
 # A term's score is its log-odds less so many posterior deviations, and must then reach the minimum.
 _DEVIATIONS, _MIN_SCORE = 1.5, 0.5
 _EVIDENCE_STEP = 0.01
-_RIDGE = 0.1
+# The calibration curves that are tried.
+_MIDPOINTS, _SLOPES, _ERROR_RATES = np.arange(0.5, 5, 0.05), (1, 2, 3, 4, 6, 8), (0.001, 0.003, 0.01, 0.03, 0.1)
+
+
+class Calibration(NamedTuple):
+    """A logistic curve in the evidence. It runs from ``low`` to ``high``, since some labels defy any evidence."""
+
+    midpoint: float = 0.0
+    slope: float = 0.0
+    low: float = 0.0
+    high: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -44,8 +56,7 @@ class ToxicityModel:
     lexicon: Lexicon
     segments_per_word: float
     decay: float
-    intercept: float = 0.0
-    slope: float = 0.0
+    calibration: Calibration = Calibration()
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """For each row of ``docs``, repeats and null ids included: ``doc_id``, ``score``, ``toxic`` and ``passages``.
@@ -73,7 +84,8 @@ class ToxicityModel:
         return F.log1p(F.greatest(F.array_max(surprises), F.aggregate(significant, F.lit(0.0), lambda a, b: a + b)))
 
     def _probability(self, found: Column) -> Column:
-        return 1 / (1 + F.exp(-self.intercept - self.slope * self.evidence(found)))
+        midpoint, slope, low, high = self.calibration
+        return low + (high - low) / (1 + F.exp(slope * (midpoint - self.evidence(found))))
 
     def _is_significant(self, found: Column, segment: Column) -> Column:
         return self._surprise(found, segment) >= -math.log(SIGNIFICANCE)
@@ -92,7 +104,7 @@ def fit_toxicity(
     Of more than ``max_rows`` labels, those with the smallest hash of their id are used, and the model
     keeps its ``max_terms`` strongest terms. Labels with a null are ignored, and toxic wins where the
     labels of one id disagree. Copies and close variants of a text count once. Without examples of both
-    classes no term is toxic, and all texts get one score: the share of toxic examples, or almost 0.
+    classes no term is toxic, and all texts get one score: the share of toxic examples, or 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
@@ -174,20 +186,20 @@ def _calibrated(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
 
     level = F.round(model.evidence(F.col("found")) / _EVIDENCE_STEP) * _EVIDENCE_STEP
     histogram = scans.groupBy(level.alias("level")).agg(F.count_if("toxic"), F.count("*")).collect()
-    intercept, slope = _fit_logistic(np.array(sorted(histogram), float).reshape(-1, 3))
-    return replace(model, intercept=intercept, slope=slope)
+    return replace(model, calibration=_fit_calibration(np.array(sorted(histogram), float).reshape(-1, 3)))
 
 
-def _fit_logistic(histogram: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope, never negative, for rows of evidence, toxic examples and all examples."""
+def _fit_calibration(histogram: np.ndarray) -> Calibration:
+    """The likeliest curve for rows of evidence, toxic examples and all examples; flat if the evidence is."""
     evidence, n_toxic, n_all = histogram.T
-    share = (n_toxic.sum() + 0.001) / (n_all.sum() + 1)
-    flat = math.log(share / (1 - share)), 0.0
     if len(evidence) < 2:
-        return flat
-    design, weights = np.column_stack([np.ones_like(evidence), evidence]), np.zeros(2)
-    for _ in range(50):
-        chance = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = design.T * (n_all * chance * (1 - chance)) @ design + _RIDGE * np.eye(2)
-        weights += np.linalg.solve(curvature, design.T @ (n_toxic - n_all * chance) - _RIDGE * weights)
-    return tuple(weights.tolist()) if weights[1] > 0 else flat
+        share = float(n_toxic.sum() / max(n_all.sum(), 1))
+        return Calibration(low=share, high=share)
+
+    def best_between(low: float, high: float) -> tuple[float, Calibration]:
+        midpoints, slopes = np.array(list(product(_MIDPOINTS, _SLOPES))).T
+        chances = low + (high - low) / (1 + np.exp(slopes * (midpoints - evidence[:, None])))
+        fits = n_toxic @ np.log(chances) + (n_all - n_toxic) @ np.log1p(-chances)
+        return fits.max(), Calibration(float(midpoints[fits.argmax()]), float(slopes[fits.argmax()]), low, high)
+
+    return max(best_between(low, 1 - error) for low, error in product(_ERROR_RATES, repeat=2))[1]
