@@ -27,8 +27,9 @@ _CLIPPING = (
 )
 # What a zone carries from one pass over the history to the next, and its values at the start.
 _PROGRESS = {"floor": -math.inf, "ceiling": math.inf, "n_rounds": 0, "n_prices": 0}
-# Prices outside this range share the two outermost bands, so a zone has at most 250,001 bands.
-_LOWEST_BAND, _HIGHEST_BAND = -500.0, 2000.0
+# Bands are one cent wide up to this price, either side of zero, and from there grow in proportion.
+# Prices beyond the limit share the outermost bands, so a zone has fewer than 700,000 of them.
+_CENT_RANGE, _BANDS_PER_E_FOLD, _BAND_LIMIT = 2000.0, 10_000, 1e9
 
 
 def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
@@ -72,7 +73,9 @@ def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATION
 
 
 def _band() -> Column:
-    return F.rint(F.least(F.greatest(PRICE, F.lit(_LOWEST_BAND)), F.lit(_HIGHEST_BAND)) * 100).cast("int").alias("band")
+    size = F.least(F.abs(PRICE), F.lit(_BAND_LIMIT))
+    tail = _CENT_RANGE * 100 + _BANDS_PER_E_FOLD * F.log(size / _CENT_RANGE)
+    return F.rint(F.signum(PRICE) * F.when(size > _CENT_RANGE, tail).otherwise(size * 100)).cast("int").alias("band")
 
 
 def _clip_bands(bands: pa.Table, deviations: float, floor: float, ceiling: float, n_rounds: int, n_prices: int) -> dict:

@@ -4,10 +4,12 @@ Curves are filed under the nearest of a bounded set of centres, which divides sp
 first searches the nearest cell that has enough earlier days; its k-th match there bounds the distance
 of the true ones. It then searches each further cell whose border is within that bound. The number of
 cells searched is not capped, and a crowded cell is cut into tiles that are searched in parallel.
+A tile is divided again into leaves of a few days, and a leaf is passed over when a lower bound on its
+distance exceeds the k-th best so far. Every bound is exact, so cells and leaves change only the cost.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +34,8 @@ _MAX_CELLS = 4096
 _TRAINING_DAYS_PER_CELL = 64
 # A task compares about this many days with about this many candidates at a time.
 _TILE_SIDE = 2048
+_LEAF_DAYS = 8
+_HOURS_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -59,13 +63,8 @@ class _Cells:
         return pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype(np.int32))
 
 
-def similar_price_days(prices: DataFrame, k: int = 5, slack: float = 1.0) -> DataFrame:
-    """The ``k`` nearest earlier complete days of each complete day, by Euclidean distance of hourly means.
-
-    With ``slack`` 1 the search is exact. A greater value skips cells that cannot hold a day more than
-    ``slack`` times nearer than the matches already found. At 2, about half as many are searched and
-    nearly all matches are still the true ones.
-    """
+def similar_price_days(prices: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest earlier complete days of each complete day, by Euclidean distance of hourly means."""
     days = materialize(complete_day_profiles(prices).select(ZONE, F.unix_date("date").alias("day"), "profile"))
     centres = _choose_centres(days)
     # Of days with one and the same curve, only the k earliest can ever be needed as matches.
@@ -74,11 +73,12 @@ def similar_price_days(prices: DataFrame, k: int = 5, slack: float = 1.0) -> Dat
     cells = _describe_cells(members, centres, k)
 
     days = materialize(days.withColumn("cell", _per_day(cells.first_to_search, "int", "day")))
-    near = materialize(_best(_search(days, members, k), k).drop("rank"))
+    near = materialize(_best(_search(days.withColumn("bound", F.lit(math.inf)), members, k), k).drop("rank"))
 
-    bounds = near.groupBy(*_DAY_KEY).agg(F.when(F.count("*") == k, F.max("distance") / slack).alias("bound"))
-    others = _per_day(cells.others_to_search, "array<int>", "day", "cell", F.coalesce("bound", F.lit(math.inf)))
-    probes = materialize(days.join(bounds, _DAY_KEY, "left").withColumn("cell", F.explode(others)).drop("bound"))
+    bounds = near.groupBy(*_DAY_KEY).agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
+    bounded = days.join(bounds, _DAY_KEY, "left").fillna(math.inf, "bound")
+    others = _per_day(cells.others_to_search, "array<int>", "day", "cell", "bound")
+    probes = materialize(bounded.withColumn("cell", F.explode(others)))
     return _best(near.unionByName(_search(probes, members, k)), k).select(
         ZONE,
         F.date_from_unix_date("day").alias("date"),
@@ -124,7 +124,7 @@ def _nearest_centre(centres: np.ndarray, curves: np.ndarray) -> pa.Array:
 
 
 def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Each day's best ``k`` matches in each tile of the cells that ``probes`` sends it to.
+    """Each day's best ``k`` matches within its ``bound``, in each tile of the cells that ``probes`` sends it to.
 
     A cell's work is a grid of tiles: its days are dealt into rows and its members into columns.
     """
@@ -149,22 +149,56 @@ def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
 
 def _nearest_earlier(days: pa.Table, offers: pa.Table, k: int) -> pa.Table:
     wanted, offered = as_matrix(days["profile"]), as_matrix(offers["profile"])
-    is_earlier = offers["day"].to_numpy() < days["day"].to_numpy()[:, None]
-    squared = np.where(is_earlier, _squared_distances(wanted, offered), np.inf)
-    best = np.argpartition(squared, k, axis=1)[:, :k] if len(offers) > k else np.argsort(squared, axis=1)
-    row, place = np.take_along_axis(is_earlier, best, axis=1).nonzero()
-    match = best[row, place]
+    wanted_outlines, offered_outlines = _outlines(wanted), _outlines(offered)
+    wanted_days, offered_days, bounds = days["day"].to_numpy(), offers["day"].to_numpy(), days["bound"].to_numpy()
+    distances, best = np.full((len(days), k), np.inf), np.zeros((len(days), k), int)
+    for leaf in _leaves(offered_outlines, np.arange(len(offers))):
+        box = offered_outlines[leaf].min(axis=0), offered_outlines[leaf].max(axis=0)
+        to_box = np.linalg.norm(wanted_outlines - wanted_outlines.clip(*box), axis=1)
+        within_reach = to_box <= np.minimum(bounds, distances[:, -1])
+        rows = np.flatnonzero(within_reach & (wanted_days > offered_days[leaf].min()))
+        found = np.where(offered_days[leaf] < wanted_days[rows, None], _distances(wanted[rows], offered[leaf]), np.inf)
+        known = np.hstack([distances[rows], found])
+        matches = np.hstack([best[rows], np.broadcast_to(leaf, found.shape)])
+        nearest = np.argsort(known, axis=1, kind="stable")[:, :k]
+        distances[rows], best[rows] = np.take_along_axis(known, nearest, 1), np.take_along_axis(matches, nearest, 1)
+
+    row, place = (distances < bounds[:, None]).nonzero()
     return pa.table(
         {
             ZONE: days[ZONE].take(row),
             "day": days["day"].take(row),
-            "match_zone": offers[ZONE].take(match),
-            "match_day": offers["day"].take(match),
-            "distance": np.linalg.norm(wanted[row] - offered[match], axis=1),
+            "match_zone": offers[ZONE].take(best[row, place]),
+            "match_day": offers["day"].take(best[row, place]),
+            "distance": distances[row, place],
         }
     )
 
 
+def _outlines(curves: np.ndarray) -> np.ndarray:
+    """Seven numbers per curve that lie no further apart than the curves do.
+
+    They are its projection onto the levels of six parts of the day, and the length of the remainder.
+    """
+    parts = curves.reshape(len(curves), HOURS_PER_DAY // _HOURS_PER_PART, _HOURS_PER_PART)
+    levels = parts.mean(axis=2, keepdims=True)
+    return np.column_stack([levels[:, :, 0] * math.sqrt(_HOURS_PER_PART), np.linalg.norm(parts - levels, axis=(1, 2))])
+
+
+def _leaves(outlines: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve ``rows`` along their widest axis until few are left."""
+    if len(rows) > _LEAF_DAYS:
+        along = outlines[rows, np.ptp(outlines[rows], axis=0).argmax()]
+        for half in np.array_split(rows[along.argsort()], 2):
+            yield from _leaves(outlines, half)
+    elif len(rows):
+        yield rows
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(left[:, None] - right, axis=2)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, _DAY_KEY, [F.asc("distance"), F.asc("match_day"), F.asc("match_zone")], k)
 

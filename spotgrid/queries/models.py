@@ -63,9 +63,9 @@ FROM effects_4 JOIN (SELECT bidding_zone, median(level) AS level FROM levels_4 G
 """
 
 
-def similar_price_days(spark: SparkSession, data_dir: str, slack: float = 2.0) -> DataFrame:
-    """For every zone and day, the five most similar earlier days. ``slack=1`` makes the search exact."""
-    return similar_days.similar_price_days(read_history(spark, data_dir), slack=slack)
+def similar_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every zone and day, the five most similar earlier days. The search is exact."""
+    return similar_days.similar_price_days(read_history(spark, data_dir))
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
