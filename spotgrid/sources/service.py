@@ -1,13 +1,16 @@
 """Fetch day-ahead price documents from the price service, or replay recorded responses."""
 
 import http.client
+import threading
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from http import HTTPStatus
 from typing import Protocol
 
 import pandas as pd
@@ -35,6 +38,10 @@ QUERY_PARAMETERS = {
 
 TIMEOUT_SECONDS = 30.0
 DAYS_PER_REQUEST = 31
+# The pauses between attempts while the service is busy or in trouble.
+RETRY_PAUSES_SECONDS = (0.5, 1.0, 2.0)
+# A document's number is its run's above this many bits, and its own within the run below them.
+_REQUEST_BITS = 28
 
 # A replay checks no credentials, so any placeholder will do.
 REPLAY_TOKEN = "replay"
@@ -56,6 +63,7 @@ def fetch_documents(
     transport: Transport,
     token: str,
     days_per_request: int = DAYS_PER_REQUEST,
+    timeout_seconds: float = TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Ask for every zone's prices in ``window``, which is split into requests that run in parallel.
 
@@ -64,7 +72,7 @@ def fetch_documents(
     twice, or the requests are sent twice.
     """
     requests = plan_requests(zones, window.split(days_per_request))
-    responses = transport.send(requests, token, TIMEOUT_SECONDS)
+    responses = transport.send(requests, token, timeout_seconds)
     return responses.withColumn("failed", request_failed()).withColumns(
         {
             "window_start": F.lit(window.start.strftime(TIME_FORMAT)),
@@ -100,7 +108,7 @@ class ReplayTransport:
 
     def send(self, requests: DataFrame, token: str, timeout_seconds: float) -> DataFrame:
         earliest, latest = requests.agg(F.min("window_start"), F.max("window_end")).first()
-        # With constant bounds the scan skips the bodies that were recorded for other times.
+        # Every recording is scanned, but those of other times are dropped before the join.
         nearby = self.recorded.where(_recorded_within(F.lit(earliest), F.lit(latest)))
         answers = Lookup(requests).join(nearby, [ZONE]).where(_recorded_within("window_start", "window_end"))
         return answers.select(*requests.columns, *_RESPONSE_COLUMNS)
@@ -112,7 +120,7 @@ def _recorded_within(start: Column | str, end: Column | str) -> Column:
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str | None]:
-    """The status and body at ``url``. A body that is still trickling in at the timeout is given up."""
+    """The status and body at ``url``. The timeout holds for each read, and ends a body that only trickles in."""
     deadline = time.monotonic() + timeout_seconds
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
@@ -132,7 +140,8 @@ class HttpTransport:
     """Sends requests from the executors, over at most ``connections`` connections at a time.
 
     All requests of one call are one run. Its ``run_id`` is the time of the call in seconds, and its
-    documents are numbered above those of every earlier run.
+    documents are numbered above those of every earlier run. A request that gets status 429 or 5xx is
+    tried again. One deadline covers all its attempts and pauses, whatever ``get`` does.
     """
 
     url: str = SERVICE_URL
@@ -165,7 +174,7 @@ class HttpTransport:
 def _exchange(get: Callable, url: str, request: dict, token: str, timeout_seconds: float) -> dict:
     query = {TOKEN_PARAMETER: token} | {name: request[column] for column, name in QUERY_PARAMETERS.items()}
     try:
-        status, body = get(f"{url}?{urllib.parse.urlencode(query)}", timeout_seconds)
+        status, body = _get_with_retries(get, f"{url}?{urllib.parse.urlencode(query)}", timeout_seconds)
     except (OSError, http.client.HTTPException):
         status, body = None, None
     except Exception as error:
@@ -173,3 +182,29 @@ def _exchange(get: Callable, url: str, request: dict, token: str, timeout_second
         raise RuntimeError(f"The request for {request[ZONE]} raised {type(error).__name__}") from None
     body = body and body.replace(token, "[token]")
     return {"fetched_at": datetime.now(UTC).replace(tzinfo=None), "http_status": status, "xml_text": body}
+
+
+def _get_with_retries(get: Callable, url: str, timeout_seconds: float) -> tuple[int, str | None]:
+    deadline = time.monotonic() + timeout_seconds
+    status, body = _get_within(get, url, timeout_seconds)
+    for pause in RETRY_PAUSES_SECONDS:
+        is_passing = status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+        if not is_passing or time.monotonic() + pause >= deadline:
+            break
+        time.sleep(pause)
+        status, body = _get_within(get, url, max(deadline - time.monotonic(), 0))
+    return status, body
+
+
+def _get_within(get: Callable, url: str, seconds: float) -> tuple[int, str | None]:
+    """Wait no longer than ``seconds``. A blocked socket cannot be interrupted, so its thread is left to time out."""
+    answer = Future()
+
+    def attempt() -> None:
+        try:
+            answer.set_result(get(url, seconds))
+        except Exception as error:
+            answer.set_exception(error)
+
+    threading.Thread(target=attempt, daemon=True).start()
+    return answer.result(seconds)

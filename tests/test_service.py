@@ -2,6 +2,7 @@
 
 import email.message
 import io
+import time
 import urllib.error
 from datetime import date
 from urllib.parse import parse_qsl, urlparse
@@ -67,6 +68,27 @@ def test_failures_become_rows_and_never_show_the_token(zones):
     assert TOKEN not in repr(rows_of(fetched)) + fetched._jdf.queryExecution().toString()
 
 
+def test_a_stalled_request_is_given_up_at_the_deadline(zones):
+    def stalled(*_):
+        time.sleep(20)
+        return 200, "<a/>"
+
+    fetched = fetch_documents(zones, WEEK, HttpTransport(get=stalled, connections=1), TOKEN, timeout_seconds=0.5)
+    (first, *_), _, (last, *_) = rows = sorted(rows_of(fetched.select("fetched_at", "http_status", "failed")))
+    assert [row[1:] for row in rows] == [(None, True)] * 3
+    assert 1 <= (last - first).total_seconds() < 5
+
+
+@pytest.mark.parametrize(
+    ("statuses", "timeout_seconds", "outcome"),
+    [([429, 503, 200], 30, 200), ([429, 503, 200], 1.2, 503), ([401, 200], 30, 401)],
+)
+def test_a_busy_service_is_asked_again_within_the_deadline(zones, statuses, timeout_seconds, outcome):
+    transport = HttpTransport(get=lambda *_: (statuses.pop(0), "<a/>"))
+    fetched = fetch_documents(zones.limit(1), WEEK, transport, TOKEN, timeout_seconds=timeout_seconds)
+    assert_rows(fetched.select("http_status"), [(outcome,)])
+
+
 def test_an_unexpected_error_is_raised_without_the_token(zones):
     def broken(url, _):
         raise ValueError(url)
