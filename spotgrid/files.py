@@ -1,5 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can read."""
 
+import copy
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +16,13 @@ class StoragePath:
         self.location = location.rstrip("/")
 
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self.location}/{name}")
+        child = copy.copy(self)
+        child._path, child.location = self._path.suffix(f"/{name}"), f"{self.location}/{name}"
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
 
     def uri(self) -> str:
         """The absolute address, with its scheme."""
@@ -27,13 +36,20 @@ class StoragePath:
 
     def child_names(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
+        return self._relative(self._files.listStatus(self._path), 1) if self.exists() else []
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a ``pattern`` with wildcards, relative to it and sorted."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.location)
+        found = self._files.globStatus(StoragePath(self._spark, f"{literal}/{pattern}")._path)
+        return self._relative(found, pattern.count("/") + 1)
+
+    def _relative(self, statuses, depth: int) -> list[str]:
         # One string crosses from the JVM, instead of several calls for each of thousands of partitions.
         jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.times import date_of
 from spotgrid.operators.daily import daily_stats
-from spotgrid.operators.history import on_dates
+from spotgrid.operators.history import dates_in, on_dates
 from spotgrid.operators.upserts import merge_by_key
 from spotgrid.plans.lookup import Lookup
-from spotgrid.schemas import ZONE
+from spotgrid.schemas import UTC_DATE, ZONE
 from spotgrid.sinks.dated_table import DatedTable
 
-_DAY_KEY = [ZONE, "date"]
 _SCHEMA = (
     "bidding_zone STRING, date DATE, n_prices BIGINT, avg_price DOUBLE, day_min DOUBLE, day_max DOUBLE, "
     "refreshed BOOLEAN"
@@ -32,11 +31,7 @@ class DailyStatsTable(DatedTable):
 
         ``history`` may be read before or after the batch is upserted into it.
         """
-        touched = Lookup.computed(batch.select(ZONE, date_of().alias("date")).distinct())
-        dates = self.dates_of(touched.table)
-        nearby = on_dates(history, dates).withColumn("date", date_of())
-        merged = merge_by_key(touched.join(nearby, _DAY_KEY, "left_semi"), batch)
-
-        kept = touched.join(self.read(dates), _DAY_KEY, "left_anti")
-        fresh = daily_stats(merged).withColumn("refreshed", F.lit(True))
-        self.replace(dates, kept.unionByName(fresh.select(*kept.columns)))
+        touched = Lookup.computed(batch.select(ZONE, date_of().alias(UTC_DATE)).distinct())
+        nearby = on_dates(history, dates_in(touched.table)).withColumn(UTC_DATE, date_of())
+        merged = merge_by_key(touched.join(nearby, [ZONE, UTC_DATE], "left_semi"), batch)
+        self.replace(touched, lambda _: daily_stats(merged).withColumn("refreshed", F.lit(True)))

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.times import HOUR_MICROS, date_of, floor_to, is_weekend, to_micros
+from spotgrid.functions.times import DAY_MICROS, HOUR_MICROS, date_of, floor_to, is_weekend, to_micros
 from spotgrid.operators.coverage import missing_slots
 from spotgrid.operators.decoupling import MINOR_GAP, zone_spread
 from spotgrid.operators.history import priced
 from spotgrid.operators.pairs import undirected
 from spotgrid.operators.profiles import hourly_stats
-from spotgrid.operators.resampling import split_spans
+from spotgrid.operators.resampling import split_into_hours, split_spans
 from spotgrid.plans.lookup import FanOut, Lookup
 from spotgrid.schemas import PAIR_KEY, PRICE, PRICE_KEY, ZONE
 from spotgrid.workspace import materialize
@@ -62,9 +62,11 @@ def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> D
         F.col("period_start").alias("since"),
         PRICE,
     )
+    is_long = F.col("end") - F.col("start") > DAY_MICROS
+    of_long = split_into_hours(spans.where(is_long), "neighbour").drop("day")
     return (
         FanOut(materialize(wanted.withColumn("bin", floor_to(instant, HOUR_MICROS))), ["bin", "neighbour"])
-        .join(split_spans(spans, HOUR_MICROS))
+        .join(split_spans(spans.where(~is_long), HOUR_MICROS).unionByName(of_long))
         .where(instant.between(F.col("start"), F.col("end") - 1))
         .groupBy(*_SLOT, "neighbour", "error")
         .agg(F.max_by(F.col(PRICE) + F.col("premium"), "since").alias("estimate"))

@@ -1,13 +1,14 @@
 """Check how completely a history covers time, and plan the requests that would repair it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.delivery_window import DeliveryWindow
 from spotgrid.functions.times import DAY_MICROS, MINUTE_MICROS, add_minutes, date_of, from_micros, to_micros
-from spotgrid.operators.history import priced
+from spotgrid.operators.history import overlapping, priced
 from spotgrid.operators.resampling import split_spans
 from spotgrid.plans.ordering import KeyOrder
+from spotgrid.plans.pieces import in_pieces, spread_pieces
 from spotgrid.schemas import PRICE, ZONE
 
 
@@ -42,6 +43,7 @@ def missing_slots(prices: DataFrame) -> DataFrame:
     """The rows with a null price, and the slots that would fill the holes between a zone's rows.
 
     ``missing_as`` is ``null_price`` or ``hole``. A hole is cut into slots as long as the row after it.
+    Long holes are dealt out in pieces first, so one stray timestamp does not hold up a single task.
     """
     nulls = prices.where(F.col(PRICE).isNull()).withColumn("missing_as", F.lit("null_price"))
 
@@ -49,10 +51,10 @@ def missing_slots(prices: DataFrame) -> DataFrame:
     length = to_micros(F.col("period_end")) - end
     # Every row occupies at least a minute, so that no slot of a hole gets the key of a stored row.
     occupied_until = F.greatest("period_end", add_minutes(F.col("period_start"), F.lit(1)))
+    after_hole = with_reach(prices.withColumn("period_end", occupied_until)).where(start < end)
     holes = (
-        with_reach(prices.withColumn("period_end", occupied_until))
-        .where(F.col("period_start") > F.col("reach"))
-        .withColumn("slot", F.explode(F.sequence(start, end - 1, length)))
+        spread_pieces(in_pieces(after_hole, start, end - 1, length), ZONE)
+        .withColumn("slot", F.explode(F.sequence("first", "last", length)))
         .select(
             ZONE,
             from_micros(F.col("slot")).alias("period_start"),
@@ -63,18 +65,21 @@ def missing_slots(prices: DataFrame) -> DataFrame:
     return holes.unionByName(nulls.select(*holes.columns))
 
 
+def newly_covered(keys: list[str], included: Column | None = None) -> Column:
+    """For pieces from ``split_spans``: the time that an ``included`` one adds to the earlier ones of its bin."""
+    end = F.col("end") if included is None else F.when(included, F.col("end"))
+    earlier = Window.partitionBy("bin", *keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
+
+
 def complete_days(prices: DataFrame, window: DeliveryWindow) -> DataFrame:
     """The zones and dates in ``window`` of which every instant has a price."""
     start = to_micros(F.greatest("period_start", window.start_time))
     end = to_micros(F.least("period_end", window.end_time))
-    touches_window = (F.col("period_start") < window.end_time) & (F.col("period_end") > window.start_time)
-    spans = priced(prices).where(touches_window).select(ZONE, start.alias("start"), end.alias("end"))
-
-    earlier = Window.partitionBy("bin", ZONE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    newly_covered = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    spans = priced(overlapping(prices, window)).select(ZONE, start.alias("start"), end.alias("end"))
     return (
         split_spans(spans, DAY_MICROS)
-        .withColumn("covered", newly_covered)
+        .withColumn("covered", newly_covered([ZONE]))
         .groupBy("bin", ZONE)
         .agg(F.sum("covered").alias("covered"))
         .where(F.col("covered") == DAY_MICROS)

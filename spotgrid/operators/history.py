@@ -1,13 +1,13 @@
 """Basic views of a stored price history."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.delivery_window import DeliveryWindow
 from spotgrid.functions.times import date_of, day_name, is_weekend
-from spotgrid.schemas import PRICE, PRICE_KEY, TIME_FIRST_KEY
+from spotgrid.schemas import OVERHANG_DAYS, PRICE, PRICE_KEY, TIME_FIRST_KEY, UTC_DATE
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -36,22 +36,35 @@ def history_summary(prices: DataFrame) -> DataFrame:
     )
 
 
+def start_date(prices: DataFrame) -> Column:
+    """The date on which a row starts: the partition column of a stored history, or else computed.
+
+    Only the former lets a filter skip data. Spark's Parquet reader cannot apply a condition on a
+    zoneless timestamp, so other files are scanned whole.
+    """
+    return F.col(UTC_DATE) if UTC_DATE in prices.columns else date_of()
+
+
 def lookback_window(prices: DataFrame, window: DeliveryWindow) -> DataFrame:
-    """The rows that start inside ``window``. The condition reaches the scan."""
-    return prices.where((F.col("period_start") >= window.start_time) & (F.col("period_start") < window.end_time))
+    """The rows that start inside ``window``."""
+    return prices.where((start_date(prices) >= window.start) & (start_date(prices) < window.end))
+
+
+def overlapping(prices: DataFrame, window: DeliveryWindow) -> DataFrame:
+    """The rows that cover some time of ``window``, however long before it they start."""
+    rows = prices.where((start_date(prices) < window.end) & (F.col("period_end") > window.start_time))
+    overhang = prices.schema[UTC_DATE].metadata.get(OVERHANG_DAYS) if UTC_DATE in prices.columns else None
+    return rows if overhang is None else rows.where(F.col(UTC_DATE) >= F.date_sub(F.lit(window.start), overhang))
 
 
-def dates_in(rows: DataFrame, time: str = "period_start") -> list[date]:
-    """The distinct dates of the column ``time``, in order. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(date_of(time)).distinct().collect())
+def dates_in(prices: DataFrame) -> list[date]:
+    """The distinct dates on which rows start, in order. The calendar bounds their number."""
+    return sorted(row[0] for row in prices.select(start_date(prices)).distinct().collect())
 
 
 def on_dates(prices: DataFrame, dates: list[date]) -> DataFrame:
-    """The rows that start on one of ``dates``. The range that they span reaches the scan."""
-    if not dates:
-        return prices.limit(0)
-    span = DeliveryWindow(min(dates), max(dates) + timedelta(days=1))
-    return lookback_window(prices, span).where(date_of().isin(dates))
+    """The rows that start on one of ``dates``."""
+    return prices.where(start_date(prices).isin(dates))
 
 
 def calendar_features(prices: DataFrame) -> DataFrame:

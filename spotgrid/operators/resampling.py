@@ -20,6 +20,7 @@ from spotgrid.operators.history import priced
 from spotgrid.operators.pairs import SIDES, with_pairs
 from spotgrid.plans.ordering import KeyOrder
 from spotgrid.schemas import PAIR_KEY, PRICE, ZONE
+from spotgrid.settings import shuffle_partitions
 
 
 def spans_in_force(prices: DataFrame) -> DataFrame:
@@ -38,12 +39,21 @@ def split_spans(spans: DataFrame, unit: int) -> DataFrame:
     return pieces.withColumns({"start": F.greatest(start, "bin"), "end": F.least(end, F.col("bin") + unit)})
 
 
+def split_into_hours(spans: DataFrame, zone: str = ZONE) -> DataFrame:
+    """``split_spans`` by the hour, with the pieces partitioned by ``zone`` and ``day``.
+
+    Spans are cut into days first, which the calendar bounds, so the hours of a long one are made in many tasks.
+    """
+    days = split_spans(spans, DAY_MICROS).withColumnRenamed("bin", "day")
+    return split_spans(days.repartition(shuffle_partitions(spans.sparkSession), "day", zone), HOUR_MICROS)
+
+
 def hourly_resample(prices: DataFrame) -> DataFrame:
     """Per zone and clock hour, the minutes that have a price and their time-weighted mean."""
     length = F.col("end") - F.col("start")
     return (
-        split_spans(spans_in_force(prices), HOUR_MICROS)
-        .groupBy(ZONE, "bin")
+        split_into_hours(spans_in_force(prices))
+        .groupBy(ZONE, "day", "bin")
         .agg(
             (F.sum(length) / MINUTE_MICROS).alias("priced_minutes"),
             (F.sum(length * F.col(PRICE)) / F.sum(length)).alias("avg_price"),

@@ -3,6 +3,11 @@
 ZONE = "bidding_zone"
 PRICE = "price_eur_mwh"
 
+# The partition column of stored tables: the date of a row's start. Its metadata may say under
+# OVERHANG_DAYS how many days after that date a row ends at the latest.
+UTC_DATE = "utc_date"
+OVERHANG_DAYS = "overhang_days"
+
 PRICE_KEY = [ZONE, "period_start"]
 # The same key for sorting and joining. Spark sorts on a prefix of the first column, and times tie less.
 TIME_FIRST_KEY = ["period_start", ZONE]

@@ -21,6 +21,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

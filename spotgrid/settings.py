@@ -17,12 +17,15 @@ class Limit:
 # The largest lookup table that is broadcast. Larger ones are shuffled, with hot keys salted.
 BROADCAST_BYTES = Limit("spark.spotgrid.broadcastBytes", 32 * 1024 * 1024)
 
-# The most rows of one key that a single task is given. Larger keys are split.
+# A key is split when it has more rows than this, and several times more than an average shuffle task.
 ROWS_PER_GROUP = Limit("spark.spotgrid.rowsPerGroup", 250_000)
 
 # The most rows, such as a zone's neighbours, that one row is joined to in place. More are sharded.
 MATCHES_PER_ROW = Limit("spark.spotgrid.matchesPerRow", 512)
 
+# A stored date with n * n times this many rows is divided into n zone buckets.
+ROWS_PER_BUCKET = Limit("spark.spotgrid.rowsPerBucket", 10_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, which is how far a hot key is worth splitting."""

@@ -1,8 +1,10 @@
-"""A plain Parquet table with one partition per date, changed a few dates at a time."""
+"""A plain Parquet table partitioned by date and zone bucket, of which a change rewrites only what it touches."""
 
+import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +12,45 @@ from pyspark.sql.types import StructType
 
 from spotgrid.files import StoragePath
 from spotgrid.functions.times import date_of
-from spotgrid.operators.history import dates_in
-from spotgrid.schemas import PAIR_KEY, ZONE
-from spotgrid.settings import shuffle_partitions
+from spotgrid.plans.lookup import Lookup
+from spotgrid.schemas import OVERHANG_DAYS, PAIR_KEY, UTC_DATE, ZONE
+from spotgrid.settings import ROWS_PER_BUCKET
 from spotgrid.workspace import scratch_table
 
-PARTITION = "utc_date"
+BUCKET = "zone_bucket"
 
-_STAGING, _READY, _DONE = "_staging", "_READY", "_DONE"
+_STAGING, _REPLACED, _OVERHANGS = "_staging", "_replaced", "_overhang_days"
+_READY, _DONE = "_READY", "_DONE"
+
+# The number of buckets of each date.
+Layout = dict[date, int]
+
+
+class Partition(NamedTuple):
+    """One ``bucket`` of a date, named like ``3_of_8``."""
+
+    day: date
+    bucket: str
+
+    @property
+    def folder(self) -> str:
+        return f"{UTC_DATE}={self.day}/{BUCKET}={self.bucket}"
+
+    @property
+    def n_buckets(self) -> int:
+        return int(self.bucket.rpartition("_")[2])
 
 
 class DatedTable:
-    """Rows of ``schema`` at ``path``, partitioned by the date of the column ``time``.
+    """Rows of ``schema`` at ``path``, partitioned by the date of ``time`` and a hash of their zone or pair.
 
-    Spark replaces a partition by deleting it and then moving the new one in, and a stop in between
-    would lose it. New contents for stored dates are therefore first written to ``<path>/_staging`` and
-    marked ready. Until they are published, ``read`` serves those dates from there, and the next write
-    finishes the publication. There must be only one writer at a time.
+    A date gets its number of buckets when it is first written. It grows with the square root of the
+    date's rows, which balances the number of files against the cost of rewriting one.
+
+    New contents are written once, in their final layout, below ``_staging``. They are marked ready and
+    then renamed into place, and what they supersede is kept in ``_replaced``. After a stop in between,
+    ``read`` serves the remaining partitions from the staging folder, and the next write finishes the
+    publication. There must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "period_start"):
@@ -34,70 +58,125 @@ class DatedTable:
         self._schema = StructType.fromDDL(schema)
         self._root = StoragePath(spark, path)
         self._time = time
+        self._owner = [name for name in (ZONE, *PAIR_KEY) if name in self._schema.names]
 
     def read(self, dates: list[date] | None = None) -> DataFrame:
-        """The rows of ``dates``, or all rows. A table that was never written is empty."""
-        stored = self._stored_dates()
-        if dates is not None:
-            stored &= set(dates)
-        staging = self._unpublished()
-        if staging is None:
-            return self._read_partitions(stored)
-        staged = self._read_files(staging.location)
-        settled = self._read_partitions(stored - set(self.dates_of(staged)))
-        return settled.unionByName(staged if dates is None else staged.where(self._date().isin(dates)))
+        """The rows of ``dates``, or all rows. A table that was never written is empty.
 
-    def dates_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that ``rows`` fall into."""
-        return dates_in(rows, self._time)
+        They come with ``utc_date``, on which a filter skips whole folders.
+        """
+        staging = self._unpublished()
+        staged = _partitions_in(staging, dates) if staging else set()
+        rows = self._read(self._root, _partitions_in(self._root, dates) - staged)
+        if staged:
+            rows = rows.unionByName(self._read(staging, staged))
+        overhangs = [int(name) for name in (self._root / _OVERHANGS).child_names()]
+        return rows.withMetadata(UTC_DATE, {OVERHANG_DAYS: max(overhangs)}) if overhangs else rows
+
+    def days_of(self, rows: DataFrame) -> Lookup:
+        """The distinct zones or pairs of ``rows``, with each ``utc_date`` on which they have one."""
+        return Lookup.computed(self._dated(rows).select(*self._owner, UTC_DATE).distinct())
+
+    def read_days(self, days: Lookup) -> DataFrame:
+        """For the writer: the rows of just these ``days``, from just the buckets that hold them."""
+        self._finish_publishing()
+        rows = self._read(self._root, self._stored_partitions(days.table, self._layout(days.table)))
+        return days.join(rows, [*self._owner, UTC_DATE], "left_semi")
 
     def create(self, rows: DataFrame) -> None:
         """Write the first contents. The table must not exist yet."""
-        self._writer(rows).parquet(self._root.location)
+        if self._root.exists():
+            raise FileExistsError(self._root.location)
+        self._writer(rows, self._layout(self._dated(rows))).mode("append").parquet(self._root.location)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
-        """Replace the dates that ``batch`` touches with ``combine(stored rows, batch)``, and return them.
+        """Replace the buckets that ``batch`` touches with ``combine(their rows, batch)``; return their dates.
 
-        ``batch`` is read twice, so it should be staged. If none of its dates is stored yet it is written
-        as it is, and if it is empty nothing is written.
+        ``batch`` is read several times, so it should be staged. If none of its buckets is stored yet it
+        is written as it is, and if it is empty nothing is written.
         """
         self._finish_publishing()
-        dates = self.dates_of(batch)
-        all_new = self._stored_dates().isdisjoint(dates)
-        self.replace(dates, batch if all_new else combine(self.read(dates), batch))
-        return dates
-
-    def replace(self, dates: list[date], rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from this table, the contents of ``dates``.
-
-        A date for which there are no rows keeps its contents.
-        """
+        layout = self._layout(self._dated(batch))
+        stored = self._stored_partitions(self._dated(batch), layout)
+        merged = combine(self._read(self._root, stored).drop(UTC_DATE), batch) if stored else batch
+        self._stage_and_publish(merged, layout)
+        return sorted(layout)
+
+    def replace(self, days: Lookup, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change(the rows of days)`` in the place of those rows. It must not leave a stored day without any."""
         self._finish_publishing()
-        if not dates:
-            return
-        if self._stored_dates().isdisjoint(dates):
-            self._overwrite_partitions(rows, len(dates))
-            return
-        staging = self._root / _STAGING / uuid.uuid4().hex
-        rows.select(*self._schema.names).write.parquet(staging.location)
-        (staging / _READY).touch()
-        self._publish(staging, len(dates))
-        staging.delete()
+        layout = self._layout(days.table)
+        stored = self._read(self._root, self._stored_partitions(days.table, layout))
+        touched, others = (days.join(stored, [*self._owner, UTC_DATE], how) for how in ("left_semi", "left_anti"))
+        names = self._schema.names
+        self._stage_and_publish(others.select(*names).union(change(touched).select(*names)), layout)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append one row for each ``key`` that is not stored yet. Rows with one key must be copies."""
         with scratch_table(rows.dropDuplicates([key])) as staged:
-            if dates := self.dates_of(staged):
-                unseen = staged.join(self.read(dates).select(key), key, "left_anti")
-                self._writer(unseen).mode("append").parquet(self._root.location)
+            if layout := self._layout(self._dated(staged)):
+                stored = self._read(self._root, self._stored_partitions(self._dated(staged), layout))
+                unseen = staged.join(stored.select(key), key, "left_anti")
+                self._writer(unseen, layout).mode("append").parquet(self._root.location)
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(UTC_DATE, date_of(self._time))
+
+    def _layout(self, rows: DataFrame) -> Layout:
+        """The buckets for the dates of ``rows``. A new date gets at least as many as the latest stored one.
+
+        It also notes how many days beyond their date the rows end, before any of them is written.
+        """
+        overhang = F.max(F.datediff(date_of("period_end"), UTC_DATE)) if "period_end" in rows.columns else F.lit(None)
+        sizes = rows.groupBy(UTC_DATE).agg(F.count("*"), overhang).collect()
+        if not sizes:
+            return {}
+        if overhangs := [days for *_, days in sizes if days is not None]:
+            note = self._root / _OVERHANGS / str(max(overhangs))
+            if not note.exists():
+                note.touch()
+
+        dates = [day for day, *_ in sizes] + sorted(_dates_in(self._root))[-1:]
+        stored = {partition.day: partition.n_buckets for partition in _partitions_in(self._root, dates)}
+        least, unit = stored[max(stored)] if stored else 1, ROWS_PER_BUCKET.get(self._spark)
+        return {day: stored.get(day) or max(least, math.isqrt(n_rows // unit)) for day, n_rows, _ in sizes}
+
+    def _bucket(self, layout: Layout) -> Column:
+        *rarer, usual = sorted(set(layout.values())) or [1]
+        choices = (F.when(F.col(UTC_DATE).isin([day for day in layout if layout[day] == n]), n) for n in rarer)
+        n_buckets = F.coalesce(*choices, F.lit(usual))
+        return F.concat_ws("_of_", F.pmod(F.hash(*self._owner), n_buckets), n_buckets)
+
+    def _stored_partitions(self, rows: DataFrame, layout: Layout) -> set[Partition]:
+        """The stored partitions into which ``rows`` fall."""
+        stored = _partitions_in(self._root, layout)
+        if all(partition.n_buckets == 1 for partition in stored):
+            return stored
+        return stored & {Partition(*row) for row in rows.select(UTC_DATE, self._bucket(layout)).distinct().collect()}
+
+    def _stage_and_publish(self, rows: DataFrame, layout: Layout) -> None:
+        if layout:
+            staging = self._root / _STAGING / uuid.uuid4().hex
+            self._writer(rows, layout).parquet(staging.location)
+            (staging / _READY).touch()
+            self._publish(staging)
+            staging.delete()
 
     def _finish_publishing(self) -> None:
         """Publish what a stopped writer left ready. Its folder is not this run's to remove, and stays."""
         if staging := self._unpublished():
-            self._publish(staging, len(self.dates_of(self._read_files(staging.location))))
-
-    def _publish(self, staging: StoragePath, n_dates: int) -> None:
-        self._overwrite_partitions(self._read_files(staging.location), n_dates)
+            self._publish(staging)
+
+    def _publish(self, staging: StoragePath) -> None:
+        for day in _dates_in(staging) - _dates_in(self._root):
+            (staging / f"{UTC_DATE}={day}").rename(self._root / f"{UTC_DATE}={day}")
+        replaced = self._root / _REPLACED / staging.name
+        for partition in _partitions_in(staging):
+            live = self._root / partition.folder
+            if live.exists():
+                replaced.make_folder()
+                live.rename(replaced / f"{partition.day}_{partition.bucket}")
+            (staging / partition.folder).rename(live)
         (staging / _READY).rename(staging / _DONE)
 
     def _unpublished(self) -> StoragePath | None:
@@ -105,39 +184,48 @@ class DatedTable:
         folders = (parent / name for name in parent.child_names())
         return next((folder for folder in folders if (folder / _READY).exists()), None)
 
-    def _overwrite_partitions(self, rows: DataFrame, n_dates: int) -> None:
-        groups_per_date = max(1, shuffle_partitions(self._spark) // max(1, n_dates))
-        writer = self._writer(rows, groups_per_date).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._root.location)
-
-    def _writer(self, rows: DataFrame, groups_per_date: int = 1) -> DataFrameWriter:
-        """Lay out each date as groups of zones, which Spark merges if small and splits if large.
+    def _writer(self, rows: DataFrame, layout: Layout) -> DataFrameWriter:
+        """Keeps a zone's day together in one file, so that readers can aggregate it before they shuffle.
 
-        A zone's day then lies together in one file, so readers can aggregate it before they shuffle.
+        Columns of the schema that ``rows`` lack are null.
         """
-        zones = [name for name in (ZONE, *PAIR_KEY) if name in self._schema.names]
-        group = F.pmod(F.hash(*zones), F.lit(groups_per_date))
+        absent = set(self._schema.names) - set(rows.columns)
+        nulls = {name: F.lit(None).cast(self._schema[name].dataType) for name in absent}
         return (
-            rows.select(*self._schema.names, self._date().alias(PARTITION), group.alias("_group"))
-            .hint("rebalance", PARTITION, "_group")
-            .drop("_group")
-            .sortWithinPartitions(PARTITION, *zones, self._time)
-            .write.partitionBy(PARTITION)
+            self._dated(rows.withColumns(nulls).select(*self._schema.names))
+            .withColumn(BUCKET, self._bucket(layout))
+            .hint("rebalance", UTC_DATE, BUCKET)
+            .sortWithinPartitions(UTC_DATE, BUCKET, *self._owner, self._time)
+            .write.partitionBy(UTC_DATE, BUCKET)
         )
 
-    def _date(self) -> Column:
-        return date_of(self._time)
+    def _read(self, folder: StoragePath, partitions: set[Partition]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(UTC_DATE, "date")
+        if not partitions:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema.add(BUCKET, "string")).option("basePath", folder.location)
+        paths = [f"{folder.location}/{partition.folder}" for partition in sorted(partitions)]
+        return reader.parquet(*paths).drop(BUCKET)
+
+
+def _dates_in(folder: StoragePath) -> set[date]:
+    return {date.fromisoformat(value) for (value,) in _values(folder, folder.child_names(), UTC_DATE)}
+
 
-    def _stored_dates(self) -> set[date]:
-        names = [name for name in self._root.child_names() if not name.startswith(("_", "."))]
-        if strangers := [name for name in names if not name.startswith(f"{PARTITION}=")]:
-            raise ValueError(f"{self._root.location} is not partitioned by {PARTITION}: it holds {strangers[0]}")
-        return {date.fromisoformat(name.removeprefix(f"{PARTITION}=")) for name in names}
+def _partitions_in(folder: StoragePath, dates: Iterable[date] | None = None) -> set[Partition]:
+    """The partitions of ``dates``, or all. Only the folders of those dates are listed."""
+    stored = _dates_in(folder)
+    wanted = stored if dates is None else stored & set(dates)
+    if not wanted:
+        return set()
+    pattern = "*" if wanted == stored else f"{{{','.join(map(str, wanted))}}}"
+    found = _values(folder, folder.matches(f"{UTC_DATE}={pattern}/*"), UTC_DATE, BUCKET)
+    return {Partition(date.fromisoformat(day), bucket) for day, bucket in found}
 
-    def _read_partitions(self, dates: set[date]) -> DataFrame:
-        return self._read_files(*(f"{self._root.location}/{PARTITION}={day}" for day in sorted(dates)))
 
-    def _read_files(self, *folders: str) -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+def _values(folder: StoragePath, paths: list[str], *columns: str) -> list[list[str]]:
+    """The partition values in the ``paths`` that are not hidden."""
+    visible = [path.split("/") for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
+    if strangers := [names[-1] for names in visible if not names[-1].startswith(f"{columns[-1]}=")]:
+        raise ValueError(f"{folder.location} is not partitioned by {columns[-1]}: it holds {strangers[0]}")
+    return [[name.partition("=")[2] for name in names] for names in visible]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.times import date_of, from_micros, to_micros
 from spotgrid.operators.extremes import OUTLIER_DEVIATIONS, is_outlier, with_zscore, zone_norms
-from spotgrid.schemas import PRICE, PRICE_KEY, ZONE
+from spotgrid.schemas import PRICE, PRICE_KEY, UTC_DATE, ZONE
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.streaming.runner import process_available
 from spotgrid.workspace import scratch_table
@@ -36,7 +36,7 @@ def raise_outlier_alerts(
         alerts.append_new(with_zscore(batch, norms).where(is_outlier(deviations)), "row_seq")
 
     process_available(feed.select("row_seq", *PRICE_KEY, PRICE), f"{folder}/checkpoint", apply)
-    return alerts.read()
+    return alerts.read().drop(UTC_DATE)
 
 
 def track_zone_silences(feed: DataFrame, folder: str, max_silence: timedelta = MAX_SILENCE) -> DataFrame:

@@ -5,15 +5,17 @@ continue.
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotgrid.functions.times import date_of
 from spotgrid.operators.daily import daily_stats
 from spotgrid.operators.decoupling import MAJOR_GAP, zone_spread
+from spotgrid.operators.pairs import with_pairs
 from spotgrid.operators.upserts import collapse_upserts
-from spotgrid.schemas import PAIR_KEY, PRICE_COLUMNS
+from spotgrid.plans.lookup import Lookup
+from spotgrid.schemas import PAIR_KEY, PRICE_COLUMNS, UTC_DATE, ZONE
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.sinks.history import SequencedHistory
 from spotgrid.streaming.runner import process_available
@@ -29,18 +31,18 @@ DECOUPLING_ALERTS = (
 
 
 def track_latest_prices(
-    feed: DataFrame, folder: str, on_change: Callable[[list[date], DataFrame], None] | None = None
+    feed: DataFrame, folder: str, on_change: Callable[[Lookup, SequencedHistory], None] | None = None
 ) -> DataFrame:
     """Maintain and return ``prices``, the current price of every zone and interval.
 
-    After each micro-batch, ``on_change`` is given the dates that it touched and their current prices.
+    After each micro-batch, ``on_change`` is given the zones and dates that it touched, and the prices.
     """
     prices = SequencedHistory(feed.sparkSession, f"{folder}/prices")
 
     def apply(batch: DataFrame) -> None:
-        dates = prices.apply(collapse_upserts(batch, "row_seq"))
+        prices.apply(collapse_upserts(batch, "row_seq"))
         if on_change:
-            on_change(dates, prices.read(dates))
+            on_change(prices.days_of(batch), prices)
 
     process_available(feed, f"{folder}/checkpoint", apply)
     return prices.read().select(*PRICE_COLUMNS, F.col("last_seq").alias("last_row_seq"))
@@ -49,15 +51,15 @@ def track_latest_prices(
 def track_daily_stats(feed: DataFrame, folder: str) -> DataFrame:
     """Maintain and return ``daily_stats`` of the current prices.
 
-    A revision can take back a day's extreme, so touched days are recomputed instead of adjusted.
+    A revision can take back a day's extreme, so the days of touched zones are recomputed, not adjusted.
     """
     stats = DatedTable(feed.sparkSession, f"{folder}/daily_stats", DAILY_STATS, time="date")
 
-    def refresh(dates: list[date], prices: DataFrame) -> None:
-        stats.replace(dates, daily_stats(prices))
+    def refresh(days: Lookup, prices: SequencedHistory) -> None:
+        stats.replace(days, lambda _: daily_stats(prices.read_days(days)))
 
     track_latest_prices(feed, folder, refresh)
-    return stats.read()
+    return stats.read().drop(UTC_DATE)
 
 
 def track_decoupling_alerts(feed: DataFrame, pairs: DataFrame, folder: str, threshold: float = MAJOR_GAP) -> DataFrame:
@@ -67,12 +69,17 @@ def track_decoupling_alerts(feed: DataFrame, pairs: DataFrame, folder: str, thre
     """
     alerts = DatedTable(feed.sparkSession, f"{folder}/alerts", DECOUPLING_ALERTS)
 
-    def refresh(dates: list[date], prices: DataFrame) -> None:
-        gaps = zone_spread(prices, pairs, "inner").where(F.col("price_diff") > threshold)
-        alerts.replace(dates, _raise_and_withdraw(alerts.read(dates), gaps))
+    def refresh(days: Lookup, prices: SequencedHistory) -> None:
+        pair_days = Lookup.computed(with_pairs(days.table, pairs).select(*PAIR_KEY, UTC_DATE).distinct())
+        both_sides = pair_days.table.select(F.explode(F.array(*PAIR_KEY)).alias(ZONE), UTC_DATE).distinct()
+        touched_pairs = pair_days.table.select(*PAIR_KEY).distinct()
+        spread = zone_spread(prices.read_days(Lookup.computed(both_sides)), touched_pairs, "inner")
+        gaps = spread.where(F.col("price_diff") > threshold).withColumn(UTC_DATE, date_of())
+        gaps = pair_days.join(gaps, [*PAIR_KEY, UTC_DATE], "left_semi")
+        alerts.replace(pair_days, lambda stored: _raise_and_withdraw(stored, gaps))
 
     track_latest_prices(feed, folder, refresh)
-    return alerts.read().where("is_open").drop("is_open")
+    return alerts.read().where("is_open").drop("is_open", UTC_DATE)
 
 
 def _raise_and_withdraw(stored: DataFrame, gaps: DataFrame) -> DataFrame:

@@ -6,11 +6,17 @@ from pyspark.sql import SparkSession
 
 from spotgrid.schemas import TABLES
 from spotgrid.session import local_session
-from spotgrid.settings import BROADCAST_BYTES, MATCHES_PER_ROW, ROWS_PER_GROUP
+from spotgrid.settings import BROADCAST_BYTES, MATCHES_PER_ROW, ROWS_PER_BUCKET, ROWS_PER_GROUP
 from tests.awkward_tables import awkward_tables
 from tests.builders import session_settings, write_tables
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """The session's clock is not UTC and has summer time, which no result may depend on."""
@@ -20,12 +26,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +51,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def tiny_limits(spark) -> Iterator[None]:
-    """Make small data take the plans meant for large data: no broadcasts, and most keys hot."""
-    limits = {BROADCAST_BYTES.key: "0", ROWS_PER_GROUP.key: "3", MATCHES_PER_ROW.key: "2"}
+    """Make small data take the plans meant for large data: no broadcasts, most keys hot, several buckets."""
+    limits = {BROADCAST_BYTES.key: "0", ROWS_PER_GROUP.key: "3", MATCHES_PER_ROW.key: "2", ROWS_PER_BUCKET.key: "3"}
     with session_settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

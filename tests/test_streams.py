@@ -95,6 +95,23 @@ def test_a_revision_withdraws_the_only_alert_of_a_day(spark, feed):
     assert_rows(track_decoupling_alerts(feed.after([listing(3, "ES", None)]), pairs, feed.folder), [])
 
 
+def test_a_late_row_refreshes_only_the_buckets_of_its_zone_and_its_pair(spark, feed, tmp_path, tiny_limits):
+    def run(*files: list[tuple]):
+        stats = track_daily_stats(feed.after(*files), str(tmp_path / "stats"))
+        alerts = track_decoupling_alerts(feed.after(), pairs, str(tmp_path / "alerts"))
+        return stats, alerts, set(tmp_path.glob("*/*/utc_date=*/zone_bucket=*/*.parquet"))
+
+    pairs = frame(spark, [(f"Z{i}", f"Z{i + 1}") for i in range(0, 60, 2)], schemas.ZONE_PAIRS)
+    *_, before = run([listing(i, f"Z{i}", 20 * i) for i in range(60)])
+    stats, alerts, after = run([listing(99, "Z1", 5)])
+
+    tables = [path.parents[2] for path in before]
+    assert all(tables.count(table) > 1 for table in tables)
+    assert sorted(path.parents[2] for path in before - after) == sorted(set(tables))
+    assert_rows(stats.select("day_max"), [(5 if i == 1 else 20 * i,) for i in range(60)])
+    assert_rows(alerts.select("zone_a"), [(f"Z{i}",) for i in range(2, 60, 2)])
+
+
 def test_a_late_row_shortens_a_silence(feed):
     ends = [listing(1, "PT", 1, "2025-10-01"), listing(2, "PT", 1, "2025-10-04")]
     assert_rows(track_zone_silences(feed.after(ends), feed.folder), [("PT", at("2025-10-01"), at("2025-10-04"), False)])
