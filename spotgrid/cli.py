@@ -19,7 +19,7 @@ from spotgrid.jobs.folder_load import load_xml_folder
 from spotgrid.jobs.ingest import backfill, daily_ingest
 from spotgrid.session import local_session
 from spotgrid.sinks.history import History, ParquetHistory, SequencedHistory
-from spotgrid.sinks.jdbc import JdbcHistory
+from spotgrid.sinks.jdbc import CONNECTIONS, JdbcHistory
 from spotgrid.sinks.reports import write_table
 from spotgrid.sources.service import REPLAY_TOKEN, HttpTransport, ReplayTransport
 from spotgrid.sources.tables import read_parquet, stream_parquet
@@ -104,7 +104,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> History:
     if not args.history.startswith("jdbc:"):
         return ParquetHistory(spark, args.history)
     login = {name: os.environ[variable] for name, variable in DATABASE_VARIABLES.items() if variable in os.environ}
-    return JdbcHistory(spark, args.history, args.table, login)
+    return JdbcHistory(spark, args.history, args.table, login, readers=args.connections, writers=args.connections)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_history(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("history", help="folder or JDBC URL of the history")
         sub.add_argument("--table", default="price_history", help="table name, for a JDBC URL")
+        sub.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel tasks, for a JDBC URL")
 
     for name, job, days, summary in (
         ("ingest", daily_ingest, DAILY_LOOKBACK_DAYS, "load the last days; exits with 1 if a run is rejected"),

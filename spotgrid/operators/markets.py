@@ -9,7 +9,7 @@ from spotgrid.functions.times import date_of
 from spotgrid.operators.decoupling import MAJOR_GAP, MINOR_GAP, zone_spread
 from spotgrid.operators.history import priced
 from spotgrid.operators.pairs import undirected
-from spotgrid.plans.components import connected_components
+from spotgrid.plans.components import components_by_joins, connected_components
 from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import PAIR_KEY, PRICE, PRICE_KEY, TIME_FIRST_KEY, ZONE
 from spotgrid.workspace import materialize
@@ -86,7 +86,7 @@ def coupled_regions(
         .where("coupled")
         .withColumnsRenamed(_AS_EDGE)
     )
-    regions = connected_components(edges.withColumn("graph", F.lit("all")), "graph", max_edges=links.count())
+    regions = components_by_joins(edges)
     return zones.join(regions.withColumnRenamed("node", ZONE), ZONE, "left").select(
         ZONE,
         F.coalesce("component", ZONE).alias("region_label"),
