@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid import schemas
+from spotgrid.functions.times import date_of
 from spotgrid.operators import daily, decoupling, extremes, profiles
+from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import PAIR_KEY, ZONE
 from spotgrid.sinks.reports import write_tables
 from spotgrid.sources.tables import read_parquet
@@ -21,18 +23,17 @@ def run_analysis(spark: SparkSession, history_location: str, pairs: DataFrame, o
 def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
     """Write all tables of findings into the new folder ``output`` and return the ``headlines`` table.
 
-    The hourly statistics, the daily statistics and the spread are each computed once for all the tables
-    that use them, and the remaining tables are read off the written ones.
+    The history is scanned four times: for the summaries by zone, hour and date, for the gaps between
+    neighbours, for the medians and for the outliers. All other tables are read off those results.
     """
     with scratch_folder(prices.sparkSession) as scratch:
-        shared = {
-            "hourly": profiles.hourly_stats(prices),
-            "days": daily.daily_stats(prices),
-            "spread": decoupling.zone_spread(prices, pairs),
-        }
-        hourly, days, spread = write_tables(shared, scratch).values()
+        shared = {"summaries": _summaries(prices), "spread": decoupling.condense(decoupling.zone_spread(prices, pairs))}
+        summaries, spread = write_tables(shared, scratch).values()
+        hourly, days = (summaries.where(F.col(name).isNotNull()) for name in ("hour", "date"))
+        zones = summaries.where(F.col("hour").isNull() & F.col("date").isNull())
+        norms = zones.select(ZONE, F.col("avg_price").alias("mean"), F.col("day_std").alias("deviation"))
         findings = {
-            "zone_overview": _zone_overview(prices),
+            "zone_overview": _zone_overview(zones),
             "hourly_avg": profiles.hourly_avg(hourly),
             "hourly_extremes": profiles.hourly_extremes(hourly),
             "day_type_stats": profiles.day_type_stats(prices),
@@ -41,7 +42,7 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
             "trend_change": daily.trend_change(days),
             "daily_volatility": daily.daily_volatility(days),
             "top_volatile_days": daily.top_volatile_days(days),
-            "price_outliers": extremes.price_outliers(prices),
+            "price_outliers": extremes.price_outliers(prices, norms=Lookup(norms.where(F.col("deviation") > 0))),
             "decoupling_summary": decoupling.decoupling_summary(spread, pairs),
             "decoupling_by_hour": decoupling.decoupling_by_hour(spread, pairs),
             "decoupling_by_date": decoupling.decoupling_by_date(spread),
@@ -61,16 +62,23 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
     return write_tables(conclusions, output)["headlines"]
 
 
-def _zone_overview(prices: DataFrame) -> DataFrame:
-    return prices.groupBy(ZONE).agg(
-        F.count("*").alias("n_rows"),
+def _summaries(prices: DataFrame) -> DataFrame:
+    """The same measures for each zone, each zone and ``hour``, and each zone and ``date``."""
+    timed = prices.withColumns({"hour": F.hour("period_start"), "date": date_of()})
+    return timed.groupingSets([[ZONE], [ZONE, "hour"], [ZONE, "date"]], ZONE, "hour", "date").agg(
+        *daily.daily_measures(),
+        *profiles.day_type_means(),
         F.min("period_start").alias("first_period"),
         F.max("period_start").alias("last_period"),
-        F.avg(profiles.weekday_price()).alias("weekday_mean"),
-        F.avg(profiles.weekend_price()).alias("weekend_mean"),
     )
 
 
+def _zone_overview(zones: DataFrame) -> DataFrame:
+    renamed = {"n_intervals": "n_rows", "weekday_avg": "weekday_mean", "weekend_avg": "weekend_mean"}
+    columns = [ZONE, "n_rows", "first_period", "last_period", "weekday_mean", "weekend_mean"]
+    return zones.withColumnsRenamed(renamed).select(*columns)
+
+
 def _headlines(tables: dict[str, DataFrame]) -> DataFrame:
     pair_zone = F.explode(F.array_distinct(F.array(*PAIR_KEY))).alias(ZONE)
     gaps = tables["decoupling_summary"].select(pair_zone, "major_count")
@@ -86,6 +94,8 @@ def _headlines(tables: dict[str, DataFrame]) -> DataFrame:
     return joined.select(
         ZONE,
         "n_rows",
+        "first_period",
+        "last_period",
         "cheapest_hour",
         "priciest_hour",
         "weekday_mean",

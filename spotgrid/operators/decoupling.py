@@ -36,6 +36,24 @@ def zone_spread(prices: DataFrame, pairs: DataFrame, how: str = "full") -> DataF
     return aligned.withColumn("price_diff", F.abs(F.col("price_a") - F.col("price_b")))
 
 
+def condense(spread: DataFrame, minor: float = MINOR_GAP, major: float = MAJOR_GAP) -> DataFrame:
+    """A smaller spread that gives the same counts and top events for these thresholds.
+
+    Major gaps keep their rows. The others of a pair, clock hour and tier become one row of ``n_intervals``.
+    """
+    place = {
+        "date": date_of(),
+        "hour": F.hour("period_start"),
+        "is_minor": _gap_above(minor),
+        "major_start": F.when(_gap_above(major), F.col("period_start")),
+    }
+    values = ["period_start", "price_a", "price_b", "price_diff"]
+    folded = spread.withColumns(place).groupBy(*PAIR_KEY, *place).agg(
+        *(F.max(name).alias(name) for name in values), F.count("*").alias("n_intervals")
+    )
+    return folded.select(*PAIR_KEY, *values, "n_intervals")
+
+
 def decoupled_intervals(spread: DataFrame, minor: float = MINOR_GAP, major: float = MAJOR_GAP) -> DataFrame:
     """The intervals with at least a minor gap, and whether it ``is_major``."""
     return spread.where(_gap_above(minor)).withColumn("is_major", _gap_above(major))
@@ -45,7 +63,7 @@ def decoupling_summary(
     spread: DataFrame, pairs: DataFrame, minor: float = MINOR_GAP, major: float = MAJOR_GAP
 ) -> DataFrame:
     """For every pair, the number and share of minor and major gaps. Minor includes major."""
-    counts = spread.groupBy(*PAIR_KEY).agg(*_tier_counts(minor, major))
+    counts = spread.groupBy(*PAIR_KEY).agg(*_tier_counts(spread, minor, major))
     total = F.col("total_intervals")
     return _zero_where_absent(pairs, counts).select(
         *PAIR_KEY,
@@ -91,7 +109,7 @@ def top_decoupling_days(by_date: DataFrame, k: int = 10) -> DataFrame:
 def top_decoupling_events(spread: DataFrame, threshold: float = MAJOR_GAP, k: int = 10) -> DataFrame:
     """Each pair's ``k`` widest gaps above ``threshold``, rounded to the cent only after ranking."""
     widest_first = [F.desc("price_diff"), F.asc("period_start")]
-    ranked = top_per_group(spread.where(_gap_above(threshold)), PAIR_KEY, widest_first, k)
+    ranked = top_per_group(spread.where(_gap_above(threshold)).drop("n_intervals"), PAIR_KEY, widest_first, k)
     return ranked.withColumns({name: F.bround(name, 2) for name in ("price_a", "price_b", "price_diff")})
 
 
@@ -102,7 +120,7 @@ def decoupling_report(spread: DataFrame, minor: float = MINOR_GAP, major: float
     """
     timed = spread.withColumns({"hour": F.hour("period_start"), "date": date_of()})
     counts = timed.groupingSets([[*PAIR_KEY, "hour"], [*PAIR_KEY, "date"]], *PAIR_KEY, "hour", "date").agg(
-        *_tier_counts(minor, major), F.max("price_diff").alias("max_gap")
+        *_tier_counts(spread, minor, major), F.max("price_diff").alias("max_gap")
     )
     of_hour = F.create_map(F.lit("hour"), F.lpad(F.col("hour").cast("string"), 2, "0"))
     of_date = F.map_from_arrays(
@@ -117,6 +135,25 @@ def decoupling_report(spread: DataFrame, minor: float = MINOR_GAP, major: float
     )
 
 
+def decoupling_drivers(report: DataFrame) -> DataFrame:
+    """From ``decoupling_report``: how strongly each pair's major gaps depend on the hour, date and day type.
+
+    ``chi_square`` is Pearson's statistic of independence and ``cramers_v`` its scaling to 0..1. Both
+    are null if the ``factor`` has one value, or if all or no intervals are decoupled.
+    """
+    size, decoupled = F.col("total_intervals"), F.col("major_count")
+    n, share = F.sum(size), F.sum(decoupled) / F.sum(size)
+    between_groups = F.greatest(F.sum(decoupled / size * decoupled) - share * F.sum(decoupled), F.lit(0.0))
+    chi_square = F.when(F.count("*") > 1, F.try_divide(between_groups, share * (1 - share)))
+    factors = report.where(F.col("breakdown") != "all").groupBy(*PAIR_KEY, F.col("breakdown").alias("factor"))
+    return factors.agg(
+        n.alias("n_intervals"),
+        F.count("*").alias("n_groups"),
+        chi_square.alias("chi_square"),
+        F.sqrt(chi_square / n).alias("cramers_v"),
+    )
+
+
 def decoupling_episodes(prices: DataFrame, pairs: DataFrame, threshold: float = MAJOR_GAP) -> DataFrame:
     """Each unbroken stretch in which a pair's gap stays above ``threshold``, with its length and size."""
     shared = align_pairs(priced(prices), pairs, "period_start", {PRICE: "price", "period_end": "end"}, "inner")
@@ -146,17 +183,23 @@ def _gap_above(threshold: float) -> Column:
     return F.col("price_diff") > threshold
 
 
-def _tier_counts(minor: float, major: float) -> list[Column]:
+def _count(spread: DataFrame, above: float | None = None) -> Column:
+    """Aggregate: the intervals, or those with a gap ``above`` a threshold, of a plain or a condensed spread."""
+    n_intervals = F.col("n_intervals") if "n_intervals" in spread.columns else F.lit(1)
+    return F.sum(n_intervals if above is None else F.when(_gap_above(above), n_intervals).otherwise(0))
+
+
+def _tier_counts(spread: DataFrame, minor: float, major: float) -> list[Column]:
     return [
-        F.count("*").alias("total_intervals"),
-        F.count_if(_gap_above(minor)).alias("minor_count"),
-        F.count_if(_gap_above(major)).alias("major_count"),
+        _count(spread).alias("total_intervals"),
+        _count(spread, minor).alias("minor_count"),
+        _count(spread, major).alias("major_count"),
     ]
 
 
 def _count_decoupled(spread: DataFrame, bucket: Column, threshold: float) -> DataFrame:
     return spread.groupBy(*PAIR_KEY, bucket).agg(
-        F.count_if(_gap_above(threshold)).alias("decoupled_intervals"), F.count("*").alias("total_intervals")
+        _count(spread, threshold).alias("decoupled_intervals"), _count(spread).alias("total_intervals")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.rounding import deviation_to_cents, mean_to_cents, midpoint_to_cents, percentage
-from spotgrid.functions.statistics import TIE_TOLERANCE, sample_deviation
+from spotgrid.functions.statistics import TIE_TOLERANCE, sample_deviation, varies
 from spotgrid.functions.times import HOURS_PER_DAY, date_of, is_weekend
 from spotgrid.operators.clocks import with_local_time
 from spotgrid.operators.history import priced
@@ -19,11 +19,16 @@ from spotgrid.schemas import PRICE, ZONE
 
 def hourly_stats(prices: DataFrame) -> DataFrame:
     """Per zone and hour of day, the mean price overall, on weekdays and on weekends."""
-    return prices.groupBy(ZONE, F.hour("period_start").alias("hour")).agg(
-        F.avg(PRICE).alias("avg_price"),
-        F.avg(weekday_price()).alias("weekday_avg"),
-        F.avg(weekend_price()).alias("weekend_avg"),
-    )
+    hours = prices.groupBy(ZONE, F.hour("period_start").alias("hour"))
+    return hours.agg(F.avg(PRICE).alias("avg_price"), *day_type_means())
+
+
+def day_type_means() -> list[Column]:
+    """Aggregates: the mean price on weekdays and on weekends."""
+    return [
+        F.avg(F.when(~is_weekend(), F.col(PRICE))).alias("weekday_avg"),
+        F.avg(F.when(is_weekend(), F.col(PRICE))).alias("weekend_avg"),
+    ]
 
 
 def hourly_avg(hourly: DataFrame) -> DataFrame:
@@ -67,11 +72,30 @@ def day_type_moments(prices: DataFrame) -> DataFrame:
 
 
 def day_type_stats(prices: DataFrame) -> DataFrame:
-    """``day_type_moments`` with the exact median."""
-    keys = [ZONE, "is_weekend"]
-    middles = quantile_brackets(prices.withColumn("is_weekend", is_weekend()), keys, [50])
-    median = midpoint_to_cents(F.col("lower"), F.col("upper")).alias("median_price")
-    return day_type_moments(prices).join(middles, keys, "left").select(*keys, "mean_price", median, "std_price")
+    """``day_type_moments`` with the exact median, from one scan.
+
+    Rows are counted by price first, so the window over a zone sees each price once, however many rows have it.
+    """
+    keys, price, copies = [ZONE, "is_weekend"], F.col(PRICE), F.col("copies")
+    counts = prices.groupBy(ZONE, is_weekend().alias("is_weekend"), PRICE).agg(F.count(PRICE).alias("copies"))
+    ascending = Window.partitionBy(*keys).orderBy(PRICE)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.withColumns(
+        {
+            "rank": F.sum(copies).over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
+            "n": F.sum(copies).over(whole),
+            "total": F.sum(price * copies).over(whole),
+        }
+    )
+    n = F.col("n")
+    middle = F.when(n.between(2 * (F.col("rank") - copies), 2 * F.col("rank")), price)
+    squares = F.sum(copies * (price - F.try_divide("total", n)) ** 2)
+    deviation = F.when(varies(price), F.sqrt(squares / (F.sum(copies) - 1))).when(F.sum(copies) > 1, 0.0)
+    return ranked.groupBy(*keys).agg(
+        mean_to_cents(price, copies).alias("mean_price"),
+        midpoint_to_cents(F.min(middle), F.max(middle)).alias("median_price"),
+        deviation_to_cents(deviation).alias("std_price"),
+    )
 
 
 def weekend_pct_diff(day_types: DataFrame) -> DataFrame:
@@ -130,11 +154,3 @@ def price_duration_curve(prices: DataFrame, step_pct: int = 5) -> DataFrame:
     brackets = quantile_brackets(prices, [ZONE], list(range(100, -1, -step_pct)))
     price = F.col("lower") + (F.col("upper") - F.col("lower")) * F.col("fraction")
     return brackets.select(ZONE, (100 - F.col("percent")).alias("share_pct"), price.alias("price"))
-
-
-def weekday_price() -> Column:
-    return F.when(~is_weekend(), F.col(PRICE))
-
-
-def weekend_price() -> Column:
-    return F.when(is_weekend(), F.col(PRICE))

@@ -14,7 +14,8 @@ from spotgrid.workspace import new_folder
 def market_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tables of all analyses and return each zone's headline findings."""
     history = table_path(data_dir, "price_history")
-    return run_analysis(spark, history, read_pairs(spark, data_dir), new_folder(spark, "analysis"))
+    headlines = run_analysis(spark, history, read_pairs(spark, data_dir), new_folder(spark, "analysis"))
+    return headlines.drop("first_period", "last_period")
 
 
 MARKET_ANALYSIS_REPORT_SQL = f"""

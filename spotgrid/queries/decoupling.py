@@ -194,3 +194,30 @@ SELECT zone_a, zone_b, count(price_diff) AS n_intervals,
        count(*) FILTER (price_a - price_b < -10) AS b_dearer
 FROM zone_pairs LEFT JOIN (FROM spread WHERE price_diff IS NOT NULL) USING (zone_a, zone_b) GROUP BY 1, 2
 """
+
+
+def decoupling_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pair's decoupling is noise: how much it depends on the hour, the date and the day type."""
+    return decoupling.decoupling_drivers(decoupling.decoupling_report(zone_spread(spark, data_dir)))
+
+
+DECOUPLING_DRIVERS_SQL = f"""
+WITH {SPREAD_SQL},
+factors AS (
+    SELECT zone_a, zone_b, unnest(['hour', 'date', 'day_type']) AS factor,
+           unnest([hour::VARCHAR, date::VARCHAR, day_type]) AS value, price_diff
+    FROM spread
+),
+cells AS (
+    SELECT zone_a, zone_b, factor, value, count(*) AS n, count(*) FILTER (price_diff > 10) AS observed
+    FROM factors GROUP BY ALL
+),
+expectations AS (
+    SELECT *, n * (sum(observed) OVER whole / sum(n) OVER whole) AS expected
+    FROM cells WINDOW whole AS (PARTITION BY zone_a, zone_b, factor)
+)
+SELECT zone_a, zone_b, factor, sum(n)::BIGINT AS n_intervals, count(*) AS n_groups,
+       if(n_groups > 1, sum((observed - expected) ^ 2 * n / nullif(expected * (n - expected), 0)), NULL) AS chi_square,
+       sqrt(chi_square / n_intervals) AS cramers_v
+FROM expectations GROUP BY zone_a, zone_b, factor
+"""

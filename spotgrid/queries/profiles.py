@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotgrid.operators import profiles
+from spotgrid.operators import profiles, storage
 from spotgrid.queries.common import PRICED_SQL, half_even_sql, percentage_sql
+from spotgrid.sinks.reports import write_table
 from spotgrid.sources.tables import read_history, read_pairs, read_zones
+from spotgrid.workspace import new_folder
 
 _HOURLY_SQL = """
 hourly AS (
@@ -168,3 +170,9 @@ SELECT bidding_zone, unnest(range(0, 101, 5))::INT AS share_pct, unnest(prices)
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.hourly_stats(read_history(spark, data_dir))
+
+
+def storage_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the best hourly schedule of a 4 MWh battery, and return its profit per zone and day."""
+    schedule = storage.battery_schedule(read_history(spark, data_dir))
+    return storage.daily_profit(write_table(schedule, new_folder(spark, "battery-schedule")))

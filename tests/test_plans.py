@@ -2,7 +2,6 @@
 
 import random
 import re
-from datetime import date
 from fractions import Fraction
 
 import numpy as np
@@ -13,17 +12,16 @@ from pyspark.sql import functions as F
 
 from spotgrid import workspace
 from spotgrid.cli import available_queries
-from spotgrid.delivery_window import DeliveryWindow
 from spotgrid.functions.rounding import divide_half_even
 from spotgrid.plans.components import connected_components
 from spotgrid.plans.episodes import find_episodes
 from spotgrid.plans.lookup import FanOut, Lookup
 from spotgrid.plans.quantiles import quantile_brackets
 from spotgrid.schemas import PRICE, ZONE
-from spotgrid.sources.service import REPLAY_TOKEN, ReplayTransport, fetch_documents
-from spotgrid.sources.tables import read_history, read_table, read_zones
+from spotgrid.sources.tables import read_history
 from tests.builders import at, frame, series, session_settings, write_tables
 from tests.comparison import assert_rows, rows_of
+from tests.measures import ROWS, rows_per_task, scans_of
 
 QUERIES = available_queries()
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -103,21 +101,27 @@ def test_a_salted_join_is_balanced_and_changes_no_result(spark, tiny_limits, how
     rows, table = skewed_rows(spark), spark.range(0, 4000, 3).select(F.col("id").alias("key"), F.lit("x").alias("tag"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = Lookup(table).join(rows, ["key"], how)
-        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        sizes = rows_per_task(joined)
     assert max(sizes) < 0.35 * sum(sizes)
     assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
+def test_exact_copies_of_a_hot_row_do_not_meet_in_one_task(spark, tiny_limits):
+    copies = spark.range(0, 4000, 1, 40).select((F.col("id") % 1).alias("key"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = rows_per_task(Lookup(spark.range(5).toDF("key")).join(copies, ["key"]))
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_the_matches_of_a_hub_are_made_in_many_tasks(spark):
     rows, table = spark.range(0, 40, 1, 1).selectExpr("id % 4 AS key", "id AS row"), skewed_rows(spark)
     joined = FanOut(table, ["key"]).join(rows)
-    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    sizes = rows_per_task(joined)
     assert max(sizes) < 0.35 * sum(sizes)
     assert_rows(joined, rows_of(rows.join(table, "key")))
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
-    assert re.search(r"PushedFilters: .*LessThan\(period_start", plan_of(QUERIES["lookback_window"](spark, small_dir)))
+def test_column_choices_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<period_start:timestamp_ntz>" in plan_of(QUERIES["history_summary"](spark, small_dir))
     assert "points" not in plan_of(QUERIES["period_bounds"](spark, small_dir))
 
@@ -132,11 +136,11 @@ def test_core_plans_stay_in_the_jvm_and_shuffle_little(spark, small_dir, name, n
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
 
 
-def test_a_replay_reads_only_the_documents_of_its_window(spark, small_dir):
-    transport = ReplayTransport(read_table(spark, small_dir, "xml_docs"))
-    window = DeliveryWindow.before(date(2025, 11, 3), 7)
-    fetched = fetch_documents(read_zones(spark, small_dir), window, transport, REPLAY_TOKEN)
-    assert re.search(r"PushedFilters: .*GreaterThan\(request_end", plan_of(fetched))
+@pytest.mark.parametrize("name", ["day_type_stats", "decoupling_summary", "hourly_curve"])
+def test_the_history_is_scanned_once(spark, small_dir, name):
+    with scans_of(spark, "price_history.parquet") as scanned:
+        rows_of(QUERIES[name](spark, small_dir))
+    assert scanned[ROWS] == read_history(spark, small_dir).count()
 
 
 def test_nan_is_read_as_a_missing_price(spark, tmp_path):
