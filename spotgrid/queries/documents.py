@@ -77,6 +77,12 @@ def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(runs.run_log(checked), new_folder(spark, "run-log"))
 
 
+def ingest_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table with each run's rows per zone and the part of the requested time that got prices."""
+    with scratch_table(documents.check_documents(read_table(spark, data_dir, "xml_docs"))) as checked:
+        return write_table(runs.zone_coverage(checked), new_folder(spark, "zone-coverage"))
+
+
 def _checked_and_reported(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     folder = new_folder(spark, "documents")
     checked = write_table(documents.check_documents(read_table(spark, data_dir, "xml_docs")), f"{folder}/checked")

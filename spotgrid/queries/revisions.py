@@ -4,10 +4,11 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotgrid.operators import revisions
 from spotgrid.queries.common import LATEST_LISTINGS_SQL
-from spotgrid.sinks.reports import write_table
+from spotgrid.sinks.reports import write_counted
 from spotgrid.sources.tables import read_table, read_zones
 from spotgrid.workspace import new_folder
 
@@ -25,10 +26,11 @@ changes AS (
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-listed row of each zone and interval. The number of rows removed is logged."""
     feed = read_table(spark, data_dir, "price_feed")
-    kept = write_table(revisions.dedup_keep_last(feed), new_folder(spark, "latest-prices"))
-    if n_removed := feed.count() - kept.count():
+    latest = revisions.last_listings(feed)
+    kept, n_removed = write_counted(latest, new_folder(spark, "latest-prices"), F.sum("n_replaced"))
+    if n_removed:
         log.warning("Resolving revisions removed %d rows", n_removed)
-    return kept
+    return kept.drop("n_replaced")
 
 
 DEDUP_KEEP_LAST_SQL = f"""

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +19,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_counted(rows: DataFrame, path: str, count: Column) -> tuple[DataFrame, int]:
+    """``write_table``, with the aggregate ``count`` of the rows, which is taken while they are written."""
+    observation = Observation()
+    table = write_table(rows.observe(observation, count.alias("count")), path)
+    return table, observation.get["count"] or 0
+
+
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several independent tables at once, each under its name in ``folder``."""
     return _side_by_side(tables, lambda name: write_table(tables[name], f"{folder}/{name}"))
@@ -26,7 +34,7 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFra
 def report_rows(rows: DataFrame, folder: str, name: str) -> int:
     """Keep ``rows`` as the table ``name`` in ``folder``, warn if there are any, and return their number."""
     path = f"{folder}/{name}"
-    n_rows = write_table(rows, path).count()
+    _, n_rows = write_counted(rows, path, F.count("*"))
     if n_rows:
         log.warning("%s: %d, listed in %s", name.replace("_", " ").capitalize(), n_rows, path)
     return n_rows

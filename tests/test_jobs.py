@@ -1,6 +1,7 @@
 """The batch jobs and their command line. All documents here, the broken ones too, are made up."""
 
 import logging
+import re
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from spotgrid.jobs.catch_up import catch_up, read_ledger
 from spotgrid.jobs.daily_stats import DailyStatsTable
 from spotgrid.jobs.folder_load import load_xml_folder
 from spotgrid.jobs.ingest import backfill, daily_ingest
+from spotgrid.operators.documents import check_documents
 from spotgrid.operators.upserts import upsert_merge
 from spotgrid.queries import blocks, loading, revisions
 from spotgrid.sinks.history import ParquetHistory, SequencedHistory
@@ -22,6 +24,7 @@ from tests.awkward_tables import BAD_BLOCKS
 from tests.builders import at, document_xml, frame, period_xml, response, series, write_file
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.document_model import documents_in
+from tests.measures import ROWS, scans_of
 from tests.test_queries_match_sql import SQL
 
 RUN_DAY = date(2025, 11, 3)
@@ -59,11 +62,12 @@ def test_a_load_skips_empty_zones_and_reports_its_counts(spark, zones, history):
     )
     report = daily_ingest(zones, transport, REPLAY_TOKEN, history, RUN_DAY)
 
-    assert_rows(history.read(), hour_rows("PT", 2))
+    assert_rows(history.read().drop("utc_date"), hour_rows("PT", 2))
     assert (report.rows_parsed, report.rows_removed, report.rows_saved) == (4, 2, 2)
     assert (report.unusable_documents, report.rejected_runs, report.skipped_zones) == (1, 1, 1)
     assert_rows(spark.read.parquet(f"{report.folder}/skipped_zones").select("bidding_zone"), [("ES",)])
     assert_rows(spark.read.parquet(f"{report.folder}/rejected_runs"), [(2, 1)])
+    assert_rows(spark.read.parquet(f"{report.folder}/rows_per_zone"), [("PT", 4), ("ES", 0)])
 
 
 @pytest.mark.parametrize("spain_answers", [(503, None), (200, "<cut"), (200, document_xml())])
@@ -82,7 +86,7 @@ def test_a_backfill_is_the_same_when_split_or_repeated(spark, zones, history):
     for days_per_request in (2, 21):
         report = backfill(zones, transport, REPLAY_TOKEN, history, RUN_DAY, days_per_request=days_per_request)
         assert report.rows_parsed == 2
-        assert_rows(history.read(), hour_rows("PT", 1))
+        assert_rows(history.read().drop("utc_date"), hour_rows("PT", 1))
 
 
 BACKLOG = [
@@ -125,6 +129,21 @@ def test_catching_up_after_a_stop_and_with_a_late_run(spark, tmp_path, monkeypat
     assert_caught_up(spark, history, ledger)
 
 
+def test_a_plain_upsert_keeps_the_order_that_catching_up_relies_on(spark, history, tmp_path):
+    sequenced, ledger = SequencedHistory(spark, str(tmp_path / "history")), str(tmp_path / "ledger")
+    catch_up(frame(spark, [response(5, 5, "PT", document_xml(hour_at(50)))], schemas.XML_DOCS), sequenced, ledger)
+    history.upsert(frame(spark, hour_rows("ES", 7)))
+    catch_up(frame(spark, [response(3, 3, "PT", document_xml(hour_at(30)))], schemas.XML_DOCS), sequenced, ledger)
+    assert_rows(history.read().drop("utc_date"), hour_rows("PT", 50) + hour_rows("ES", 7))
+
+
+def test_a_series_below_a_wrapper_is_named_in_the_verdict(spark):
+    nested = re.sub("<TimeSeries>.*</TimeSeries>", r"<Body>\g<0></Body>", document_xml(hour_at(1)))
+    checked = check_documents(frame(spark, [response(1, 1, "PT", nested)], schemas.XML_DOCS))
+    detail = "0 slots; ignored 1 TimeSeries below a wrapper element"
+    assert_rows(checked.select("status", "detail"), [("empty", detail)])
+
+
 def test_landed_files_give_back_labels_and_bodies(spark, awkward_dir, tmp_path):
     landing = str(tmp_path / "landing zone")
     landed = [doc for doc in documents_in(awkward_dir) if not doc.failed and doc.xml_text is not None]
@@ -161,12 +180,14 @@ def test_refreshing_daily_stats_again_changes_nothing(spark, awkward_dir, tmp_pa
     stats.build(prices)
     stats.refresh(prices, batch)
     stats.refresh(upsert_merge(prices, batch).drop("outcome"), batch)
-    assert_matches_sql(stats.read(), loading.INCREMENTAL_DAILY_STATS_SQL, awkward_dir)
+    assert_matches_sql(stats.read().drop("utc_date"), loading.INCREMENTAL_DAILY_STATS_SQL, awkward_dir)
 
 
-def test_the_analysis_writes_its_tables_and_never_overwrites(spark, small_dir, tmp_path):
+def test_the_analysis_writes_its_tables_from_four_scans_and_never_overwrites(spark, small_dir, tmp_path):
     arguments = spark, table_path(small_dir, "price_history"), read_pairs(spark, small_dir), str(tmp_path)
-    run_analysis(*arguments)
+    with scans_of(spark, "price_history.parquet") as scanned:
+        run_analysis(*arguments)
+    assert scanned[ROWS] == 4 * read_history(spark, small_dir).count()
     written = {path.name for path in tmp_path.iterdir()}
     assert written - set(SQL) == {"headlines", "zone_overview", "decoupling_by_date"}
     assert len(written) == 21
@@ -190,7 +211,7 @@ def test_the_command_line_loads_and_signals_rejected_runs(spark, history, tmp_pa
     assert cli.main(command) == 0
     write_file(tmp_path / "docs" / "bad.parquet", BACKLOG[2:], schemas.XML_DOCS)
     assert cli.main(command) == 1
-    assert_rows(history.read(), hour_rows("PT", 2))
+    assert_rows(history.read().drop("utc_date"), hour_rows("PT", 2))
 
 
 def test_the_command_line_does_not_analyse_a_mistyped_history(spark, tmp_path):
