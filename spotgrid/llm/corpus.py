@@ -1,7 +1,8 @@
 """What the operators assume of a table of documents.
 
 It has an integer ``doc_id`` and a string ``text``, either of which may be null. Reports read these two
-columns only. Filters hand every other column through untouched, whatever it is called.
+columns only. Filters hand every other column through untouched, whatever it is called. Texts are always
+processed whole, however long, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable

@@ -8,6 +8,7 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from spotgrid.llm.batches import struct_array
 from spotgrid.llm.corpus import SPACED_WORD
@@ -18,6 +19,8 @@ HASH_BYTES = 2
 _WORD_BYTES = byte_classes(SPACED_WORD)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+Counts = int | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class MinHashScheme:
@@ -69,7 +72,8 @@ class MinHashScheme:
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def reaches_threshold(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray | bool:
+    def reaches_threshold(self, shared: Counts, total: Counts) -> Counts:
+        """Whether ``shared`` is enough of ``total``, in integer arithmetic."""
         return shared * self._exact_threshold.denominator >= total * self._exact_threshold.numerator
 
     def shingle_sets(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,8 @@
 4. A neighbourhood too large for a tile is first compared block by block. Its remaining pairs are then
    covered by tiles that hold a node outside its largest component, so a huge group of mutual near
    copies costs linear work, and no candidate is skipped unless it is connected already.
+5. Documents that share only boilerplate crowd a neighbourhood without linking up. Where that would
+   take very many tiles, shingles are counted first, and the nodes with too many of their own drop out.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotgrid.llm.batches import text_function, whole_groups
+from spotgrid.llm.batches import list_array, text_function, whole_groups
 from spotgrid.llm.corpus import IDENTITY, identity, whole_text
 from spotgrid.llm.minhash import HASH_BYTES, MinHashScheme
 from spotgrid.llm.texts import ranges
@@ -33,6 +35,8 @@ from spotgrid.workspace import new_folder, store
 BLOCK_NODES = 256
 # A node weighs as one more for each so many shingles, which bounds the text in a block.
 _SHINGLES_PER_NODE = 4096
+# From this many blocks in a neighbourhood, counting its shingles is cheaper than pairing its blocks.
+_MANY_BLOCKS = 32
 _SKETCH_SLICE_BYTES = 512 * 1024
 _ROWS_PER_STEP = 512
 # Two nodes of a tile are compared if their sides, as bits, add up to both.
@@ -85,8 +89,7 @@ def _classes(docs: DataFrame, scheme: MinHashScheme, block_nodes: int, tables: W
     distinct = distinct.agg(*(F.min(name).alias(name) for name in ("id_key", "doc_id")), F.count("*").alias("copies"))
     nodes = tables.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    link = partial(_verified_links, docs, scheme, tables)
-    leaves = _connect(_neighbourhoods(nodes, scheme, tables), link, block_nodes, tables)
+    leaves = _connect(docs, scheme, tables, _neighbourhoods(nodes, scheme, tables), block_nodes)
 
     labelled = _labelled(nodes.select("node", "digest", "doc_id", "copies"), leaves)
     groups = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size"))
@@ -117,9 +120,10 @@ def _neighbourhoods(nodes: DataFrame, scheme: MinHashScheme, tables: WorkTables)
 
 
 def _connect(
-    members: DataFrame, link: Callable[[DataFrame], DataFrame], block_nodes: int, tables: WorkTables
+    docs: DataFrame, scheme: MinHashScheme, tables: WorkTables, members: DataFrame, block_nodes: int
 ) -> Lookup:
     """The ``component`` of every ``node`` that is linked to a smaller one."""
+    link = partial(_verified_links, docs, scheme, tables)
     sizes = members.groupBy("anchor").agg(_count_blocks(F.lit(True), block_nodes).alias("n_blocks"))
     large = tables.lookup(sizes.where(F.col("n_blocks") > 1))
     leaves = Lookup(component_leaves(tables.compact(link(_tiles_within_blocks(members, large)))))
@@ -127,6 +131,8 @@ def _connect(
         return leaves
 
     crowded = _labelled(large.join(members, ["anchor"], "left_semi"), leaves)
+    if large.table.where(F.col("n_blocks") >= _MANY_BLOCKS).count():
+        crowded = _loners(docs, scheme, tables, crowded).join(crowded, ["node"], "left_anti")
     bridges = link(_tiles_across_components(crowded, block_nodes, tables))
     bridges, n_bridges = tables.store_measured(bridges, F.count("*"))
     if not n_bridges:
@@ -134,6 +140,27 @@ def _connect(
     return Lookup(component_leaves(bridges.union(leaves.table.select("component", "node"))))
 
 
+def _loners(docs: DataFrame, scheme: MinHashScheme, tables: WorkTables, nodes: DataFrame) -> Lookup:
+    """The ``nodes`` that provably link to none of the others, since too few of their shingles occur in any."""
+
+    def shingle_lists(batch: pa.Array) -> pa.Array:
+        shingles, bounds = scheme.shingle_sets(batch)
+        return list_array(bounds, shingles.view(np.int64))
+
+    shingle = F.explode_outer(text_function(shingle_lists, "array<long>")("text")).alias("shingle")
+    shingles = _with_texts(docs, tables, nodes.select(*IDENTITY, "node", "n_shingles")).select("*", shingle)
+    holders = shingles.groupBy("shingle").agg(F.count("*"), F.min("node"), F.min("n_shingles"))
+    own = holders.toDF("shingle", "n", "node", "size").where(F.col("n") == 1).groupBy("node", "size").count()
+    may_link = scheme.reaches_threshold(F.col("size") - F.col("count"), F.col("size"))
+    return tables.lookup(own.where(~may_link).select("node"))
+
+
+def _with_texts(docs: DataFrame, tables: WorkTables, nodes: DataFrame) -> DataFrame:
+    """Each of the ``nodes`` once, with its text."""
+    texts = tables.lookup(nodes.distinct()).join(docs.select(*identity(), "text"), IDENTITY)
+    return texts.withColumn("text", whole_text()).dropDuplicates(IDENTITY)
+
+
 def _labelled(nodes: DataFrame, leaves: Lookup) -> DataFrame:
     return leaves.join(nodes, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
 
@@ -180,9 +207,7 @@ def _verified_links(docs: DataFrame, scheme: MinHashScheme, tables: WorkTables,
     """Links ``low`` < ``high`` between labels that connect all that the tiles' near duplicates connect."""
     tiles = tiles.select(*_TILE_COLUMNS)
     credible = tables.store(_over_tiles(tiles, partial(_screen, scheme), tiles.schema))
-    wanted = tables.lookup(credible.select(*IDENTITY).distinct())
-    texts = wanted.join(docs.select(*identity(), "text"), IDENTITY, "left_semi")
-    texts = texts.select(*IDENTITY, whole_text().alias("text")).dropDuplicates(IDENTITY)
+    texts = _with_texts(docs, tables, credible.select(*IDENTITY))
     return _over_tiles(credible.join(texts, IDENTITY), partial(_verify, scheme), "low long, high long")
 
 

@@ -46,10 +46,10 @@ def write_token_records(
 ) -> None:
     """Write one record for each row of ``docs`` into the new ``folder``: the text's ids, then ``end_id``.
 
-    Records ascend by ``doc_id`` within and across shards. Null ids come last, rows with one id are
-    ordered by their bytes, and repeated rows are all written. A null text counts as empty. Ids take
-    two bytes if the vocabulary allows, else four. There are up to ``n_shards`` files, by default one
-    per shuffle partition. The folder must be one that PyArrow can reach.
+    Records ascend by ``doc_id`` within and across shards. Null ids come last, rows with one id share
+    a shard and are ordered by their bytes, and repeated rows are all written. A null text counts as
+    empty. Ids take two bytes if the vocabulary allows, else four. There are up to ``n_shards`` files,
+    by default one per shuffle partition. The folder must be one that PyArrow can reach.
     """
     spark = docs.sparkSession
     root = StoragePath(spark, folder)

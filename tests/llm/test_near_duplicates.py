@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from spotgrid.llm import near_duplicates, queries
 from spotgrid.llm.minhash import MinHashScheme
@@ -64,14 +65,27 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     assert_rows(remove_near_duplicates(documents(spark, docs)), with_extras(list(kept)))
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, tiny_limits, monkeypatch):
-    link, n_tile_rows = near_duplicates._verified_links, []
+@pytest.fixture
+def n_tile_rows(monkeypatch) -> list[int]:
+    """How many rows the tiles within blocks had, and then the tiles across components."""
+    link, sizes = near_duplicates._verified_links, []
 
     def counting(*arguments):
-        n_tile_rows.append(arguments[-1].count())
+        sizes.append(arguments[-1].count())
         return link(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    return sizes
+
+
+def test_documents_that_share_only_boilerplate_are_not_paired_up(spark, n_tile_rows):
+    boilerplate = " ".join(prose(random.Random(3), 75))
+    docs = [(i, boilerplate + "".join(f" own{i}-{j}" for j in range(20))) for i in range(300)]
+    assert near_duplicate_classes(documents(spark, docs), block_nodes=2).where("kept").count() == len(docs)
+    assert n_tile_rows[0] > 0 and n_tile_rows[1] == 0
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, tiny_limits, n_tile_rows):
     text = " ".join(prose(random.Random(3), 100))
     docs = [(i, f"{text} ending{min(i, 400)}") for i in range(600)]
     classes = near_duplicate_classes(documents(spark, docs), block_nodes=16)
