@@ -11,7 +11,7 @@ from spotgrid.workspace import scratch_folder, store, store_measured
 
 
 class WorkTables:
-    """A ``first`` table, and the tables that are derived from it and are of its size at most.
+    """A ``first`` table, and the tables that are derived from it and have about as many rows, or fewer.
 
     These get no more files than the first has, or than there are cores. Shuffles that are sized for a
     job's whole input would otherwise leave each of them as thousands of tiny files.
