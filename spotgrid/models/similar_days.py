@@ -4,12 +4,12 @@ Curves are filed under the nearest of a bounded set of centres, which divides sp
 first searches the nearest cell that has enough earlier days; its k-th match there bounds the distance
 of the true ones. It then searches each further cell whose border is within that bound. The number of
 cells searched is not capped, and a crowded cell is cut into tiles that are searched in parallel.
-A tile is divided again into leaves of a few days, and a leaf is passed over when a lower bound on its
-distance exceeds the k-th best so far. Every bound is exact, so cells and leaves change only the cost.
+A tile is halved again and again, and a part or a single day is passed over when a lower bound on its
+distance exceeds the k-th best so far. Every bound is exact, so cells and parts change only the cost.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -152,16 +152,24 @@ def _nearest_earlier(days: pa.Table, offers: pa.Table, k: int) -> pa.Table:
     wanted_outlines, offered_outlines = _outlines(wanted), _outlines(offered)
     wanted_days, offered_days, bounds = days["day"].to_numpy(), offers["day"].to_numpy(), days["bound"].to_numpy()
     distances, best = np.full((len(days), k), np.inf), np.zeros((len(days), k), int)
-    for leaf in _leaves(offered_outlines, np.arange(len(offers))):
-        box = offered_outlines[leaf].min(axis=0), offered_outlines[leaf].max(axis=0)
-        to_box = np.linalg.norm(wanted_outlines - wanted_outlines.clip(*box), axis=1)
-        within_reach = to_box <= np.minimum(bounds, distances[:, -1])
-        rows = np.flatnonzero(within_reach & (wanted_days > offered_days[leaf].min()))
-        found = np.where(offered_days[leaf] < wanted_days[rows, None], _distances(wanted[rows], offered[leaf]), np.inf)
-        known = np.hstack([distances[rows], found])
-        matches = np.hstack([best[rows], np.broadcast_to(leaf, found.shape)])
-        nearest = np.argsort(known, axis=1, kind="stable")[:, :k]
-        distances[rows], best[rows] = np.take_along_axis(known, nearest, 1), np.take_along_axis(matches, nearest, 1)
+    pending = [(np.arange(len(days)), np.arange(len(offers)))] if len(offers) else []
+    while pending:
+        rows, group = pending.pop()
+        outlines, reach = offered_outlines[group], np.minimum(bounds, distances[:, -1])
+        in_box = wanted_outlines[rows].clip(outlines.min(axis=0), outlines.max(axis=0))
+        rows = rows[np.linalg.norm(wanted_outlines[rows] - in_box, axis=1) <= reach[rows]]
+        rows = rows[wanted_days[rows] > offered_days[group].min()]
+        if len(rows) and len(group) > _LEAF_DAYS:
+            along_widest_axis = group[outlines[:, np.ptp(outlines, axis=0).argmax()].argsort()]
+            pending += [(rows, half) for half in np.array_split(along_widest_axis, 2)]
+        elif len(rows):
+            may_be_near = np.linalg.norm(wanted_outlines[rows, None] - outlines, axis=2) <= reach[rows, None]
+            row, offer = (may_be_near & (offered_days[group] < wanted_days[rows, None])).nonzero()
+            known = np.hstack([distances[rows], np.full(may_be_near.shape, np.inf)])
+            known[row, k + offer] = _distances(wanted[rows[row]], offered[group[offer]])
+            matches = np.hstack([best[rows], np.broadcast_to(group, may_be_near.shape)])
+            nearest = np.argsort(known, axis=1, kind="stable")[:, :k]
+            distances[rows], best[rows] = np.take_along_axis(known, nearest, 1), np.take_along_axis(matches, nearest, 1)
 
     row, place = (distances < bounds[:, None]).nonzero()
     return pa.table(
@@ -185,18 +193,8 @@ def _outlines(curves: np.ndarray) -> np.ndarray:
     return np.column_stack([levels[:, :, 0] * math.sqrt(_HOURS_PER_PART), np.linalg.norm(parts - levels, axis=(1, 2))])
 
 
-def _leaves(outlines: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Halve ``rows`` along their widest axis until few are left."""
-    if len(rows) > _LEAF_DAYS:
-        along = outlines[rows, np.ptp(outlines[rows], axis=0).argmax()]
-        for half in np.array_split(rows[along.argsort()], 2):
-            yield from _leaves(outlines, half)
-    elif len(rows):
-        yield rows
-
-
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(left[:, None] - right, axis=2)
+    return np.linalg.norm(left - right, axis=1)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
