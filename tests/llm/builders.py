@@ -2,6 +2,7 @@
 
 import random
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,10 @@ from tests.builders import frame
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = ["row", "digest", "id_key", "found", "score", "kept", "lines", "words", "n_words", "_salt", "a.b"]
 
+# Texts that mix what tokenizers split differently.
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'", "'ll", "s", "aa", "=", "0", ".", "é", "<|endoftext|>"]
+mixed_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
+
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id and text, over several partitions, with extra columns whose names are in the way."""

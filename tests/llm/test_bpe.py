@@ -15,10 +15,7 @@ from spotgrid.llm.queries import BYTE_BPE, WORD_BPE, bpe_round_trip
 from spotgrid.llm.tokenization import PieceCache, tokenizer_path
 from tests.builders import frame, read_records
 from tests.comparison import assert_rows, rows_of
-from tests.llm.builders import awkward_texts, documents
-
-FRAGMENTS = [" ", "  ", "\n", "\u00a0", "'", "'ll", "s", "aa", "=", "0", ".", "é", "<|endoftext|>"]
-mixed_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
+from tests.llm.builders import awkward_texts, documents, mixed_texts
 
 
 @pytest.fixture(scope="module")

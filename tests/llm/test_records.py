@@ -17,8 +17,7 @@ from spotgrid.llm.records import frame, masked_crc, read_token_records, unframe,
 from spotgrid.llm.tokenization import LibraryTokenizer, tokenizer_path
 from tests.builders import read_records
 from tests.comparison import assert_rows, rows_of
-from tests.llm.builders import awkward_texts, documents
-from tests.llm.test_bpe import mixed_texts
+from tests.llm.builders import awkward_texts, documents, mixed_texts
 
 DOCS = [(-(2**62), "first"), *enumerate(awkward_texts()), (50, "twice"), (50, "twice"), (2**62, "a"), (None, "last")]
 
