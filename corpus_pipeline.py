@@ -1,6 +1,8 @@
 """From raw documents to token ids: remove what is toxic, repeated or quoted from the benchmark, then encode.
 
-Each stage takes all that the one before kept. All but the last return the columns of ``documents``.
+Each stage takes all that the one before kept. All but the last return the columns of ``documents``,
+extra ones included. Null and empty texts pass every filter and get no tokens, long texts are processed
+whole, ties go to the smallest id, repeats of a row become one, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
