@@ -87,7 +87,7 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_odd_rows_alone(spark,
     cases = {
         f"{filler} 😀 ghp_{value} an": [("tagged", f"ghp_{value}")],
         f"Authorization: Bearer {value}\nmo": [("tagged", value)],
-        f'anre token = "{value}" ing': [("assign", value)],
+        f'anre token = "{value}" ing': [("assign", value), ("tagged", value)],
         'version = "1.2.3" and order 4572801887383181, password: none': [],
     } | dict.fromkeys(awkward_texts(), [])
     docs = [*enumerate(cases), (None, "one"), (None, "one")]
@@ -108,12 +108,13 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_sample_tables(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in read_records(medium_dir, "documents")}
-    rows, n_with_additions = rows_of(secret_spans(spark, medium_dir)), 0
+    rows, outcomes = rows_of(secret_spans(spark, medium_dir)), {False: [], True: []}
     for doc_id, *counts, digest, spans in rows:
         base = sorted(brute_force(texts[doc_id]), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in base]
         assert counts == [sum(span[0] == kind for span in base) for kind, *_ in RULES]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(spans.split(","))
-        n_with_additions += "tagged" in spans
-    assert len(rows) == len(texts) and n_with_additions < 0.01 * len(rows)
+        outcomes[bool(base)].append("tagged" in spans)
+    assert len(rows) == len(texts)
+    assert np.mean(outcomes[False]) < 0.01 and np.mean(outcomes[True]) > 0.9
