@@ -28,8 +28,7 @@ from spotgrid.llm.texts import Texts, bounds_of
 from spotgrid.llm.tokenization import PieceCache
 
 _N_BYTES = 256
-# Together these keep a worker's caches under 100 MB.
-_MAX_KNOWN_PAIRS, _CACHE_BYTES = 330_000, 56 * 1024 * 1024
+_MAX_KNOWN_PAIRS = 330_000
 # Bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE = chr(_N_BYTES + ord(" "))
@@ -84,7 +83,7 @@ class BpeCodec:
 
     def encode(self, text: Column) -> Column:
         """The ids of a text that is not null."""
-        return text_function(PieceCache(self.encode_pieces, _CACHE_BYTES).encode, "array<int>")(text)
+        return text_function(PieceCache(self.encode_pieces).encode, "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of ``ids``. Null and unknown ids add nothing; bytes that are not UTF-8 become U+FFFD."""

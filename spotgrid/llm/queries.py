@@ -18,6 +18,8 @@ from spotgrid.workspace import new_folder
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 1
+# Writing records needs little other memory, so the tokenizer gets a large cache.
+RECORD_CACHE_BYTES = 160 * 1024 * 1024
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as binary records, read them back, and give each one's place, length and checksum."""
     folder = new_folder(spark, "token-records")
-    tokenizer = LibraryTokenizer(tokenizer_path(WORD_BPE, tokenizer_dir))
+    tokenizer = LibraryTokenizer(tokenizer_path(WORD_BPE, tokenizer_dir), RECORD_CACHE_BYTES)
     write_token_records(read_corpus_table(spark, data_dir), folder, tokenizer, END_ID)
     return read_token_records(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 

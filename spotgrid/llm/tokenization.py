@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from spotgrid.llm.batches import list_array, text_function
 from spotgrid.llm.texts import Texts, bounds_of, byte_classes
 
-CACHE_BYTES = 160 * 1024 * 1024
+CACHE_BYTES = 56 * 1024 * 1024
 _ENTRY_BYTES = 150
 _PIECES_PER_CALL = 500
 _LETTER, _MARK, _VISIBLE, _SPACE = 1, 2, 3, 4
@@ -80,15 +80,16 @@ class LibraryTokenizer:
 
     The file is read where the job is submitted and travels with the tasks. Pieces are cached only if
     the tokenizer gives the same ids that way on a set of probes; otherwise it is given whole texts.
+    ``cache_bytes`` is the memory that each Python worker may spend on that.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cache_bytes: int = CACHE_BYTES):
         self._definition = Path(path).read_text(encoding="utf-8")
         self.name = Path(path).stem
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = ["".join(parts) for parts in product(_PROBES, _PROBES + added, _PROBES)]
-        self._cache = PieceCache(self._encode_each)
+        self._cache = PieceCache(self._encode_each, cache_bytes)
         self._by_piece = self._cache.encode(pa.array(probes)).to_pylist() == self._encode_each(probes)
 
     def __getstate__(self) -> dict:
