@@ -27,7 +27,10 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
     neighbours, for the medians and for the outliers. All other tables are read off those results.
     """
     with scratch_folder(prices.sparkSession) as scratch:
-        shared = {"summaries": _summaries(prices), "spread": decoupling.condense(decoupling.zone_spread(prices, pairs))}
+        shared = {
+            "summaries": _summaries(prices),
+            "spread": decoupling.condense(decoupling.zone_spread(prices, pairs, one_scan=True)),
+        }
         summaries, spread = write_tables(shared, scratch).values()
         hourly, days = (summaries.where(F.col(name).isNotNull()) for name in ("hour", "date"))
         zones = summaries.where(F.col("hour").isNull() & F.col("date").isNull())

@@ -11,7 +11,7 @@ from spotgrid.functions.rounding import percentage
 from spotgrid.functions.statistics import varies
 from spotgrid.functions.times import HOURS_PER_DAY, date_of, day_type
 from spotgrid.operators.history import priced
-from spotgrid.operators.pairs import align_pairs
+from spotgrid.operators.pairs import align_pairs, align_pairs_in_one_scan
 from spotgrid.plans.episodes import find_episodes
 from spotgrid.plans.ordering import top_per_group
 from spotgrid.schemas import PAIR_KEY, PRICE, PRICE_KEY
@@ -27,12 +27,14 @@ def zone_align(listings: DataFrame, pairs: DataFrame) -> DataFrame:
     return align_pairs(means, pairs, "period_start", {PRICE: "price"}, "full")
 
 
-def zone_spread(prices: DataFrame, pairs: DataFrame, how: str = "full") -> DataFrame:
+def zone_spread(prices: DataFrame, pairs: DataFrame, how: str = "full", one_scan: bool = False) -> DataFrame:
     """The two prices and their gap, for each interval that either zone of a pair prices.
 
-    With ``how="inner"``, only the intervals that both zones price.
+    With ``how="inner"``, only the intervals that both zones price. ``one_scan`` spares a read of the
+    prices at the cost of more computing.
     """
-    aligned = align_pairs(priced(prices), pairs, "period_start", {PRICE: "price"}, how)
+    align = align_pairs_in_one_scan if one_scan else align_pairs
+    aligned = align(priced(prices), pairs, "period_start", {PRICE: "price"}, how)
     return aligned.withColumn("price_diff", F.abs(F.col("price_a") - F.col("price_b")))
 
 

@@ -19,9 +19,21 @@ def align_pairs(rows: DataFrame, pairs: DataFrame, on: str, values: dict[str, st
     """One row per pair and value of ``on`` that both zones (``inner``) or either zone (``full``) has.
 
     ``rows`` has one row per zone and ``on``. ``values`` maps its columns to the stems of their new
-    names, which end in ``_a`` and ``_b``. The rows are read once and grouped by the pair and ``on``.
-    A group has two rows at most, so no zone unbalances it.
+    names, which end in ``_a`` and ``_b``. The two sides meet on the pair and ``on``, which is unique on
+    both, so no zone unbalances that join.
     """
+    of_pairs = with_pairs(rows.select(ZONE, on, *values), pairs)
+
+    def side(name: str) -> DataFrame:
+        renamed = (F.col(column).alias(f"{stem}_{name}") for column, stem in values.items())
+        return of_pairs.where(F.col("side") == name).select(*PAIR_KEY, on, *renamed)
+
+    aligned = side("a").join(side("b"), [on, *PAIR_KEY], how)
+    return aligned.select(*PAIR_KEY, on, *(f"{stem}_{name}" for stem in values.values() for name in SIDES))
+
+
+def align_pairs_in_one_scan(rows: DataFrame, pairs: DataFrame, on: str, values: dict[str, str], how: str) -> DataFrame:
+    """``align_pairs`` as an aggregate, which reads ``rows`` once instead of twice but takes more computing."""
     sides = (
         F.max(F.when(F.col("side") == name, F.col(column))).alias(f"{stem}_{name}")
         for column, stem in values.items()
