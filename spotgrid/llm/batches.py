@@ -30,10 +30,17 @@ def text_function(
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, by_weight(texts, pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes))
+            release_memory()
 
     return F.arrow_udf(over_texts, result_type)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses a Python worker, which would keep each step's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_weight(rows: Rows, weights: np.ndarray, limit: int) -> Iterator[Rows]:
     """Consecutive slices of ``rows`` that, but for their first row, weigh less than ``limit``."""
     return (rows[start:end] for start, end in pairwise(_changes(np.cumsum(weights) // limit)) if end > start)

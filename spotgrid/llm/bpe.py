@@ -9,6 +9,7 @@ entered again, which makes the time linear in the text.
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -28,7 +29,9 @@ from spotgrid.llm.texts import Texts, bounds_of
 from spotgrid.llm.tokenization import PieceCache
 
 _N_BYTES = 256
-_MAX_KNOWN_PAIRS = 330_000
+# A prime number of slots, of eight bytes each.
+_PAIR_SLOTS = 1_048_573
+_SLICE_BYTES = 1024 * 1024
 # Bytes that stand for themselves in a byte-level vocabulary. The others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE = chr(_N_BYTES + ord(" "))
@@ -45,6 +48,7 @@ def encode_documents(docs: DataFrame, codec: "BpeCodec") -> DataFrame:
     the UTF-8 text that they decode to, which proves the round trip. A null text counts as empty and
     has no ids. The string of a special token in a text becomes that token.
     """
+    decode = codec.offset_table.decode
 
     def verify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
@@ -53,7 +57,7 @@ def encode_documents(docs: DataFrame, codec: "BpeCodec") -> DataFrame:
                 ids=ids,
                 n_tokens=np.diff(bounds).astype(np.int64),
                 ids_sha256=[hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds)],
-                decoded_sha256=[hashlib.sha256(text.encode()).hexdigest() for text in codec.decode_batch(ids)],
+                decoded_sha256=[hashlib.sha256(text.encode()).hexdigest() for text in decode(ids)],
             )
 
     checked = F.arrow_udf(verify, "struct<ids: array<int>, n_tokens: long, ids_sha256: string, decoded_sha256: string>")
@@ -78,18 +82,18 @@ class BpeCodec:
 
         spelling = {number: token.translate(byte_of).encode("latin-1") for token, number in model["vocab"].items()}
         spelling |= {number: token.encode() for token, number in self._added.items()}
-        tokens = [spelling.get(number, b"") for number in range(max(spelling) + 2)]
-        self._offset_table = Texts(b"".join(tokens), bounds_of([len(token) for token in tokens]))
+        self.offset_table = OffsetTable(spelling)
 
     def encode(self, text: Column) -> Column:
         """The ids of a text that is not null."""
-        return text_function(PieceCache(self.encode_pieces).encode, "array<int>")(text)
+        return text_function(PieceCache(self.encode_pieces).encode, "array<int>", _SLICE_BYTES)(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of ``ids``. Null and unknown ids add nothing; bytes that are not UTF-8 become U+FFFD."""
+        decode = self.offset_table.decode
 
         def decode_lists(lists: pa.Array) -> pa.Array:
-            return pa.array(self.decode_batch(lists), pa.string())
+            return pa.array(decode(lists), pa.string())
 
         return F.arrow_udf(decode_lists, "string")(ids)
 
@@ -108,8 +112,16 @@ class BpeCodec:
             encoded.append(ids)
         return encoded
 
-    def decode_batch(self, lists: pa.Array) -> list[str]:
-        table = self._offset_table.cut(self._offset_table.offsets)
+
+class OffsetTable:
+    """The bytes of all tokens in one buffer, and an empty last token. A task that only decodes needs no more."""
+
+    def __init__(self, spelling: dict[int, bytes]):
+        tokens = [spelling.get(number, b"") for number in range(max(spelling) + 2)]
+        self._tokens = Texts(b"".join(tokens), bounds_of([len(token) for token in tokens]))
+
+    def decode(self, lists: pa.Array) -> list[str]:
+        table = self._tokens.cut(self._tokens.offsets)
         ids = lists.flatten().fill_null(-1).to_numpy()
         spelled = Texts.of(table.take(np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids)))
         edges = spelled.offsets[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
@@ -147,7 +159,6 @@ class BacktrackingEncoder:
                 self._usable[left + right] = token
         self._lengths = [len(token) for token in self.tokens]
         self._next_shorter = [self._longest_proper_prefix(token) for token in self.tokens]
-        self._compatible: dict[int, bool] = {}
 
     def encode(self, word: str) -> list[int]:
         """The numbers of the tokens of a word that is not empty."""
@@ -181,15 +192,18 @@ class BacktrackingEncoder:
         prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
         return next((self._usable[prefix] for prefix in prefixes if prefix in self._usable), None)
 
+    @cached_property
+    def _compatibility(self) -> array:
+        """In each slot, the number of the latest pair that fell into it, with the answer as the lowest bit."""
+        return array("q", [-1]) * _PAIR_SLOTS
+
     def _are_compatible(self, left: int, right: int) -> bool:
         """Look a pair up in the compatibility table, which is filled as pairs come up."""
-        pair = left * len(self.tokens) + right
-        known = self._compatible.get(pair)
-        if known is None:
-            if len(self._compatible) >= _MAX_KNOWN_PAIRS:
-                self._compatible.clear()
-            known = self._compatible[pair] = self._stay_apart(left, right, len(self.tokens))
-        return known
+        table, pair = self._compatibility, left * len(self.tokens) + right
+        entry = table[pair % _PAIR_SLOTS]
+        if entry >> 1 != pair:
+            entry = table[pair % _PAIR_SLOTS] = pair << 1 | self._stay_apart(left, right, len(self.tokens))
+        return entry & 1 == 1
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge before ``until`` crosses the seam, found by undoing both tokens, newest first."""

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotgrid.llm.batches import list_array, text_function, whole_groups
+from spotgrid.llm.batches import list_array, release_memory, text_function, whole_groups
 from spotgrid.llm.corpus import IDENTITY, identity, whole_text
 from spotgrid.llm.minhash import HASH_BYTES, MinHashScheme
 from spotgrid.llm.texts import ranges
@@ -215,6 +215,7 @@ def _over_tiles(tiles: DataFrame, work: Callable[[pa.Table], pa.Table], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some_tiles in whole_groups(batches, "tile", _ROWS_PER_STEP):
             yield from work(some_tiles).to_batches()
+        release_memory()
 
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
     return dealt.sortWithinPartitions("tile").mapInArrow(run, schema)

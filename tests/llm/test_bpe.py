@@ -15,7 +15,7 @@ from spotgrid.llm.queries import BYTE_BPE, WORD_BPE, bpe_round_trip
 from spotgrid.llm.tokenization import PieceCache, tokenizer_path
 from tests.builders import frame, read_records
 from tests.comparison import assert_rows, rows_of
-from tests.llm.builders import awkward_texts, documents, mixed_texts
+from tests.llm.builders import awkward_texts, documents, mixed_texts, prose
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +61,7 @@ def test_backtracking_equals_merging_for_any_list_of_merges(seed):
 def test_any_text_gets_the_library_s_ids_and_comes_back(codec, library, texts):
     ids = PieceCache(codec.encode_pieces).encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert codec.decode_batch(ids) == texts
+    assert codec.offset_table.decode(ids) == texts
 
 
 def test_a_cache_that_overflows_changes_no_ids(codec, library):
@@ -70,6 +70,12 @@ def test_a_cache_that_overflows_changes_no_ids(codec, library):
         assert cache.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 
 
+def test_pairs_that_share_a_slot_of_the_compatibility_table_change_no_ids(monkeypatch, library):
+    monkeypatch.setattr("spotgrid.llm.bpe._PAIR_SLOTS", 3)
+    words = prose(random.Random(4), 500, n_syllables=8)
+    assert BpeCodec(tokenizer_path(BYTE_BPE)).encode_pieces(words) == [library.encode(word).ids for word in words]
+
+
 def test_odd_rows(spark, codec, library):
     docs = [*enumerate([*awkward_texts(), "=" * 3001, "ab" * 50_000]), (None, "a"), (None, "a")]
     assert_rows(encode_documents(documents(spark, docs), codec).drop("ids"), [expected_row(library, *d) for d in docs])
