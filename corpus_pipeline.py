@@ -3,10 +3,13 @@
 Each stage takes all that the one before kept. All but the last return the columns of ``documents``,
 extra ones included. Null and empty texts pass every filter and get no tokens, long texts are processed
 whole, ties go to the smallest id, repeats of a row become one, and an empty table stays empty.
+
+A stage that runs Python lowers the session's Arrow batch size, if that is unset, to save executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotgrid.llm.batches import use_small_batches
 from spotgrid.llm.bpe import BpeCodec, encode_documents
 from spotgrid.llm.corpus import read_corpus_table
 from spotgrid.llm.decontamination import remove_contaminated
@@ -19,6 +22,7 @@ from spotgrid.workspace import new_folder, scratch_folder, store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's ``labels`` finds toxic."""
+    use_small_batches(spark)
     return toxicity_model(docs, sf_dir).remove_toxic(docs)
 
 
@@ -29,16 +33,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group chained by a similarity of 0.8 on five-word shingles."""
+    use_small_batches(spark)
     return remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's ``benchmark``."""
+    use_small_batches(spark)
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, with digests of them and of the text that they decode to."""
+    use_small_batches(spark)
     return encode_documents(docs, BpeCodec(tokenizer_path(BYTE_BPE)))
 
 

@@ -7,18 +7,29 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _RECORDS_PER_STEP = 256
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session send Python one slice at a time, unless it was given a batch size.
+
+    Batches of Spark's default size are held outside the heap and again in each worker, which costs an
+    executor about 100 MB a core. Plans read the setting when they run, so it cannot be restored here.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
