@@ -7,7 +7,7 @@ begin with the one before shows that the template rewrites history.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm.batches import map_records
 from spotgrid.llm.corpus import LAST_ID
+from spotgrid.plans.lookup import Lookup
 from spotgrid.settings import shuffle_partitions
 
 TURNS_PER_PART = 128
-_PARTS = """conv_id long, segment long, part long, text string, rewrites_history boolean,
+_PARTS = """conv_id long, segment long, part long, is_whole boolean, text string, rewrites_history boolean,
     turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"""
+# What a row is to its segment: a notice that another segment follows, the turn before it, or one of its own.
+_NOTICE, _CONTEXT, _OWN = range(3)
 
 
 class Turn(NamedTuple):
@@ -46,6 +49,7 @@ def format_conversations(
     A conversation gives one row for each ``turns_per_part`` turn numbers, to be joined in the order of
     ``segment`` and ``part``, so a huge one spreads over many tasks. A later part is rendered behind the
     turn before it, which is exact for templates that look back no further; for others, raise the limit.
+    The only row of a conversation ``is_whole``.
 
     Null roles and texts count as empty, and null turn numbers come last. Rows that tie are ordered by
     role and text, and repeated rows are all rendered. Rows without ``conv_id`` form one conversation.
@@ -56,31 +60,43 @@ def format_conversations(
     # As a struct, a null conversation id joins with itself.
     turns = turns.withColumn("place", F.struct("conv_id", F.expr(f"turn div {turns_per_part:d}").alias("segment")))
 
-    lasts = turns.groupBy("place").agg(F.max(F.struct("turn", "role", "text")).alias("last"))
-    before = F.lag("last").over(Window.partitionBy("place.conv_id").orderBy("place.segment"))
-    context = lasts.select("place", before.alias("before")).where("before IS NOT NULL").select("place", "before.*")
-
-    ordered = turns.withColumn("is_own", F.lit(True)).drop("conv_id")
-    ordered = ordered.unionByName(context.withColumn("is_own", F.lit(False)))
-    ordered = ordered.select("place.*", "is_own", "turn", "role", "text")
+    ordered = turns.withColumn("use", F.lit(_OWN)).unionByName(_seams(turns), allowMissingColumns=True)
+    ordered = ordered.select("place.*", "use", "turn", "role", "text")
     # Rendering costs far more than its bytes suggest, so Spark must not merge these partitions.
     ordered = ordered.repartition(shuffle_partitions(rows.sparkSession), "conv_id", "segment")
     render = partial(_render_segments, template, frozenset(loss_roles), turns_per_part)
     return map_records(ordered.sortWithinPartitions(*ordered.columns), render, _PARTS)
 
 
+def _seams(turns: DataFrame) -> DataFrame:
+    """Where two segments meet, a notice for the first and its last turn for the second. No other text moves."""
+    following = F.lead("place").over(Window.partitionBy("place.conv_id").orderBy("place.segment"))
+    segments = turns.select("place").distinct().withColumn("following", following)
+    continued = Lookup.computed(segments.where(F.col("following").isNotNull()))
+    last = F.max(F.struct("turn", "role", "text")).alias("last")
+    lasts = continued.join(turns, ["place"]).groupBy(F.col("following").alias("place")).agg(last)
+    context = lasts.select("place", "last.*", F.lit(_CONTEXT).alias("use"))
+    return context.unionByName(continued.table.select("place", F.lit(_NOTICE).alias("use")), allowMissingColumns=True)
+
+
 def _render_segments(
     template: Template, loss_roles: frozenset, turns_per_part: int, rows: Iterator[dict]
 ) -> Iterator[dict]:
     for (conv_id, segment), of_segment in groupby(rows, itemgetter("conv_id", "segment")):
-        context, part = [], 0
-        for is_own, some in groupby(of_segment, itemgetter("is_own")):
-            while turns := [Turn(row["role"], row["text"]) for row in islice(some, turns_per_part)]:
-                if is_own:
+        context, is_whole = [], True
+        for use, some in groupby(of_segment, itemgetter("use")):
+            for part, (turns, more) in enumerate(pairwise(chain(_chunks(some, turns_per_part), [[]]))):
+                is_whole = is_whole and use == _OWN and not more
+                if use == _OWN:
                     rendered = render_incrementally(template, context, turns, loss_roles)
-                    yield {"conv_id": conv_id, "segment": segment, "part": part} | rendered
-                    part += 1
-                context = turns[-1:]
+                    yield {"conv_id": conv_id, "segment": segment, "part": part, "is_whole": is_whole} | rendered
+                if use != _NOTICE:
+                    context = turns[-1:]
+
+
+def _chunks(rows: Iterator[dict], size: int) -> Iterator[list[Turn]]:
+    while turns := [Turn(row["role"], row["text"]) for row in islice(rows, size)]:
+        yield turns
 
 
 def render_incrementally(template: Template, context: list[Turn], turns: list[Turn], loss_roles: frozenset) -> dict:

@@ -12,6 +12,8 @@ from spotgrid.llm.batches import map_records
 from spotgrid.llm.chat import Turn
 
 _AUDIT = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_READ_BACK = """conv_id long, segment long, part long, is_whole boolean, listed binary, masked binary,
+    n_turns long, loss_chars long, formatted_chars long"""
 
 
 def chatml(turns: Sequence[Turn]) -> str:
@@ -42,24 +44,38 @@ def audit_chatml(parts: DataFrame) -> DataFrame:
     """Read each conversation back from the ``parts`` that ``format_conversations`` made with ``chatml``.
 
     ``turns_sha256`` digests the role and text of each parsed turn, each followed by a line feed.
-    ``loss_sha256`` digests the ``loss_chars`` code points under the loss mask, unescaped. A digest is
-    sequential, so a conversation's parts stream through one task, a few at a time.
+    ``loss_sha256`` digests the ``loss_chars`` code points under the loss mask, unescaped. A conversation
+    in one part is digested where it lies. A digest is sequential, so the parts of a longer one stream
+    through one task, a few at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "part")
-    return map_records(ordered.select("conv_id", "text", "turns"), _digest_conversations, _AUDIT)
+    contents = map_records(parts, _read_back, _READ_BACK)
+    ordered = contents.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "part")
+    return map_records(ordered, _digest_conversations, _AUDIT)
+
+
+def _read_back(parts: Iterator[dict]) -> Iterator[dict]:
+    """Each part's counts, ``listed`` turns and ``masked`` text. Of a whole conversation, only their digests."""
+    for part in parts:
+        text, parsed = part["text"], parse_chatml(part["text"])
+        spans = [(turn["text_start"], turn["text_end"]) for turn in part["turns"] if turn["loss"]]
+        masked = "".join(unescape(text[start:end]) for start, end in spans)
+        listed = "".join(f"{turn.role}\n{turn.text}\n" for turn in parsed)
+        contents = {"listed": listed.encode(), "masked": masked.encode()}
+        if part["is_whole"]:
+            contents = {name: hashlib.sha256(content).digest() for name, content in contents.items()}
+        yield part | contents | {"n_turns": len(parsed), "loss_chars": len(masked), "formatted_chars": len(text)}
 
 
 def _digest_conversations(parts: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, of_conversation in groupby(parts, itemgetter("conv_id")):
+    for (conv_id, is_whole), some in groupby(parts, itemgetter("conv_id", "is_whole")):
+        if is_whole:
+            part = next(some)
+            yield part | {"turns_sha256": part["listed"].hex(), "loss_sha256": part["masked"].hex()}
+            continue
         turns, loss = hashlib.sha256(), hashlib.sha256()
         counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for part in of_conversation:
-            text, parsed = part["text"], parse_chatml(part["text"])
-            spans = [(turn["text_start"], turn["text_end"]) for turn in part["turns"] if turn["loss"]]
-            masked = "".join(unescape(text[start:end]) for start, end in spans)
-            turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
-            loss.update(masked.encode())
-            counts["n_turns"] += len(parsed)
-            counts["loss_chars"] += len(masked)
-            counts["formatted_chars"] += len(text)
+        for part in some:
+            turns.update(part["listed"])
+            loss.update(part["masked"])
+            counts = {name: count + part[name] for name, count in counts.items()}
         yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()} | counts

@@ -78,5 +78,13 @@ def test_odd_rows_are_read_back_whole(spark, medium_dir, turns_per_part):
     assert_rows(audit, [audit_of(*conversation) for conversation in conversations_in(rows).items()])
 
 
+def test_only_the_single_part_of_a_conversation_is_whole_without_broadcasts(spark, tiny_limits):
+    numbers = {1: [0], 2: [4, 5], 3: [0, 1, 2], 4: [0, 0, 0], 5: [1, 900], None: [0, 0, 1, 1, 1, None]}
+    rows = [(conv_id, turn, "assistant", f"text {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    parts = format_conversations(frame(spark, rows, ROWS), chatml, turns_per_part=2)
+    assert_rows(parts.where("is_whole").select("conv_id"), [(1,), (2,)])
+    assert_rows(audit_chatml(parts), [audit_of(*conversation) for conversation in conversations_in(rows).items()])
+
+
 def test_an_empty_table(spark):
     assert_rows(audit_chatml(format_conversations(frame(spark, [], ROWS), chatml)), [])
