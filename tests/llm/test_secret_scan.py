@@ -27,7 +27,7 @@ RULES = [
 
 def brute_force(text: str) -> list[tuple]:
     return [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -73,6 +73,12 @@ def test_patterns_against_brute_force():
     assert pattern_spans(pa.array(texts)) == list(map(brute_force, texts))
 
 
+def test_an_assignment_spans_its_keyword_and_its_value():
+    texts = pa.array(["é Token: 'abcd1234' password=short"])
+    assert pattern_spans(texts) == [[("assign", 2, 18)]]
+    assert pattern_spans(texts, secret_only=True) == [[("assign", 10, 18)]]
+
+
 def test_held_out_examples_are_tagged_exactly(scanner):
     passages = [Example(" ".join(prose(random.Random(seed), 20)), []) for seed in range(200)]
     examples = training_examples(passages, 1000, seed=99)
@@ -87,7 +93,7 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_odd_rows_alone(spark,
     cases = {
         f"{filler} 😀 ghp_{value} an": [("tagged", f"ghp_{value}")],
         f"Authorization: Bearer {value}\nmo": [("tagged", value)],
-        f'anre token = "{value}" ing': [("assign", value), ("tagged", value)],
+        f'anre token = "{value}" ing': [("assign", f'token = "{value}'), ("tagged", value)],
         'version = "1.2.3" and order 4572801887383181, password: none': [],
     } | dict.fromkeys(awkward_texts(), [])
     docs = [*enumerate(cases), (None, "one"), (None, "one")]
