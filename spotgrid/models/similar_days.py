@@ -4,12 +4,15 @@ Curves are filed under the nearest of a bounded set of centres, which divides sp
 first searches the nearest cell that has enough earlier days; its k-th match there bounds the distance
 of the true ones. It then searches each further cell whose border is within that bound. The number of
 cells searched is not capped, and a crowded cell is cut into tiles that are searched in parallel.
-A tile is halved again and again, and a part or a single day is passed over when a lower bound on its
-distance exceeds the k-th best so far. Every bound is exact, so cells and parts change only the cost.
+Every bound is exact, so cells and tiles change only the cost.
+
+A day may need hundreds of further cells, so it is not shuffled to each of them. Days and candidates are
+stored once, in blocks of bounded size, and tasks read every pair of blocks. Disk use thus follows the
+number of days, while the comparisons, as in any exact search, grow faster than it.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +26,7 @@ from spotgrid.models.vectors import as_matrix, kmeans_centres
 from spotgrid.operators.profiles import complete_day_profiles
 from spotgrid.plans.ordering import top_per_group
 from spotgrid.schemas import ZONE
+from spotgrid.settings import shuffle_partitions
 from spotgrid.workspace import materialize
 
 _DAY_KEY = [ZONE, "day"]
@@ -34,8 +38,15 @@ _MAX_CELLS = 4096
 _TRAINING_DAYS_PER_CELL = 64
 # A task compares about this many days with about this many candidates at a time.
 _TILE_SIDE = 2048
-_LEAF_DAYS = 8
+_DAYS_PER_STEP = 128
+# A block of this many days takes about 15 MB.
+_BLOCK_DAYS = 65_536
 _HOURS_PER_PART = 4
+# More than the relative rounding error of a product of two curves.
+_ROUNDING = 1e-13
+
+# Row numbers of some days, and of some candidates.
+_Selection = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -51,22 +62,30 @@ class _Cells:
         squared = np.where(self.kth_day < days[:, None], _squared_distances(curves, self.centres), np.inf)
         return pa.array(squared.argmin(axis=1), pa.int32())
 
-    def others_to_search(self, curves: np.ndarray, days: np.ndarray, first: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """For each day, the list of further cells that have earlier members and come within its bound."""
-        squared = _squared_distances(curves, self.centres)
-        # A cell lies beyond the plane halfway between its centre and the day's own nearest centre.
-        centre_gap = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
-        to_border = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * centre_gap, 1e-9)
-        wanted = (to_border < bounds[:, None]) & (self.first_day < days[:, None])
-        wanted[np.arange(len(days)), first] = False
-        offsets = np.append(0, wanted.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype(np.int32))
+    def further_tiles(self, days: pa.Table, offers: pa.Table) -> Iterator[_Selection]:
+        """For each tile of ``offers``, the days that have not searched it yet and have it within their bound."""
+        first, home, bounds = (days[name].to_numpy() for name in ("cell", "home", "bound"))
+        curves, offered = as_matrix(days["profile"]), as_matrix(offers["profile"])
+        outlines, offered_cells = _outlines(curves), offers["cell"].to_numpy()
+        curves, centres = curves - self.centres[0], self.centres - self.centres[0]
+        sizes = _squared_lengths(centres)
+        at_home = sizes[home] - 2 * np.einsum("ij,ij->i", curves, centres[home])
+        for cell in np.unique(offered_cells):
+            # A cell lies beyond the plane halfway between its centre and the day's own nearest centre.
+            gaps = np.maximum(2 * _distances(centres, centres[cell]), 1e-9)
+            to_border = np.where(home == cell, 0, (sizes[cell] - curves @ (2 * centres[cell]) - at_home) / gaps[home])
+            rows = np.flatnonzero((to_border < bounds) & (first != cell))
+            members = np.flatnonzero(offered_cells == cell)
+            for tile in np.array_split(members, math.ceil(len(members) / _TILE_SIDE)):
+                box, nearby = _outlines(offered[tile]), outlines[rows]
+                yield rows[_distances(nearby, nearby.clip(box.min(axis=0), box.max(axis=0))) <= bounds[rows]], tile
 
 
 def similar_price_days(prices: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest earlier complete days of each complete day, by Euclidean distance of hourly means."""
     days = materialize(complete_day_profiles(prices).select(ZONE, F.unix_date("date").alias("day"), "profile"))
-    centres = _choose_centres(days)
+    n_days = days.count()
+    centres = _choose_centres(days, n_days)
     # Of days with one and the same curve, only the k earliest can ever be needed as matches.
     candidates = top_per_group(days, ["profile"], [F.asc("day"), F.asc(ZONE)], k).drop("rank")
     members = materialize(candidates.withColumn("cell", _per_day(partial(_nearest_centre, centres), "int")))
@@ -77,9 +96,8 @@ def similar_price_days(prices: DataFrame, k: int = 5) -> DataFrame:
 
     bounds = near.groupBy(*_DAY_KEY).agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
     bounded = days.join(bounds, _DAY_KEY, "left").fillna(math.inf, "bound")
-    others = _per_day(cells.others_to_search, "array<int>", "day", "cell", "bound")
-    probes = materialize(bounded.withColumn("cell", F.explode(others)))
-    return _best(near.unionByName(_search(probes, members, k)), k).select(
+    probes = bounded.withColumn("home", _per_day(partial(_nearest_centre, centres), "int"))
+    return _best(near.unionByName(_search_further(probes, members, cells, n_days, k)), k).select(
         ZONE,
         F.date_from_unix_date("day").alias("date"),
         "rank",
@@ -89,9 +107,8 @@ def similar_price_days(prices: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _choose_centres(days: DataFrame) -> np.ndarray:
+def _choose_centres(days: DataFrame, n_days: int) -> np.ndarray:
     """Centres only steer the search, so a few k-means steps on a sample are enough."""
-    n_days = days.count()
     n_cells = min(n_days // _MIN_DAYS_PER_CELL, math.isqrt(n_days), _MAX_CELLS)
     if n_cells < 2:
         return np.zeros((1, HOURS_PER_DAY))
@@ -142,47 +159,102 @@ def _search(probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
             .groupBy("cell", "row", "column")
         )
 
+    def search_tile(days: pa.Table, offers: pa.Table) -> pa.Table:
+        return _nearest_earlier(days, offers, [(np.arange(len(days)), np.arange(len(offers)))], k)
+
     grid = materialize(tiles_along(probes, "row").join(tiles_along(members, "column"), "cell"))
-    tiles = tiled(probes, "row", "column").cogroup(tiled(members, "column", "row"))
-    return tiles.applyInArrow(lambda days, offers: _nearest_earlier(days, offers, k), _MATCHES)
+    return tiled(probes, "row", "column").cogroup(tiled(members, "column", "row")).applyInArrow(search_tile, _MATCHES)
+
+
+def _search_further(probes: DataFrame, members: DataFrame, cells: _Cells, n_days: int, k: int) -> DataFrame:
+    """Each day's best ``k`` matches within its ``bound`` and outside its first ``cell``, in each block of members."""
+
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blocks in zip(*batch.columns):
+                days, offers = (pa.ipc.open_stream(block.as_buffer()).read_all() for block in blocks)
+                yield from _nearest_earlier(days, offers, cells.further_tiles(days, offers), k).to_batches()
+
+    spark = probes.sparkSession
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    n_blocks = max(n_days // _BLOCK_DAYS, min(n_days // _TILE_SIDE, math.isqrt(n_tasks - 1))) + 1
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("n_tiles"))
+    dealt = members.join(F.broadcast(sizes), "cell").repartition(n_blocks, "cell", F.pmod(F.hash(*_DAY_KEY), "n_tiles"))
+    days, offers = _packed(probes.repartition(n_blocks, *_DAY_KEY), "days"), _packed(dealt.drop("n_tiles"), "offers")
+    return days.crossJoin(offers.hint("shuffle_replicate_nl")).coalesce(n_tasks).mapInArrow(search_blocks, _MATCHES)
+
 
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    """Each partition of ``rows`` stored as one block: an Arrow stream in the column ``name``."""
 
-def _nearest_earlier(days: pa.Table, offers: pa.Table, k: int) -> pa.Table:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, parts[0].schema) as writer:
+                writer.write_table(pa.Table.from_batches(parts).combine_chunks())
+            yield pa.record_batch({name: [sink.getvalue().to_pybytes()]})
+
+    return materialize(rows.mapInArrow(pack, f"{name} BINARY"))
+
+
+def _nearest_earlier(days: pa.Table, offers: pa.Table, tiles: Iterable[_Selection], k: int) -> pa.Table:
+    """Each day's ``k`` nearest earlier offers within its bound, among those that ``tiles`` pair it with."""
     wanted, offered = as_matrix(days["profile"]), as_matrix(offers["profile"])
-    wanted_outlines, offered_outlines = _outlines(wanted), _outlines(offered)
     wanted_days, offered_days, bounds = days["day"].to_numpy(), offers["day"].to_numpy(), days["bound"].to_numpy()
-    distances, best = np.full((len(days), k), np.inf), np.zeros((len(days), k), int)
-    pending = [(np.arange(len(days)), np.arange(len(offers)))] if len(offers) else []
-    while pending:
-        rows, group = pending.pop()
-        outlines, reach = offered_outlines[group], np.minimum(bounds, distances[:, -1])
-        in_box = wanted_outlines[rows].clip(outlines.min(axis=0), outlines.max(axis=0))
-        rows = rows[np.linalg.norm(wanted_outlines[rows] - in_box, axis=1) <= reach[rows]]
-        rows = rows[wanted_days[rows] > offered_days[group].min()]
-        if len(rows) and len(group) > _LEAF_DAYS:
-            along_widest_axis = group[outlines[:, np.ptp(outlines, axis=0).argmax()].argsort()]
-            pending += [(rows, half) for half in np.array_split(along_widest_axis, 2)]
-        elif len(rows):
-            may_be_near = np.linalg.norm(wanted_outlines[rows, None] - outlines, axis=2) <= reach[rows, None]
-            row, offer = (may_be_near & (offered_days[group] < wanted_days[rows, None])).nonzero()
-            known = np.hstack([distances[rows], np.full(may_be_near.shape, np.inf)])
-            known[row, k + offer] = _distances(wanted[rows[row]], offered[group[offer]])
-            matches = np.hstack([best[rows], np.broadcast_to(group, may_be_near.shape)])
-            nearest = np.argsort(known, axis=1, kind="stable")[:, :k]
-            distances[rows], best[rows] = np.take_along_axis(known, nearest, 1), np.take_along_axis(matches, nearest, 1)
-
-    row, place = (distances < bounds[:, None]).nonzero()
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for rows, tile in tiles:
+        rows, tile = rows[wanted_days[rows].argsort()], tile[offered_days[tile].argsort()]
+        n_earlier = np.searchsorted(offered_days[tile], wanted_days[rows])
+        for row, offer in _shortlist(wanted[rows], offered[tile], n_earlier, bounds[rows], k):
+            row, offer = rows[row], tile[offer]
+            distances = _distances(wanted[row], offered[offer])
+            within = distances < bounds[row]
+            found.append((row[within], offer[within], distances[within]))
+
+    row, offer, distances = map(np.concatenate, zip(*found))
+    order = np.lexsort((offered_days[offer], distances, row))
+    best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
     return pa.table(
         {
-            ZONE: days[ZONE].take(row),
-            "day": days["day"].take(row),
-            "match_zone": offers[ZONE].take(best[row, place]),
-            "match_day": offers["day"].take(best[row, place]),
-            "distance": distances[row, place],
+            ZONE: days[ZONE].take(row[best]),
+            "day": days["day"].take(row[best]),
+            "match_zone": offers[ZONE].take(offer[best]),
+            "match_day": offers["day"].take(offer[best]),
+            "distance": distances[best],
         }
     )
 
 
+def _shortlist(
+    wanted: np.ndarray, offered: np.ndarray, n_earlier: np.ndarray, bounds: np.ndarray, k: int
+) -> Iterator[_Selection]:
+    """Pairs that include each curve's ``k`` nearest within its bound, of the first ``n_earlier`` offered.
+
+    ``n_earlier`` ascends. A matrix product scores the pairs by their squared distance, less the squared
+    length of the wanted curve. Its rounding is allowed for, so that it can only add pairs.
+    """
+    if not n_earlier.any():
+        return
+    origin = np.median(offered[:: math.isqrt(len(offered))], axis=0)
+    wanted, offered = wanted - origin, offered - origin
+    sizes = _squared_lengths(wanted)[:, None]
+    limits = bounds[:, None] ** 2 * (1 + _ROUNDING) - sizes * (1 - _ROUNDING)
+    left = np.column_stack([wanted, np.ones(len(wanted))])
+    right = np.column_stack([-2 * offered, _squared_lengths(offered) * (1 - _ROUNDING)])
+    for start in range(np.searchsorted(n_earlier, 1), len(wanted), _DAYS_PER_STEP):
+        step = slice(start, start + _DAYS_PER_STEP)
+        width = n_earlier[step][-1]
+        scores = left[step] @ right[:width].T
+        is_near = scores <= limits[step]
+        if np.count_nonzero(is_near) > 4 * k * len(scores):
+            scores[np.arange(width) >= n_earlier[step, None]] = np.inf
+            kth = np.partition(scores, k - 1, axis=1)[:, k - 1 : k]
+            is_near &= scores <= kth + 8 * _ROUNDING * (np.abs(kth) + 2 * sizes[step])
+        row, offer = np.divmod(np.flatnonzero(is_near), width)
+        is_earlier = offer < n_earlier[start + row]
+        yield start + row[is_earlier], offer[is_earlier]
+
+
 def _outlines(curves: np.ndarray) -> np.ndarray:
     """Seven numbers per curve that lie no further apart than the curves do.
 
@@ -197,6 +269,10 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.linalg.norm(left - right, axis=1)
 
 
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, _DAY_KEY, [F.asc("distance"), F.asc("match_day"), F.asc("match_zone")], k)
 

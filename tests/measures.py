@@ -1,5 +1,6 @@
 """What Spark really did, from its own metrics. Plan text can promise a pruning that never happens."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,12 +11,43 @@ from pyspark.sql import functions as F
 from tests.builders import session_settings
 
 FILES, ROWS = "number of files read", "number of output rows"
+PEAK_MB, SHUFFLED_MB, SHUFFLED_ROWS = "peak memory", "data size", "shuffle records written"
+_MB_PER_UNIT = {"B": 2**-20, "KiB": 2**-10, "MiB": 1, "GiB": 2**10}
 
 
 @contextmanager
 def scans_of(spark: SparkSession, location: str) -> Iterator[Counter]:
     """Once the block has ended, the ``FILES`` and ``ROWS`` that its queries scanned at ``location``."""
-    status, totals = spark._jsparkSession.sharedState().statusStore(), Counter()
+    totals = Counter()
+    with _plan_nodes(spark) as nodes:
+        yield totals
+    for node, metrics in nodes:
+        if node.name().startswith("Scan parquet") and location in node.desc():
+            totals.update({name: int(value.replace(",", "")) for name, value in metrics if name in (FILES, ROWS)})
+
+
+@contextmanager
+def footprint_of(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, what it shuffled, and the ``PEAK_MB`` of one sort or aggregation in one task."""
+    totals = Counter()
+    with _plan_nodes(spark) as nodes:
+        yield totals
+    for node, metrics in nodes:
+        for name, value in metrics if node.name() in ("Exchange", "Sort", "HashAggregate") else ():
+            # A size is listed as its total, then the least, median and greatest of the tasks.
+            sizes = [float(n) * _MB_PER_UNIT[unit] for n, unit in re.findall(r"([\d.]+) (\w*B)", value)] or [0]
+            if name == PEAK_MB:
+                totals[name] = max(totals[name], sizes[-1])
+            elif name == SHUFFLED_MB:
+                totals[name] += sizes[0]
+            elif name == SHUFFLED_ROWS:
+                totals[name] += int(value.replace(",", ""))
+
+
+@contextmanager
+def _plan_nodes(spark: SparkSession) -> Iterator[list]:
+    """Once the block has ended, each plan node of its queries, with the names and values of its metrics."""
+    status, nodes = spark._jsparkSession.sharedState().statusStore(), []
 
     def listed(sequence) -> list:
         return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
@@ -24,17 +56,17 @@ def scans_of(spark: SparkSession, location: str) -> Iterator[Counter]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return {run.executionId() for run in listed(status.executionsList(max(status.executionsCount() - 100, 0), 100))}
 
+    def metrics_of(node, values: dict[str, str]) -> Iterator[tuple[str, str]]:
+        for metric in listed(node.metrics()):
+            yield metric.name(), values.get(str(metric.accumulatorId()), "0")
+
     last_before = max(recent_ids(), default=-1)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield totals
+        yield nodes
     for execution in (number for number in recent_ids() if number > last_before):
         pairs = (line.partition(" -> ") for line in status.executionMetrics(execution).mkString("\0").split("\0"))
         values = {accumulator: value for accumulator, _, value in pairs}
-        for node in listed(status.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and location in node.desc():
-                for metric in listed(node.metrics()):
-                    if metric.name() in (FILES, ROWS):
-                        totals[metric.name()] += int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+        nodes += [(node, metrics_of(node, values)) for node in listed(status.planGraph(execution).allNodes())]
 
 
 def rows_per_task(rows: DataFrame) -> list[int]:
