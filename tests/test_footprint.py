@@ -1,8 +1,13 @@
 """Jobs must not shuffle their input over and over, nor hold much of it in one task. All rows are made up."""
 
+import weakref
+
 import numpy as np
+import pytest
 
 from spotgrid.models import similar_days
+from spotgrid.operators import documents
+from spotgrid.queries import loading
 from tests.builders import frame, series
 from tests.comparison import rows_of
 from tests.measures import SHUFFLED_MB, footprint_of
@@ -21,3 +26,27 @@ def test_similar_days_are_not_shuffled_to_every_cell_that_they_search(spark, mon
     ]
     assert np.allclose([match[-1] for match in matches], np.ravel(nearest), rtol=0, atol=1e-9)
     assert used[SHUFFLED_MB] < 14
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.daily_ingest,
+    ],
+)
+def test_parsed_documents_do_not_pile_up_in_python(spark, small_dir, monkeypatch, query):
+    read, earlier = documents._read_document, []
+
+    class Blocks(list):
+        pass
+
+    def read_alone(body: bytes | None) -> tuple:
+        if any(reference() is not None for reference in earlier):
+            raise MemoryError("An earlier document is still held as Python objects.")
+        error, n_nested, blocks = read(body)
+        if blocks is not None:
+            earlier.append(weakref.ref(blocks := Blocks(blocks)))
+        return error, n_nested, blocks
+
+    monkeypatch.setattr(documents, "_read_document", read_alone)
+    assert rows_of(query(spark, small_dir))
