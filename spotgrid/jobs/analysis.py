@@ -9,6 +9,7 @@ from spotgrid import schemas
 from spotgrid.functions.times import date_of
 from spotgrid.operators import daily, decoupling, extremes, profiles
 from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.skew import gathered, hot_key_test
 from spotgrid.schemas import PAIR_KEY, ZONE
 from spotgrid.sinks.reports import write_tables
 from spotgrid.sources.tables import read_parquet
@@ -35,11 +36,12 @@ def analyse(prices: DataFrame, pairs: DataFrame, output: str) -> DataFrame:
         hourly, days = (summaries.where(F.col(name).isNotNull()) for name in ("hour", "date"))
         zones = summaries.where(F.col("hour").isNull() & F.col("date").isNull())
         norms = zones.select(ZONE, F.col("avg_price").alias("mean"), F.col("day_std").alias("deviation"))
+        is_hot = hot_key_test(zones, [ZONE], weight="n_intervals")
         findings = {
             "zone_overview": _zone_overview(zones),
             "hourly_avg": profiles.hourly_avg(hourly),
             "hourly_extremes": profiles.hourly_extremes(hourly),
-            "day_type_stats": profiles.day_type_stats(prices),
+            "day_type_stats": gathered(prices, [ZONE], is_hot, profiles.day_type_stats),
             "day_type_hourly_curve": profiles.day_type_hourly_curve(hourly),
             "daily_avg": daily.daily_avg(days),
             "trend_change": daily.trend_change(days),

@@ -31,7 +31,7 @@ def zone_spread(prices: DataFrame, pairs: DataFrame, how: str = "full", one_scan
     """The two prices and their gap, for each interval that either zone of a pair prices.
 
     With ``how="inner"``, only the intervals that both zones price. ``one_scan`` spares a read of the
-    prices at the cost of more computing.
+    prices, adds the ``date`` and keeps each pair's day in one partition.
     """
     align = align_pairs_in_one_scan if one_scan else align_pairs
     aligned = align(priced(prices), pairs, "period_start", {PRICE: "price"}, how)
@@ -44,7 +44,7 @@ def condense(spread: DataFrame, minor: float = MINOR_GAP, major: float = MAJOR_G
     Major gaps keep their rows. The others of a pair, clock hour and tier become one row of ``n_intervals``.
     """
     place = {
-        "date": date_of(),
+        "date": F.col("date") if "date" in spread.columns else date_of(),
         "hour": F.hour("period_start"),
         "is_minor": _gap_above(minor),
         "major_start": F.when(_gap_above(major), F.col("period_start")),

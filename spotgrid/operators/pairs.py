@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotgrid.functions.times import date_of
 from spotgrid.plans.lookup import FanOut
 from spotgrid.schemas import PAIR_KEY, ZONE
+from spotgrid.settings import shuffle_partitions
 
 SIDES = ("a", "b")
 
@@ -33,15 +35,22 @@ def align_pairs(rows: DataFrame, pairs: DataFrame, on: str, values: dict[str, st
 
 
 def align_pairs_in_one_scan(rows: DataFrame, pairs: DataFrame, on: str, values: dict[str, str], how: str) -> DataFrame:
-    """``align_pairs`` as an aggregate, which reads ``rows`` once instead of twice but takes more computing."""
+    """``align_pairs`` on a time, as an aggregate, which reads ``rows`` once instead of twice.
+
+    The result also has the time's ``date`` and is partitioned by pair and date, so summaries within a
+    pair's day need no further shuffle.
+    """
     sides = (
         F.max(F.when(F.col("side") == name, F.col(column))).alias(f"{stem}_{name}")
         for column, stem in values.items()
         for name in SIDES
     )
     of_pairs = with_pairs(rows.select(ZONE, on, *values), pairs)
-    aligned = of_pairs.groupBy(*PAIR_KEY, on).agg(*sides, F.count("*").alias("n_sides"))
-    return (aligned.where(F.col("n_sides") == len(SIDES)) if how == "inner" else aligned).drop("n_sides")
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    pair_days = of_pairs.withColumn("date", date_of(on)).repartition(n_partitions, "date", *PAIR_KEY)
+    has_a, has_b = (F.bool_or(F.col("side") == name) for name in SIDES)
+    aligned = pair_days.groupBy(*PAIR_KEY, on, "date").agg(*sides, (has_a & has_b).alias("has_both"))
+    return (aligned.where("has_both") if how == "inner" else aligned).drop("has_both")
 
 
 def undirected(pairs: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Find the keys that hold too many rows for one task."""
+"""Find the keys that hold too many rows for one task, and gather the others."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +11,32 @@ _MIN_BUCKETS = 16_384
 _HOT_FACTOR = 4
 
 
-def hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: list[str], weight: str | None = None) -> Column | None:
     """A condition on ``keys`` that is true for every hot key of ``rows``, or None if there is none.
 
     Rows are counted per hash bucket of the key, so a fixed number of counts leaves a task or is
     collected, however many keys there are. A bucket is hot when it exceeds both the per-group limit
     and a few times the average bucket, which is at most one shuffle partition. Small keys that share
-    it are treated as hot too, which is harmless.
+    it are treated as hot too, which is harmless. With ``weight``, a row stands for that many.
     """
     n_buckets = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
-    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_rows"))
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.sum(weight or F.lit(1)).alias("n_rows"))
     large = sizes.where(F.col("n_rows") > ROWS_PER_GROUP.get(rows.sparkSession)).collect()
     threshold = _HOT_FACTOR * sum(row.n_rows for row in large) / n_buckets
     hot = [row.bucket for row in large if row.n_rows > threshold]
     return bucket.isin(hot) if hot else None
+
+
+def gathered(
+    rows: DataFrame, keys: list[str], is_hot: Column | None, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``compute(rows)``, for work that stays within each key and forms nearly as many groups as it has rows.
+
+    Spark would first sort or aggregate a whole input split, which compresses well and so may be huge, and
+    then shuffle rows that are hardly fewer but wider. Here the plain rows are shuffled once, by ``keys``,
+    into partitions that are not merged again. Only the keys of ``hot_key_test`` are reduced where they lie.
+    """
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    result = compute(ordinary.repartition(shuffle_partitions(rows.sparkSession), *keys))
+    return result if is_hot is None else result.unionByName(compute(rows.where(is_hot)))

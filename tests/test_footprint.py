@@ -1,16 +1,46 @@
 """Jobs must not shuffle their input over and over, nor hold much of it in one task. All rows are made up."""
 
 import weakref
+from collections.abc import Iterator
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
+from spotgrid import schemas
+from spotgrid.jobs.analysis import analyse
 from spotgrid.models import similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import loading
-from tests.builders import frame, series
+from tests.builders import frame, series, session_settings
 from tests.comparison import rows_of
-from tests.measures import SHUFFLED_MB, footprint_of
+from tests.measures import PEAK_MB, SHUFFLED_MB, footprint_of
+
+N_ZONES, N_SLOTS = 200, 1920
+TASK_MB = 16
+
+
+@pytest.fixture
+def many_partitions(spark) -> Iterator[None]:
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def prices(spark, many_partitions) -> DataFrame:
+    """Twenty days of quarter hours for each zone, in a single input split."""
+    return spark.range(N_ZONES * N_SLOTS, numPartitions=1).selectExpr(
+        f"concat('Z', id div {N_SLOTS}) AS bidding_zone",
+        f"TIMESTAMP_NTZ '2025-10-01' + INTERVAL 15 MINUTE * (id % {N_SLOTS}) AS period_start",
+        "period_start + INTERVAL 15 MINUTE AS period_end",
+        "pmod(hash(id), 10000) / 100D AS price_eur_mwh",
+    )
+
+
+@pytest.fixture
+def pairs(spark) -> DataFrame:
+    return frame(spark, [(f"Z{i}", f"Z{i + 1}") for i in range(0, N_ZONES, 2)], schemas.TABLES["zone_pairs"])
 
 
 def test_similar_days_are_not_shuffled_to_every_cell_that_they_search(spark, monkeypatch):
@@ -50,3 +80,10 @@ def test_parsed_documents_do_not_pile_up_in_python(spark, small_dir, monkeypatch
 
     monkeypatch.setattr(documents, "_read_document", read_alone)
     assert rows_of(query(spark, small_dir))
+
+
+def test_the_analysis_holds_no_input_split_in_one_task(spark, prices, pairs, tmp_path):
+    with footprint_of(spark) as used:
+        headlines = analyse(prices, pairs, str(tmp_path / "findings"))
+    assert rows_of(headlines.select("n_rows")) == [(N_SLOTS,)] * N_ZONES
+    assert used[PEAK_MB] < TASK_MB
