@@ -11,8 +11,10 @@ from spotgrid import schemas
 from spotgrid.jobs.analysis import analyse
 from spotgrid.models import similar_days
 from spotgrid.operators import documents
+from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading
-from tests.builders import frame, series, session_settings
+from spotgrid.sources.xml_folder import land_documents
+from tests.builders import frame, response, series, session_settings
 from tests.comparison import rows_of
 from tests.measures import PEAK_MB, SHUFFLED_MB, footprint_of
 
@@ -62,6 +64,7 @@ def test_similar_days_are_not_shuffled_to_every_cell_that_they_search(spark, mon
     "query",
     [
         loading.daily_ingest,
+        document_queries.xml_folder_load,
     ],
 )
 def test_parsed_documents_do_not_pile_up_in_python(spark, small_dir, monkeypatch, query):
@@ -87,3 +90,13 @@ def test_the_analysis_holds_no_input_split_in_one_task(spark, prices, pairs, tmp
         headlines = analyse(prices, pairs, str(tmp_path / "findings"))
     assert rows_of(headlines.select("n_rows")) == [(N_SLOTS,)] * N_ZONES
     assert used[PEAK_MB] < TASK_MB
+
+
+@pytest.mark.parametrize(("chosen", "in_force"), [(None, "2097152"), ("9000000", "9000000")])
+def test_documents_land_in_small_batches_unless_a_size_was_chosen(spark, tmp_path, chosen, in_force):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {setting: in_force}):
+        if chosen is None:
+            spark.conf.unset(setting)
+        assert land_documents(frame(spark, [response(1, 1, "PT", "<a/>")], schemas.XML_DOCS), str(tmp_path)) == 1
+        assert spark.conf.get(setting) == in_force
