@@ -68,6 +68,7 @@ def test_similar_days_are_not_shuffled_to_every_cell_that_they_search(spark, mon
         document_queries.documents_to_hourly_avg,
         document_queries.xml_periods,
         document_queries.union_zones,
+        document_queries.ingest_run_log,
     ],
 )
 def test_parsed_documents_do_not_pile_up_in_python(spark, small_dir, monkeypatch, query):
