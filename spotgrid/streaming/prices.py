@@ -9,12 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.functions.times import date_of
 from spotgrid.operators.daily import daily_stats
 from spotgrid.operators.decoupling import MAJOR_GAP, zone_spread
 from spotgrid.operators.pairs import with_pairs
 from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.skew import gathered, hot_key_test
 from spotgrid.schemas import PAIR_KEY, PRICE_COLUMNS, UTC_DATE, ZONE
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.sinks.history import SequencedHistory
@@ -40,7 +40,8 @@ def track_latest_prices(
     prices = SequencedHistory(feed.sparkSession, f"{folder}/prices")
 
     def apply(batch: DataFrame) -> None:
-        prices.apply(collapse_upserts(batch, "row_seq"))
+        is_hot = hot_key_test(batch, [ZONE])
+        prices.apply(gathered(batch, [ZONE], is_hot, lambda listings: collapse_upserts(listings, "row_seq")))
         if on_change:
             on_change(prices.days_of(batch), prices)
 
@@ -73,8 +74,8 @@ def track_decoupling_alerts(feed: DataFrame, pairs: DataFrame, folder: str, thre
         pair_days = Lookup.computed(with_pairs(days.table, pairs).select(*PAIR_KEY, UTC_DATE).distinct())
         both_sides = pair_days.table.select(F.explode(F.array(*PAIR_KEY)).alias(ZONE), UTC_DATE).distinct()
         touched_pairs = pair_days.table.select(*PAIR_KEY).distinct()
-        spread = zone_spread(prices.read_days(Lookup.computed(both_sides)), touched_pairs, "inner")
-        gaps = spread.where(F.col("price_diff") > threshold).withColumn(UTC_DATE, date_of())
+        spread = zone_spread(prices.read_days(Lookup.computed(both_sides)), touched_pairs, "inner", one_scan=True)
+        gaps = spread.where(F.col("price_diff") > threshold).withColumnRenamed("date", UTC_DATE)
         gaps = pair_days.join(gaps, [*PAIR_KEY, UTC_DATE], "left_semi")
         alerts.replace(pair_days, lambda stored: _raise_and_withdraw(stored, gaps))
 

@@ -13,7 +13,9 @@ from spotgrid.models import similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading
+from spotgrid.sources.tables import stream_parquet
 from spotgrid.sources.xml_folder import land_documents
+from spotgrid.streaming.prices import track_decoupling_alerts
 from tests.builders import frame, response, series, session_settings
 from tests.comparison import rows_of
 from tests.measures import PEAK_MB, SHUFFLED_MB, footprint_of
@@ -104,3 +106,13 @@ def test_documents_land_in_small_batches_unless_a_size_was_chosen(spark, tmp_pat
             spark.conf.unset(setting)
         assert land_documents(frame(spark, [response(1, 1, "PT", "<a/>")], schemas.XML_DOCS), str(tmp_path)) == 1
         assert spark.conf.get(setting) == in_force
+
+
+def test_alerts_hold_no_file_of_the_feed_in_one_task(spark, prices, pairs, tmp_path):
+    prices.selectExpr("*", "monotonically_increasing_id() AS row_seq").write.parquet(str(tmp_path / "feed"))
+    feed = stream_parquet(spark, str(tmp_path / "feed"), schemas.TABLES["price_feed"])
+    with footprint_of(spark) as used:
+        alerts = track_decoupling_alerts(feed, pairs, str(tmp_path / "state"), threshold=90)
+    sides = prices.toArrow()[schemas.PRICE].to_numpy().reshape(-1, 2, N_SLOTS)
+    assert alerts.count() == (np.ptp(sides, axis=1) > 90).sum()
+    assert used[PEAK_MB] < TASK_MB
