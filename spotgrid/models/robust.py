@@ -1,7 +1,7 @@
 """Statistics that price spikes do not distort.
 
-Both methods iterate. Spark first reduces each zone to a summary of bounded size, one row per cent or
-per calendar day, and the iterations then run on that summary instead of rereading the history.
+Both methods iterate. Spark gives a task a bounded amount of each zone: its prices if they are few, or
+one row per cent or per calendar day. The iterations then run on that instead of rereading the history.
 """
 
 import math
@@ -18,7 +18,9 @@ from spotgrid.operators.extremes import OUTLIER_DEVIATIONS
 from spotgrid.operators.history import priced
 from spotgrid.operators.profiles import day_profiles
 from spotgrid.plans.lookup import Lookup
+from spotgrid.plans.skew import hot_key_test
 from spotgrid.schemas import PRICE, ZONE
+from spotgrid.settings import shuffle_partitions
 from spotgrid.workspace import materialize
 
 _CLIPPING = (
@@ -35,7 +37,8 @@ _CENT_RANGE, _BANDS_PER_E_FOLD, _BAND_LIMIT = 2000.0, 10_000, 1e9
 def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
     """Per zone, remove outliers again and again until none is left, and describe the prices that remain.
 
-    The kept prices always form one range, so clipping works on the moments of bands one cent wide. That
+    An ordinary zone's prices are shuffled once and clipped as they are, since a summary would be no smaller.
+    The kept prices always form one range, so a hot zone is clipped on the moments of bands one cent wide. That
     takes a single pass over prices in whole cents. If a cut divides a band, the zone's prices inside
     the cut are summarised again, so the result is exact for any prices.
     """
@@ -44,10 +47,18 @@ def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATION
         zone, *progress = (value.as_py() for value in key)
         return pa.Table.from_pylist([{ZONE: zone} | _clip_bands(bands, deviations, *progress)])
 
+    def clip_prices(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        values, n = np.unique(rows[PRICE].to_numpy(), return_counts=True)
+        bands = pa.table({"n": n, "mean": values, "variance": np.zeros(len(n)), "low": values, "high": values})
+        return clip((*key, *map(pa.scalar, _PROGRESS.values())), bands)
+
     prices = priced(prices).select(ZONE, PRICE)
-    remaining = prices.withColumns({name: F.lit(start) for name, start in _PROGRESS.items()})
-    results = []
-    while True:
+    is_hot = hot_key_test(prices, [ZONE])
+    ordinary, hot = (prices, prices.limit(0)) if is_hot is None else (prices.where(~is_hot), prices.where(is_hot))
+    by_zone = ordinary.repartition(shuffle_partitions(prices.sparkSession), ZONE).groupBy(ZONE)
+    results = [materialize(by_zone.applyInArrow(clip_prices, _CLIPPING))]
+    remaining = hot.withColumns({name: F.lit(start) for name, start in _PROGRESS.items()})
+    while is_hot is not None:
         bands = remaining.groupBy(ZONE, *_PROGRESS, _band()).agg(
             F.count("*").alias("n"),
             F.avg(PRICE).alias("mean"),
@@ -60,7 +71,7 @@ def sigma_clipped_stats(prices: DataFrame, deviations: float = OUTLIER_DEVIATION
         unsettled = outcome.where(~F.col("settled")).select(ZONE, *_PROGRESS)
         if unsettled.isEmpty():
             break
-        remaining = Lookup(unsettled).join(prices, [ZONE]).where(F.col(PRICE).between(F.col("floor"), F.col("ceiling")))
+        remaining = Lookup(unsettled).join(hot, [ZONE]).where(F.col(PRICE).between(F.col("floor"), F.col("ceiling")))
 
     return reduce(DataFrame.unionByName, results).select(
         ZONE,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spotgrid import schemas
 from spotgrid.jobs.analysis import analyse
-from spotgrid.models import similar_days
+from spotgrid.models import robust, similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading
@@ -17,7 +17,7 @@ from spotgrid.sources.tables import stream_parquet
 from spotgrid.sources.xml_folder import land_documents
 from spotgrid.streaming.prices import track_decoupling_alerts
 from tests.builders import frame, response, series, session_settings
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 from tests.measures import PEAK_MB, SHUFFLED_MB, footprint_of
 
 N_ZONES, N_SLOTS = 200, 1920
@@ -116,3 +116,20 @@ def test_alerts_hold_no_file_of_the_feed_in_one_task(spark, prices, pairs, tmp_p
     sides = prices.toArrow()[schemas.PRICE].to_numpy().reshape(-1, 2, N_SLOTS)
     assert alerts.count() == (np.ptp(sides, axis=1) > 90).sum()
     assert used[PEAK_MB] < TASK_MB
+
+
+def test_hot_zones_are_clipped_exactly_where_a_cut_divides_a_cent(spark, tiny_limits):
+    values = np.random.default_rng(3).standard_t(3, 300) / 50
+    kept, n_rounds = values, 0
+    while not (inside := abs(kept - kept.mean()) <= 3 * kept.std(ddof=1)).all():
+        kept, n_rounds = kept[inside], n_rounds + 1
+    rows = series("PT", "2025-10-01", values.tolist()) + series("ES", "2025-10-01", [7.0])
+    expected = [("PT", n_rounds, len(kept), 300 - len(kept), kept.mean(), kept.std(ddof=1)), ("ES", 0, 1, 0, 7.0, None)]
+    assert_rows(robust.sigma_clipped_stats(frame(spark, rows)), expected)
+
+
+def test_clipping_holds_no_input_split_in_one_task(spark, prices):
+    with footprint_of(spark) as used:
+        kept = rows_of(robust.sigma_clipped_stats(prices).select("n_kept"))
+    assert kept == [(N_SLOTS,)] * N_ZONES
+    assert used[PEAK_MB] < TASK_MB
