@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.times import DAY_MICROS, HOUR_MICROS, date_of, floor_to, is_weekend, to_micros
+from spotgrid.functions.times import DAY_MICROS, HOUR_MICROS, HOURS_PER_DAY, date_of, floor_to, is_weekend, to_micros
 from spotgrid.operators.coverage import missing_slots
 from spotgrid.operators.decoupling import MINOR_GAP, zone_spread
 from spotgrid.operators.history import priced
@@ -11,7 +11,7 @@ from spotgrid.operators.pairs import undirected
 from spotgrid.operators.profiles import hourly_stats
 from spotgrid.operators.resampling import split_into_hours, split_spans
 from spotgrid.plans.lookup import FanOut, Lookup
-from spotgrid.schemas import PAIR_KEY, PRICE, PRICE_KEY, ZONE
+from spotgrid.schemas import PAIR_KEY, PRICE, PRICE_COLUMNS, PRICE_KEY, ZONE
 from spotgrid.workspace import materialize
 
 _SLOT = [*PRICE_KEY, "period_end", "missing_as"]
@@ -35,10 +35,15 @@ def impute_missing_prices(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     source's expected error. ``method`` names the most trusted; it is ``none`` if nothing is known.
     """
     slots = materialize(missing_slots(prices))
+    start, end = F.col("period_start"), F.col("period_end")
+    linked = materialize(FanOut(materialize(_links(prices, pairs)), [ZONE]).join(slots))
+    flanked = slots.withColumn("beside", F.explode(F.array(start - (end - start), end)))
+    moments = linked.select("neighbour", start).union(flanked.select(ZONE, "beside")).toDF(*PRICE_KEY)
+    nearby = materialize(_prices_around(moments, prices))
     offers = (
-        _from_neighbours(slots, prices, pairs)
+        _from_neighbours(linked, nearby)
         .unionByName(_from_usual_curve(slots, prices))
-        .unionByName(_from_adjacent_prices(slots, prices))
+        .unionByName(_from_adjacent_prices(flanked, nearby))
     )
     weight = F.when(F.col("estimate").isNotNull(), F.pow("error", -_SHARPNESS))
     return offers.groupBy(*_SLOT).agg(
@@ -48,14 +53,28 @@ def impute_missing_prices(prices: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> DataFrame:
+def _prices_around(moments: DataFrame, prices: DataFrame) -> DataFrame:
+    """The prices that touch the clock hour of one of their zone's ``moments``, and all that pass midnight.
+
+    The wanted hours of a zone's day are the bits of one number, so the history meets a single small table.
+    """
+    first_bit = F.expr("shiftleft(1, hour(period_start))")
+    days = Lookup.computed(moments.groupBy(ZONE, date_of().alias("date")).agg(F.bit_or(first_bit).alias("hours")))
+    last_moment = F.greatest("period_start", F.col("period_end") - F.expr("INTERVAL 1 MICROSECOND"))
+    dated = priced(prices).withColumn("date", date_of())
+    rows = days.join(dated, ["date", ZONE], "left").withColumn("last_moment", last_moment)
+    touched = F.expr("shiftleft(2, hour(last_moment))") - first_bit
+    is_wanted = (touched.bitwiseAND(F.col("hours")) != 0) | (date_of("last_moment") > F.col("date"))
+    return rows.where(is_wanted).select(*PRICE_COLUMNS)
+
+
+def _from_neighbours(linked: DataFrame, prices: DataFrame) -> DataFrame:
     """Per slot and neighbour: the neighbour's price at the slot's start plus the usual premium over it.
 
     They meet by clock hour, so the two zones need not have the same resolution.
     """
     instant = to_micros(F.col("period_start"))
-    wanted = FanOut(materialize(_links(prices, pairs)), [ZONE]).join(slots)
-    spans = priced(prices).select(
+    spans = prices.select(
         F.col(ZONE).alias("neighbour"),
         to_micros(F.col("period_start")).alias("start"),
         to_micros(F.col("period_end")).alias("end"),
@@ -65,7 +84,7 @@ def _from_neighbours(slots: DataFrame, prices: DataFrame, pairs: DataFrame) -> D
     is_long = F.col("end") - F.col("start") > DAY_MICROS
     of_long = split_into_hours(spans.where(is_long), "neighbour").drop("day")
     return (
-        FanOut(materialize(wanted.withColumn("bin", floor_to(instant, HOUR_MICROS))), ["bin", "neighbour"])
+        FanOut(linked.withColumn("bin", floor_to(instant, HOUR_MICROS)), ["bin", "neighbour"])
         .join(split_spans(spans.where(~is_long), HOUR_MICROS).unionByName(of_long))
         .where(instant.between(F.col("start"), F.col("end") - 1))
         .groupBy(*_SLOT, "neighbour", "error")
@@ -101,12 +120,17 @@ def _links(prices: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _from_usual_curve(slots: DataFrame, prices: DataFrame) -> DataFrame:
     """Per slot: the zone's mean for that hour and day type, shifted by how far nearby days lay from it."""
-    curves = Lookup.computed(hourly_stats(prices))
-    of_day_type = F.when(is_weekend(), F.col("weekend_avg")).otherwise(F.col("weekday_avg"))
+    # One row per zone, with the weekday hours and then the weekend hours, so that a join keeps its days together.
+    means = [
+        F.max(F.when(F.col("hour") == hour, F.coalesce(of_day_type, "avg_price")))
+        for of_day_type in ("weekday_avg", "weekend_avg")
+        for hour in range(HOURS_PER_DAY)
+    ]
+    curves = Lookup.computed(hourly_stats(prices).groupBy(ZONE).agg(F.array(*means).alias("curve")))
+    usual = F.get("curve", is_weekend().cast("int") * HOURS_PER_DAY + F.hour("period_start"))
 
     def with_usual(rows: DataFrame) -> DataFrame:
-        timed = rows.withColumns({"date": date_of(), "hour": F.hour("period_start")})
-        return curves.join(timed, [ZONE, "hour"], "left").withColumn("usual", F.coalesce(of_day_type, "avg_price"))
+        return curves.join(rows, [ZONE], "left").withColumns({"date": date_of(), "usual": usual})
 
     # The slots join in, without prices, so that a day that has no row at all still gets a shift.
     shifts = _daily_shifts(with_usual(prices.unionByName(slots, allowMissingColumns=True)))
@@ -140,13 +164,12 @@ def _daily_shifts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _from_adjacent_prices(slots: DataFrame, prices: DataFrame) -> DataFrame:
+def _from_adjacent_prices(flanked: DataFrame, prices: DataFrame) -> DataFrame:
     """Per slot with a price just before and just after it: their mean, trusted less the more they differ."""
-    start, end = F.col("period_start"), F.col("period_end")
-    wanted = Lookup(slots.withColumn("beside", F.explode(F.array(start - (end - start), end))))
     error = (F.max(PRICE) - F.min(PRICE)) / 4 + _LEAST_OWN_ERROR
     return (
-        wanted.join(priced(prices).select(ZONE, start.alias("beside"), PRICE), ["beside", ZONE])
+        Lookup(flanked)
+        .join(prices.select(ZONE, F.col("period_start").alias("beside"), PRICE), ["beside", ZONE])
         .groupBy(*_SLOT)
         .agg(F.when(F.count("*") == 2, F.avg(PRICE)).alias("estimate"), error.alias("error"))
         .withColumn("source", F.lit("adjacent"))

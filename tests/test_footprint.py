@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 
 from spotgrid import schemas
 from spotgrid.jobs.analysis import analyse
-from spotgrid.models import robust, similar_days
+from spotgrid.models import imputation, robust, similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading
+from spotgrid.settings import BROADCAST_BYTES
 from spotgrid.sources.tables import stream_parquet
 from spotgrid.sources.xml_folder import land_documents
 from spotgrid.streaming.prices import track_decoupling_alerts
 from tests.builders import frame, response, series, session_settings
 from tests.comparison import assert_rows, rows_of
-from tests.measures import PEAK_MB, SHUFFLED_MB, footprint_of
+from tests.measures import PEAK_MB, SHUFFLED_MB, SHUFFLED_ROWS, footprint_of
 
 N_ZONES, N_SLOTS = 200, 1920
 TASK_MB = 16
@@ -133,3 +134,11 @@ def test_clipping_holds_no_input_split_in_one_task(spark, prices):
         kept = rows_of(robust.sigma_clipped_stats(prices).select("n_kept"))
     assert kept == [(N_SLOTS,)] * N_ZONES
     assert used[PEAK_MB] < TASK_MB
+
+
+def test_imputing_many_slots_does_not_shuffle_the_history_for_each_source(spark, prices, pairs):
+    with_holes = prices.where("day(period_start) != 5 OR hour(period_start) >= 4")
+    with session_settings(spark, {BROADCAST_BYTES.key: "200000"}), footprint_of(spark) as used:
+        estimates = rows_of(imputation.impute_missing_prices(with_holes, pairs).select("estimated_price"))
+    assert len(estimates) == 16 * N_ZONES and all(0 < estimate < 100 for (estimate,) in estimates)
+    assert used[SHUFFLED_ROWS] < 2.5 * N_ZONES * N_SLOTS
