@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.files import StoragePath
-from spotgrid.operators.documents import check_documents, document_slots
+from spotgrid.operators.documents import check_documents, document_slots, zone_by_zone
 from spotgrid.operators.runs import accepted_documents, run_outcomes
 from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.plans.lookup import Lookup
@@ -28,8 +28,7 @@ def catch_up(docs: DataFrame, history: SequencedHistory, ledger_path: str, throu
     """
     pending = _unlisted(docs if through_run is None else docs.where(F.col("run_id") <= through_run), ledger_path)
     with scratch_table(check_documents(pending)) as checked:
-        slots = document_slots(accepted_documents(checked), "run_id")
-        dates = history.apply(collapse_upserts(slots, "run_id", within=BLOCK_KEY))
+        dates = history.apply(zone_by_zone(accepted_documents(checked), _net_effect))
 
         outcome = F.when(F.col("status") == "failed", "rejected").otherwise("applied").alias("outcome")
         entries = run_outcomes(checked).select("run_id", outcome, "n_documents", "bad_documents")
@@ -42,6 +41,10 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(ledger_path)
 
 
+def _net_effect(accepted: DataFrame) -> DataFrame:
+    return collapse_upserts(document_slots(accepted, "run_id"), "run_id", within=BLOCK_KEY)
+
+
 def _unlisted(docs: DataFrame, ledger_path: str) -> DataFrame:
     """The documents of runs that are not in the ledger. The scan skips the bodies of older runs."""
     spark = docs.sparkSession

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 
 from spotgrid import schemas
 from spotgrid.jobs.analysis import analyse
+from spotgrid.jobs.catch_up import catch_up
 from spotgrid.models import imputation, robust, similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading
 from spotgrid.settings import BROADCAST_BYTES
-from spotgrid.sources.tables import stream_parquet
+from spotgrid.sinks.history import SequencedHistory
+from spotgrid.sources.tables import read_table, stream_parquet
 from spotgrid.sources.xml_folder import land_documents
 from spotgrid.streaming.prices import track_decoupling_alerts
-from tests.builders import frame, response, series, session_settings
+from tests.builders import document_xml, frame, period_xml, response, series, session_settings, write_tables
 from tests.comparison import assert_rows, rows_of
 from tests.measures import PEAK_MB, SHUFFLED_MB, SHUFFLED_ROWS, footprint_of
 
@@ -48,6 +50,14 @@ def pairs(spark) -> DataFrame:
     return frame(spark, [(f"Z{i}", f"Z{i + 1}") for i in range(0, N_ZONES, 2)], schemas.TABLES["zone_pairs"])
 
 
+@pytest.fixture
+def revised_dir(spark, tmp_path, many_partitions) -> str:
+    """Four runs that each list the 4,320 minutes of three days for 24 zones, priced with the run's number."""
+    bodies = [document_xml(period_xml("2025-10-27T00:00Z", "2025-10-30T00:00Z", "PT1M", [(1, n)])) for n in range(4)]
+    docs = [response(24 * run + zone, run, f"Z{zone}", body) for run, body in enumerate(bodies) for zone in range(24)]
+    return write_tables(tmp_path / "tables", {"xml_docs": docs})
+
+
 def test_similar_days_are_not_shuffled_to_every_cell_that_they_search(spark, monkeypatch):
     monkeypatch.setattr(similar_days, "_MIN_DAYS_PER_CELL", 20)
     curves = np.random.default_rng(2).normal(50, 5, (200, 10, 24))
@@ -142,3 +152,11 @@ def test_imputing_many_slots_does_not_shuffle_the_history_for_each_source(spark,
         estimates = rows_of(imputation.impute_missing_prices(with_holes, pairs).select("estimated_price"))
     assert len(estimates) == 16 * N_ZONES and all(0 < estimate < 100 for (estimate,) in estimates)
     assert used[SHUFFLED_ROWS] < 2.5 * N_ZONES * N_SLOTS
+
+
+def test_catching_up_shuffles_slots_only_to_store_them(spark, revised_dir, tmp_path):
+    history = SequencedHistory(spark, str(tmp_path / "history"))
+    with footprint_of(spark) as used:
+        catch_up(read_table(spark, revised_dir, "xml_docs"), history, str(tmp_path / "ledger"))
+    assert rows_of(history.read().groupBy(schemas.PRICE).count()) == [(3, 24 * 4320)]
+    assert used[SHUFFLED_ROWS] < 1.1 * 24 * 4320
