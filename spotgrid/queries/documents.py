@@ -45,9 +45,8 @@ def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_to_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's mean price by hour, straight from the documents. Skipped documents are reported."""
-    slots = documents.document_slots(_checked_and_reported(spark, data_dir, "skipped_documents"))
     return (
-        revisions.dedup_keep_last(slots, BLOCK_KEY)
+        documents.latest_slots(_checked_and_reported(spark, data_dir, "skipped_documents"))
         .groupBy(ZONE, F.hour("period_start").alias("hour"))
         .agg(F.count("*").alias("n_slots"), F.count(PRICE).alias("n_prices"), F.avg(PRICE).alias("avg_price"))
     )

@@ -160,3 +160,17 @@ def test_catching_up_shuffles_slots_only_to_store_them(spark, revised_dir, tmp_p
         catch_up(read_table(spark, revised_dir, "xml_docs"), history, str(tmp_path / "ledger"))
     assert rows_of(history.read().groupBy(schemas.PRICE).count()) == [(3, 24 * 4320)]
     assert used[SHUFFLED_ROWS] < 1.1 * 24 * 4320
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "total"),
+    [
+        (document_queries.ingest_zone_coverage, "priced_minutes", 4 * 24 * 4320),
+        (document_queries.ingest_run_log, "rows_saved", 4 * 24 * 4320),
+        (document_queries.documents_to_hourly_avg, "n_slots", 24 * 4320),
+    ],
+)
+def test_no_task_holds_the_slots_of_a_whole_file_of_documents(spark, revised_dir, query, column, total):
+    with footprint_of(spark) as used:
+        assert rows_of(query(spark, revised_dir).groupBy().sum(column)) == [(total,)]
+    assert used[PEAK_MB] < TASK_MB
