@@ -75,10 +75,10 @@ def forecast_decoupling(prices: DataFrame, pairs: DataFrame, cutoff: date, thres
     The model corrects the pair's share of decoupled hours so far by the hour of day, recent days and the
     weekend. The baseline is the pair's share before the cutoff; pairs without one are left out.
     """
-    cases = zone_spread(prices, pairs, "inner").select(
-        *PAIR_KEY, "period_start", (F.col("price_diff") > threshold).alias("is_decoupled")
+    cases = zone_spread(prices, pairs, "inner", one_scan=True).select(
+        *PAIR_KEY, "period_start", "date", (F.col("price_diff") > threshold).alias("is_decoupled")
     )
-    cases = cases.withColumns({"date": date_of(), "hour": F.hour("period_start")})
+    cases = cases.withColumn("hour", F.hour("period_start"))
     is_training = F.col("date") < cutoff
     cells = materialize(_decoupling_cells(cases, is_training))
 

@@ -2,6 +2,7 @@
 
 import weakref
 from collections.abc import Iterator
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from spotgrid import schemas
 from spotgrid.jobs.analysis import analyse
 from spotgrid.jobs.catch_up import catch_up
-from spotgrid.models import imputation, robust, similar_days
+from spotgrid.models import forecasts, imputation, robust, similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading
@@ -174,3 +175,10 @@ def test_no_task_holds_the_slots_of_a_whole_file_of_documents(spark, revised_dir
     with footprint_of(spark) as used:
         assert rows_of(query(spark, revised_dir).groupBy().sum(column)) == [(total,)]
     assert used[PEAK_MB] < TASK_MB
+
+
+def test_the_decoupling_forecast_counts_hours_where_the_pairs_meet(spark, prices, pairs):
+    with footprint_of(spark) as used:
+        forecast = forecasts.forecast_decoupling(prices, pairs, date(2025, 10, 20))
+    assert forecast.predictions.count() == N_ZONES // 2 * 96
+    assert used[SHUFFLED_ROWS] < 1.5 * N_ZONES * N_SLOTS
