@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.files import StoragePath
-from spotgrid.operators.documents import request_failed
+from spotgrid.operators.documents import distinct_documents, request_failed
 from spotgrid.schemas import ZONE
-from spotgrid.settings import limit_python_batches
 
 _FILE_NAME = r"\A(-?\d+)_(.*)\.xml\z"
 _STATUS_OK = 200
@@ -28,16 +27,12 @@ def land_documents(docs: DataFrame, folder: str, subfolders: int = 16) -> int:
     them one by one. A file's name depends only on its document and it appears whole or not at all, so
     a retried task or a second run changes nothing. Raise ``subfolders`` for very many documents.
     """
-    limit_python_batches(docs.sparkSession)
     label = F.translate(F.url_encode(ZONE), "%", "~")
     name = F.format_string("%d/%d_%s.xml", F.pmod(F.hash("doc_seq"), F.lit(subfolders)), "doc_seq", label)
     # Spark does not see files of length zero, and an empty body must still reach the quarantine.
     body = F.when(F.col("xml_text") == "", "\n").otherwise(F.col("xml_text"))
-    files = (
-        docs.where(~request_failed() & F.col("xml_text").isNotNull())
-        .dropDuplicates(["doc_seq"])
-        .select(name.alias("name"), body.cast("binary").alias("body"))
-    )
+    usable = docs.where(~request_failed() & F.col("xml_text").isNotNull()).select("doc_seq", ZONE, "xml_text")
+    files = distinct_documents(usable).select(name.alias("name"), body.cast("binary").alias("body"))
     target = StoragePath(docs.sparkSession, folder)
     target.make_folder()
     uri = re.sub(r"^s3[an]:", "s3:", target.uri())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from spotgrid import schemas
-from spotgrid.operators.documents import check_documents, document_slots, unusable_documents
+from spotgrid.operators.documents import check_documents, document_slots, unusable_documents, zone_by_zone
 from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.sinks.history import SequencedHistory
@@ -26,7 +26,11 @@ def ingest_documents(docs: DataFrame, folder: str) -> DataFrame:
     def apply(batch: DataFrame) -> None:
         with scratch_table(check_documents(batch)) as checked:
             quarantine.append_new(unusable_documents(checked), "doc_seq")
-            history.apply(collapse_upserts(document_slots(checked), "doc_seq", ["series_idx", "period_idx"]))
+            history.apply(zone_by_zone(checked, _net_effect))
 
     process_available(docs, f"{folder}/checkpoint", apply)
     return history.read().select(*schemas.PRICE_COLUMNS)
+
+
+def _net_effect(checked: DataFrame) -> DataFrame:
+    return collapse_upserts(document_slots(checked), "doc_seq", ["series_idx", "period_idx"])

@@ -14,7 +14,7 @@ from spotgrid.jobs.catch_up import catch_up
 from spotgrid.models import forecasts, imputation, robust, similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
-from spotgrid.queries import loading
+from spotgrid.queries import loading, streams
 from spotgrid.settings import BROADCAST_BYTES
 from spotgrid.sinks.history import SequencedHistory
 from spotgrid.sources.tables import read_table, stream_parquet
@@ -182,3 +182,20 @@ def test_the_decoupling_forecast_counts_hours_where_the_pairs_meet(spark, prices
         forecast = forecasts.forecast_decoupling(prices, pairs, date(2025, 10, 20))
     assert forecast.predictions.count() == N_ZONES // 2 * 96
     assert used[SHUFFLED_ROWS] < 1.5 * N_ZONES * N_SLOTS
+
+
+def test_the_document_stream_holds_no_file_of_slots_in_one_task(spark, revised_dir):
+    with footprint_of(spark) as used:
+        history = streams.stream_ingest(spark, revised_dir)
+    assert rows_of(history.groupBy(schemas.PRICE).count()) == [(3, 24 * 4320)]
+    assert used[PEAK_MB] < TASK_MB
+
+
+def test_copies_are_dropped_before_the_shuffle_without_sorting_a_split_of_bodies(spark, many_partitions):
+    docs = spark.range(800, numPartitions=1).selectExpr(
+        "id % 400 AS doc_seq", "200 AS http_status", "rpad(format_string('<a%d/>', id % 400), 80000) AS xml_text"
+    )
+    with footprint_of(spark) as used:
+        parsed = rows_of(documents.parse_documents(docs).select("doc_seq", "xml_error"))
+    assert sorted(parsed) == [(number, None) for number in range(400)]
+    assert used[PEAK_MB] < TASK_MB and used[SHUFFLED_ROWS] == 400
