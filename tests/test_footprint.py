@@ -1,10 +1,12 @@
 """Jobs must not shuffle their input over and over, nor hold much of it in one task. All rows are made up."""
 
+import tracemalloc
 import weakref
 from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -199,3 +201,41 @@ def test_copies_are_dropped_before_the_shuffle_without_sorting_a_split_of_bodies
         parsed = rows_of(documents.parse_documents(docs).select("doc_seq", "xml_error"))
     assert sorted(parsed) == [(number, None) for number in range(400)]
     assert used[PEAK_MB] < TASK_MB and used[SHUFFLED_ROWS] == 400
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        document_queries.documents_to_hourly_avg,
+    ],
+)
+def test_python_memory_does_not_follow_the_number_of_documents_in_a_split(spark, tmp_path, monkeypatch, query):
+    frame_type, steps = type(spark.range(0)), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def recorded(rows: DataFrame, step, schema) -> DataFrame:
+        steps.append(step)
+        return map_in_arrow(rows, step, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", recorded)
+    query(spark, write_tables(tmp_path, {"xml_docs": [response(1, 1, "PT", "<a/>")], "period_blocks": []}))
+    (thin_out,) = steps
+
+    def peak_bytes(n_documents: int) -> int:
+        batches = pa.table({"doc_seq": np.arange(n_documents)}).to_batches(5000)
+        tracemalloc.start()
+        try:
+            assert sum(map(len, thin_out(iter(batches)))) == n_documents
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(500_000) < 1.5 * peak_bytes(50_000)
+
+
+def test_copies_far_apart_count_once_and_a_large_group_still_shrinks_before_the_shuffle(spark, many_partitions):
+    docs = spark.range(240_000, numPartitions=1).selectExpr("if(id % 2 = 0, -1, id div 2 % 60000) AS doc_seq")
+    with footprint_of(spark) as used:
+        numbers = documents.distinct_documents(docs).toArrow()["doc_seq"].to_pylist()
+    assert sorted(numbers) == list(range(-1, 60_000))
+    assert used[SHUFFLED_ROWS] < 120_000 + 20
