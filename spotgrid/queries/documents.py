@@ -10,6 +10,7 @@ from spotgrid.jobs.folder_load import load_xml_folder
 from spotgrid.operators import blocks, documents, revisions, runs
 from spotgrid.queries.common import RUN_DAY
 from spotgrid.schemas import BLOCK_KEY, PRICE, PRICE_COLUMNS, ZONE
+from spotgrid.settings import small_python_batches
 from spotgrid.sinks.reports import report_rows, write_table
 from spotgrid.sources.service import QUERY_PARAMETERS, REPLAY_TOKEN, ReplayTransport, fetch_documents
 from spotgrid.sources.tables import read_table, read_zones
@@ -32,7 +33,8 @@ def market_source(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -
 def xml_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block of every document, as text. Documents that are not well-formed are reported."""
     folder = new_folder(spark, "documents")
-    parsed = write_table(documents.parse_documents(read_table(spark, data_dir, "xml_docs")), f"{folder}/parsed")
+    with small_python_batches(spark):
+        parsed = write_table(documents.parse_documents(read_table(spark, data_dir, "xml_docs")), f"{folder}/parsed")
     report_rows(parsed.where(F.col("xml_error").isNotNull()).drop("blocks"), folder, "broken_documents")
     return documents.xml_periods(parsed)
 

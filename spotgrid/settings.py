@@ -1,5 +1,7 @@
 """Size limits that choose between plans. They are Spark settings and never change a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,25 @@ def limit_python_batches(spark: SparkSession) -> None:
         spark.conf.set(_PYTHON_BATCH_BYTES.key, _PYTHON_BATCH_BYTES.default)
 
 
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Plans that run here send Python small batches, even if the session was given a larger size, which it gets back.
+
+    A worker needs several times its batch, and large batches fill up as the input grows.
+    """
+    limit_python_batches(spark)
+    key, small = _PYTHON_BATCH_BYTES.key, _PYTHON_BATCH_BYTES.default
+    chosen = spark.conf.get(key)
+    if 0 < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(chosen) <= small:
+        yield
+        return
+    spark.conf.set(key, small)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, chosen)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, which is how far a hot key is worth splitting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,11 +4,13 @@ import tracemalloc
 import weakref
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spotgrid import schemas
 from spotgrid.jobs.analysis import analyse
@@ -17,7 +19,7 @@ from spotgrid.models import forecasts, imputation, robust, similar_days
 from spotgrid.operators import documents
 from spotgrid.queries import documents as document_queries
 from spotgrid.queries import loading, streams
-from spotgrid.settings import BROADCAST_BYTES
+from spotgrid.settings import BROADCAST_BYTES, small_python_batches
 from spotgrid.sinks.history import SequencedHistory
 from spotgrid.sources.tables import read_table, stream_parquet
 from spotgrid.sources.xml_folder import land_documents
@@ -28,6 +30,7 @@ from tests.measures import PEAK_MB, SHUFFLED_MB, SHUFFLED_ROWS, footprint_of
 
 N_ZONES, N_SLOTS = 200, 1920
 TASK_MB = 16
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -242,3 +245,58 @@ def test_copies_far_apart_count_once_and_a_large_group_still_shrinks_before_the_
         numbers = documents.distinct_documents(docs).toArrow()["doc_seq"].to_pylist()
     assert sorted(numbers) == list(range(-1, 60_000))
     assert used[SHUFFLED_ROWS] < 120_000 + 20
+
+
+@pytest.fixture
+def long_documents_dir(tmp_path) -> str:
+    """One run that prices an hour for each of 100 zones, in documents padded to 200 kB."""
+    body = document_xml(period_xml("2025-10-27T00:00Z", "2025-10-27T01:00Z", "PT60M", [(1, 7)])).ljust(200_000)
+    docs = [response(number, 1, f"Z{number}", body) for number in range(100)]
+    return write_tables(tmp_path / "tables", {"xml_docs": docs, "period_blocks": [], "price_history": []})
+
+
+@pytest.fixture
+def large_batches_fail(spark, monkeypatch) -> None:
+    """Make every Arrow step raise if it is handed more than 3 MB at once."""
+    frame_type = type(spark.range(0))
+    map_in_arrow, arrow_udf = frame_type.mapInArrow, F.arrow_udf
+
+    def small(batch: pa.RecordBatch | pa.Array) -> pa.RecordBatch | pa.Array:
+        if batch.nbytes > 3 * 2**20:
+            raise MemoryError(f"Python was handed {batch.nbytes} bytes at once.")
+        return batch
+
+    def guarded_map(rows: DataFrame, step, schema) -> DataFrame:
+        return map_in_arrow(rows, lambda batches: step(map(small, batches)), schema)
+
+    def guarded_udf(result_type, function):
+        def guarded(values: pa.Array) -> pa.Array:
+            return function(small(values))
+
+        return arrow_udf(guarded, result_type)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", guarded_map)
+    monkeypatch.setattr(F, "arrow_udf", lambda result_type: partial(guarded_udf, result_type))
+
+
+@pytest.mark.parametrize(
+    ("query", "total"),
+    [
+        (document_queries.xml_periods, "count_if(points[0].price_text = '7')"),
+    ],
+)
+def test_documents_reach_python_in_small_batches_whatever_the_session_chose(
+    spark, long_documents_dir, large_batches_fail, query, total
+):
+    with session_settings(spark, {BATCH_BYTES: "64m"}):
+        assert rows_of(query(spark, long_documents_dir).selectExpr(total)) == [(100,)]
+        assert spark.conf.get(BATCH_BYTES) == "64m"
+
+
+@pytest.mark.parametrize(("chosen", "in_force"), [("64m", "2097152"), ("9000000", "2097152"), ("512k", "512k")])
+def test_a_chosen_batch_size_is_never_raised_and_returns_after_a_failure(spark, chosen, in_force):
+    with session_settings(spark, {BATCH_BYTES: chosen}):
+        with pytest.raises(OSError), small_python_batches(spark):
+            assert spark.conf.get(BATCH_BYTES) == in_force
+            raise OSError("The disk is full.")
+        assert spark.conf.get(BATCH_BYTES) == chosen
