@@ -283,6 +283,7 @@ def large_batches_fail(spark, monkeypatch) -> None:
     ("query", "total"),
     [
         (document_queries.xml_periods, "count_if(points[0].price_text = '7')"),
+        (document_queries.union_zones, "count_if(price_eur_mwh = 7)"),
     ],
 )
 def test_documents_reach_python_in_small_batches_whatever_the_session_chose(
