@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.files import StoragePath
-from spotgrid.operators.documents import check_documents, document_slots, zone_by_zone
+from spotgrid.operators.documents import checked_table, document_slots, zone_by_zone
 from spotgrid.operators.runs import accepted_documents, run_outcomes
 from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.plans.lookup import Lookup
 from spotgrid.schemas import BLOCK_KEY
 from spotgrid.sinks.history import SequencedHistory
-from spotgrid.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ def catch_up(docs: DataFrame, history: SequencedHistory, ledger_path: str, throu
     be applied a second time, which changes nothing, but none is skipped.
     """
     pending = _unlisted(docs if through_run is None else docs.where(F.col("run_id") <= through_run), ledger_path)
-    with scratch_table(check_documents(pending)) as checked:
+    with checked_table(pending) as checked:
         dates = history.apply(zone_by_zone(accepted_documents(checked), _net_effect))
 
         outcome = F.when(F.col("status") == "failed", "rejected").otherwise("applied").alias("outcome")

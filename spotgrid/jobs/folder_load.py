@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotgrid.operators.documents import check_documents, document_slots, unusable_documents
+from spotgrid.operators.documents import checked_table, document_slots, unusable_documents
 from spotgrid.schemas import BLOCK_KEY, PRICE_COLUMNS
 from spotgrid.sinks.reports import report_rows, write_table
 from spotgrid.sources.xml_folder import read_documents
-from spotgrid.workspace import scratch_table
 
 
 def load_xml_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -14,6 +13,6 @@ def load_xml_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     A malformed document gives no slots at all. Revisions are not resolved.
     """
-    with scratch_table(check_documents(read_documents(spark, folder))) as checked:
+    with checked_table(read_documents(spark, folder)) as checked:
         report_rows(unusable_documents(checked), output, "quarantined_documents")
         return write_table(document_slots(checked).select(*BLOCK_KEY, *PRICE_COLUMNS), f"{output}/slots")

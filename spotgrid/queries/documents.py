@@ -15,7 +15,7 @@ from spotgrid.sinks.reports import report_rows, write_table
 from spotgrid.sources.service import QUERY_PARAMETERS, REPLAY_TOKEN, ReplayTransport, fetch_documents
 from spotgrid.sources.tables import read_table, read_zones
 from spotgrid.sources.xml_folder import land_documents
-from spotgrid.workspace import new_folder, scratch_table
+from spotgrid.workspace import new_folder
 
 
 def market_source(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -74,13 +74,13 @@ def xml_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table with each run's outcome and the rows that it parsed, removed and saved."""
-    with scratch_table(documents.check_documents(read_table(spark, data_dir, "xml_docs"))) as checked:
+    with documents.checked_table(read_table(spark, data_dir, "xml_docs")) as checked:
         return write_table(runs.run_log(checked), new_folder(spark, "run-log"))
 
 
 def ingest_zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table with each run's rows per zone and the part of the requested time that got prices."""
-    with scratch_table(documents.check_documents(read_table(spark, data_dir, "xml_docs"))) as checked:
+    with documents.checked_table(read_table(spark, data_dir, "xml_docs")) as checked:
         return write_table(runs.zone_coverage(checked), new_folder(spark, "zone-coverage"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spotgrid.files import StoragePath
 from spotgrid.operators.documents import distinct_documents, request_failed
 from spotgrid.schemas import ZONE
+from spotgrid.settings import small_python_batches
 
 _FILE_NAME = r"\A(-?\d+)_(.*)\.xml\z"
 _STATUS_OK = 200
@@ -44,7 +45,8 @@ def land_documents(docs: DataFrame, folder: str, subfolders: int = 16) -> int:
                 _write_once(file_system, f"{root}/{file_name}", content.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    return files.mapInArrow(write_files, "n_files BIGINT").agg(F.sum("n_files")).first()[0] or 0
+    with small_python_batches(docs.sparkSession):
+        return files.mapInArrow(write_files, "n_files BIGINT").agg(F.sum("n_files")).first()[0] or 0
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

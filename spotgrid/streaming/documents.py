@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from spotgrid import schemas
-from spotgrid.operators.documents import check_documents, document_slots, unusable_documents, zone_by_zone
+from spotgrid.operators.documents import checked_table, document_slots, unusable_documents, zone_by_zone
 from spotgrid.operators.upserts import collapse_upserts
 from spotgrid.sinks.dated_table import DatedTable
 from spotgrid.sinks.history import SequencedHistory
 from spotgrid.streaming.runner import process_available
-from spotgrid.workspace import scratch_table
 
 QUARANTINE = f"{schemas.XML_DOCS}, status STRING, detail STRING"
 
@@ -24,7 +23,7 @@ def ingest_documents(docs: DataFrame, folder: str) -> DataFrame:
     quarantine = DatedTable(spark, f"{folder}/quarantine", QUARANTINE, time="fetched_at")
 
     def apply(batch: DataFrame) -> None:
-        with scratch_table(check_documents(batch)) as checked:
+        with checked_table(batch) as checked:
             quarantine.append_new(unusable_documents(checked), "doc_seq")
             history.apply(zone_by_zone(checked, _net_effect))
 

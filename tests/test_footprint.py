@@ -252,7 +252,7 @@ def long_documents_dir(tmp_path) -> str:
     """One run that prices an hour for each of 100 zones, in documents padded to 200 kB."""
     body = document_xml(period_xml("2025-10-27T00:00Z", "2025-10-27T01:00Z", "PT60M", [(1, 7)])).ljust(200_000)
     docs = [response(number, 1, f"Z{number}", body) for number in range(100)]
-    return write_tables(tmp_path / "tables", {"xml_docs": docs, "period_blocks": [], "price_history": []})
+    return write_tables(tmp_path / "tables", {"xml_docs": docs, "period_blocks": []})
 
 
 @pytest.fixture
@@ -284,6 +284,9 @@ def large_batches_fail(spark, monkeypatch) -> None:
     [
         (document_queries.xml_periods, "count_if(points[0].price_text = '7')"),
         (document_queries.union_zones, "count_if(price_eur_mwh = 7)"),
+        (document_queries.ingest_run_log, "sum(rows_saved)"),
+        (document_queries.xml_folder_load, "count_if(price_eur_mwh = 7)"),
+        (streams.stream_ingest, "count_if(price_eur_mwh = 7)"),
     ],
 )
 def test_documents_reach_python_in_small_batches_whatever_the_session_chose(
